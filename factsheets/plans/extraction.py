@@ -32,13 +32,23 @@ from factsheets.session import broadcast_if_small
 DOC_KEYS = ("doc_id", "fund_code", "series_prefix", "period")
 
 
-def accepted_rows(sheets: DataFrame, funds: DataFrame) -> DataFrame:
-    """Decoded rows (every copy) with status ok and a fund in ``funds``.
+def document_rows(sheets: DataFrame, funds: DataFrame | None = None, only_ok: bool = True) -> DataFrame:
+    """Decoded rows (every copy) with ``status``, ``date_text`` and ``period``.
 
-    Adds ``status``, ``date_text``, ``period`` and ``series_prefix``.
+    With ``funds``, rows of unknown funds are dropped and ``series_prefix``
+    is added; with ``only_ok``, rejected documents are dropped.
     """
-    prefixes = broadcast_if_small(funds.select("fund_code", "series_prefix"))
-    return with_status(sheets.join(prefixes, "fund_code", "inner")).where(F.col("status") == OK)
+    rows = sheets
+    if funds is not None:
+        prefixes = broadcast_if_small(funds.select("fund_code", "series_prefix"))
+        rows = rows.join(prefixes, "fund_code", "inner")
+    rows = with_status(rows)
+    return rows.where(F.col("status") == OK) if only_ok else rows
+
+
+def accepted_rows(sheets: DataFrame, funds: DataFrame) -> DataFrame:
+    """Decoded rows (every copy) with status ok and a fund in ``funds``."""
+    return document_rows(sheets, funds, only_ok=True)
 
 
 def accepted_documents(sheets: DataFrame, funds: DataFrame) -> DataFrame:
@@ -46,13 +56,25 @@ def accepted_documents(sheets: DataFrame, funds: DataFrame) -> DataFrame:
     return dedupe_status(accepted_rows(sheets, funds), extra=("series_prefix",)).select(*DOC_KEYS)
 
 
+def names(rows: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Last valid row per document, kind and name (see ``last_value_per_name``)."""
+    return tables.last_value_per_name(tables.valid_rows(rows, keep), keep)
+
+
+def mapped_names(rows: DataFrame, code_book: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Country and currency names of ``rows`` with ``code``, ``in_map``, ``registered``."""
+    found = names(rows, keep).where(F.col("kind").isin(*codes.EXPOSURE_KINDS))
+    return codes.map_names(found, code_book)
+
+
 @dataclass
 class Extraction:
     """The shared intermediate results of one extraction.
 
     ``names``: last valid row per document, kind and name.
     ``mapped``: the country and currency names with their codes.
-    ``observations``: the long table, one row per document and series.
+    ``observations``: the long table, one row per document and series, with
+    ``series`` (the code without prefix) and ``series_code``.
     """
 
     names: DataFrame
@@ -60,20 +82,19 @@ class Extraction:
     observations: DataFrame
 
 
-def extract(sheets: DataFrame, funds: DataFrame, code_book: DataFrame, keep: tuple[str, ...] = DOC_KEYS) -> Extraction:
-    """Run the extraction over accepted rows of ``sheets``.
+def extract_rows(rows: DataFrame, code_book: DataFrame, keep: tuple[str, ...] = DOC_KEYS) -> Extraction:
+    """Run the extraction over decoded ``rows`` already filtered to accepted ones.
 
     ``keep`` are per-document columns carried to every result; they must
     include ``doc_id`` and ``series_prefix``.
     """
-    rows = accepted_rows(sheets, funds)
-    names = tables.last_value_per_name(tables.valid_rows(rows, keep), keep)
-    stats = codes.map_stats(names.where(F.col("kind") == "stat"), code_book).select(
+    found = names(rows, keep)
+    stats = codes.map_stats(found.where(F.col("kind") == "stat"), code_book).select(
         *keep,
         R.series_suffix("PORTSTST", F.col("stat_code")).alias("series"),
         "value",
     )
-    mapped = codes.map_names(names.where(F.col("kind").isin(*codes.EXPOSURE_KINDS)), code_book)
+    mapped = codes.map_names(found.where(F.col("kind").isin(*codes.EXPOSURE_KINDS)), code_book)
     winners = codes.resolve_code_collisions(mapped, keep)
     pairs = F.array(
         F.struct(R.value_section(F.col("kind")).alias("section"), F.col("value").alias("v")),
@@ -87,7 +108,15 @@ def extract(sheets: DataFrame, funds: DataFrame, code_book: DataFrame, keep: tup
     observations = stats.unionByName(exposures).withColumn(
         "series_code", R.series_code(F.col("series_prefix"), F.col("series"))
     )
-    return Extraction(names=names, mapped=mapped, observations=observations)
+    return Extraction(names=found, mapped=mapped, observations=observations)
+
+
+def extract(sheets: DataFrame, funds: DataFrame, code_book: DataFrame, keep: tuple[str, ...] = DOC_KEYS) -> Extraction:
+    """Run the extraction over the accepted documents of known funds in ``sheets``."""
+    return extract_rows(accepted_rows(sheets, funds), code_book, keep)
+
+
+LONG_COLUMNS = ("doc_id", "fund_code", "period", "series_code", "value")
 
 
 def long_observations(sheets: DataFrame, funds: DataFrame, code_book: DataFrame) -> DataFrame:
@@ -96,5 +125,42 @@ def long_observations(sheets: DataFrame, funds: DataFrame, code_book: DataFrame)
     ``doc_id, fund_code, period, series_code, value``; one row per document
     and series, values never null.
     """
-    obs = extract(sheets, funds, code_book).observations
-    return obs.select("doc_id", "fund_code", "period", "series_code", "value")
+    return extract(sheets, funds, code_book).observations.select(*LONG_COLUMNS)
+
+
+def new_measures_report(new: DataFrame) -> DataFrame:
+    """Analyst report of new names with their proposed series and values.
+
+    ``new`` is the output of ``detect_new_measures`` carrying
+    ``series_prefix``.  Not de-duplicated across documents.
+    """
+    value_section = R.value_section(F.col("kind"))
+    bench_section = R.bench_section(F.col("kind"))
+    return new.select(
+        "doc_id",
+        "kind",
+        "name",
+        "code",
+        R.series_code(F.col("series_prefix"), R.series_suffix(value_section, F.col("code"))).alias("value_series"),
+        R.description(value_section, F.col("name")).alias("value_description"),
+        R.series_code(F.col("series_prefix"), R.series_suffix(bench_section, F.col("code"))).alias("bench_series"),
+        R.description(bench_section, F.col("name")).alias("bench_description"),
+        "value",
+        "bench",
+    )
+
+
+def unpivot_measures(found: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Each country or currency as two measure rows.
+
+    ``measure`` is ``DUR`` (country duration) or ``FUND`` (currency fund
+    weight) with the name's value, then ``BENCH`` with its benchmark figure.
+    """
+    first = F.when(F.col("kind") == "country", F.lit("DUR")).otherwise(F.lit("FUND"))
+    pairs = F.array(
+        F.struct(first.alias("measure"), F.col("value").alias("v")),
+        F.struct(F.lit("BENCH").alias("measure"), F.col("bench").alias("v")),
+    )
+    return found.where(F.col("kind").isin(*codes.EXPOSURE_KINDS)).select(
+        *keep, "kind", "name", F.inline(pairs)
+    ).withColumnRenamed("v", "value")

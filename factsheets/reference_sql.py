@@ -1,0 +1,8 @@
+"""DuckDB statements of what some queries return, over the raw tables.
+
+Each statement reads the tables registered as views under their own names
+and states a query's result independently of the Spark plan; the tests
+compare the two.
+"""
+
+ALL: dict[str, str] = {}

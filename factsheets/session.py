@@ -29,21 +29,20 @@ def _is_local(spark: SparkSession) -> bool:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for job output and checkpoints.
 
-    Read from ``spark.checkpoint.dir``.  When it is unset on a local session
-    a new temporary folder is made and set; on a cluster an unset setting is
-    an error, because a machine-local folder would not survive the loss of
-    an executor.
+    Read from ``spark.checkpoint.dir`` (or the checkpoint folder set on the
+    Spark context).  When neither is set on a local session a new temporary
+    folder is made and set as checkpoint folder; on a cluster an unset
+    setting is an error, because a machine-local folder would not survive
+    the loss of an executor.
     """
-    configured = spark.conf.get(CHECKPOINT_CONF, None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not configured:
         if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that every executor can reach")
         configured = tempfile.mkdtemp(prefix="factsheets-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(configured)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
