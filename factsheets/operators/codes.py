@@ -46,6 +46,13 @@ def map_names(names: DataFrame, code_book: DataFrame) -> DataFrame:
     )
 
 
+def map_codes(found: DataFrame, code_book: DataFrame) -> DataFrame:
+    """Codes for names of every kind: :func:`map_names`, where statistics
+    labels missing from the code book get no code and are dropped."""
+    mapped = map_names(found, code_book)
+    return mapped.where((F.col("kind") != "stat") | F.col("in_map"))
+
+
 def registered_codes(code_book: DataFrame) -> DataFrame:
     """Distinct ``kind, code`` pairs that have a registered series."""
     return code_book.where(F.col("ordinal").isNotNull()).select("kind", "code").distinct()

@@ -208,16 +208,24 @@ def last_value_per_name(valid: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -
     ``first_page_no, first_table_no, first_row_no``.
 
     Copies of a document give identical rows; a ``distinct`` whose partial
-    phase runs map-side removes them before the per-name aggregation.
+    phase runs map-side removes them before anything is shuffled.  The
+    de-duplicated rows are then hash-partitioned by document, which serves
+    this aggregation and every later one keyed by document (code
+    collisions, new measures, wide rows) without another exchange; one
+    document's rows are bounded by the size of one factsheet.
     """
-    rows = valid.select(
-        *keep,
-        "kind",
-        "name",
-        pack_position(F.col("page_no"), F.col("table_no"), F.col("row_no")).alias("pos"),
-        "value",
-        "bench",
-    ).distinct()
+    rows = (
+        valid.select(
+            *keep,
+            "kind",
+            "name",
+            pack_position(F.col("page_no"), F.col("table_no"), F.col("row_no")).alias("pos"),
+            "value",
+            "bench",
+        )
+        .distinct()
+        .repartition("doc_id")
+    )
     agg = rows.groupBy(*keep, "kind", "name").agg(
         F.max_by("value", "pos").alias("value"),
         F.max_by("bench", "pos").alias("bench"),

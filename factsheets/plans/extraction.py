@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from factsheets.operators import codes, tables
 from factsheets.operators.documents import OK, dedupe_status, with_status
 from factsheets.plans import registry as R
-from factsheets.session import broadcast_if_small
+from factsheets.session import broadcast_if_small, work_dir
 
 DOC_KEYS = ("doc_id", "fund_code", "series_prefix", "period")
 
@@ -82,38 +82,48 @@ class Extraction:
     observations: DataFrame
 
 
-def extract_rows(rows: DataFrame, code_book: DataFrame, keep: tuple[str, ...] = DOC_KEYS) -> Extraction:
+def extract_rows(
+    rows: DataFrame, code_book: DataFrame, keep: tuple[str, ...] = DOC_KEYS, materialize: bool = False
+) -> Extraction:
     """Run the extraction over decoded ``rows`` already filtered to accepted ones.
 
+    Statistics labels and country and currency names go through one
+    pipeline: code-book codes (fallback codes for unknown countries and
+    currencies, none for unknown labels), then one winner per document and
+    code - the name whose first valid row comes latest - and its series.
     ``keep`` are per-document columns carried to every result; they must
-    include ``doc_id`` and ``series_prefix``.
+    include ``doc_id`` and ``series_prefix``.  With ``materialize`` the
+    per-name rows are checkpointed once, for callers that run several
+    actions over the results.
     """
     found = names(rows, keep)
-    stats = codes.map_stats(found.where(F.col("kind") == "stat"), code_book).select(
-        *keep,
-        R.series_suffix("PORTSTST", F.col("stat_code")).alias("series"),
-        "value",
-    )
-    mapped = codes.map_names(found.where(F.col("kind").isin(*codes.EXPOSURE_KINDS)), code_book)
-    winners = codes.resolve_code_collisions(mapped, keep)
-    pairs = F.array(
-        F.struct(R.value_section(F.col("kind")).alias("section"), F.col("value").alias("v")),
-        F.struct(R.bench_section(F.col("kind")).alias("section"), F.col("bench").alias("v")),
-    )
-    exposures = winners.select(*keep, "code", F.inline(pairs)).select(
-        *keep,
-        R.series_suffix(F.col("section"), F.col("code")).alias("series"),
-        F.col("v").alias("value"),
-    )
-    observations = stats.unionByName(exposures).withColumn(
-        "series_code", R.series_code(F.col("series_prefix"), F.col("series"))
+    if materialize:
+        work_dir(rows.sparkSession)
+        found = found.checkpoint()
+    coded = codes.map_codes(found, code_book)
+    winners = codes.resolve_code_collisions(coded, keep)
+    value = F.struct(R.value_section(F.col("kind")).alias("section"), F.col("value").alias("v"))
+    bench = F.struct(R.bench_section(F.col("kind")).alias("section"), F.col("bench").alias("v"))
+    stat = F.struct(F.lit(R.STAT_SECTION).alias("section"), F.col("value").alias("v"))
+    measures = F.when(F.col("kind") == "stat", F.array(stat)).otherwise(F.array(value, bench))
+    observations = (
+        winners.select(*keep, "code", F.inline(measures))
+        .select(*keep, R.series_suffix(F.col("section"), F.col("code")).alias("series"), F.col("v").alias("value"))
+        .withColumn("series_code", R.series_code(F.col("series_prefix"), F.col("series")))
     )
+    mapped = coded.where(F.col("kind").isin(*codes.EXPOSURE_KINDS))
     return Extraction(names=found, mapped=mapped, observations=observations)
 
 
-def extract(sheets: DataFrame, funds: DataFrame, code_book: DataFrame, keep: tuple[str, ...] = DOC_KEYS) -> Extraction:
+def extract(
+    sheets: DataFrame,
+    funds: DataFrame,
+    code_book: DataFrame,
+    keep: tuple[str, ...] = DOC_KEYS,
+    materialize: bool = False,
+) -> Extraction:
     """Run the extraction over the accepted documents of known funds in ``sheets``."""
-    return extract_rows(accepted_rows(sheets, funds), code_book, keep)
+    return extract_rows(accepted_rows(sheets, funds), code_book, keep, materialize)
 
 
 LONG_COLUMNS = ("doc_id", "fund_code", "period", "series_code", "value")

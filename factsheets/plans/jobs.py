@@ -72,7 +72,7 @@ def monthly_series(sheets: DataFrame, funds: DataFrame, code_book: DataFrame, ex
     ``row_no, doc_id, fund_code, series_prefix, period``, then the
     registered series, then (with ``extend``) the series of new codes.
     """
-    ext = X.extract(sheets, funds, code_book)
+    ext = X.extract(sheets, funds, code_book, materialize=extend)
     docs = X.accepted_documents(sheets, funds)
     columns = _template_columns(code_book)
     if extend:

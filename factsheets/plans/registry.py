@@ -36,7 +36,9 @@ SECTIONS = (
     ("currency", "FX.BENCH", FX_DESCRIPTION + "Relative to benchmark: "),
 )
 
-# Sections of the value and benchmark series of a country or currency.
+# Section of the statistics series, and of the value and benchmark series
+# of a country or currency.
+STAT_SECTION = "PORTSTST"
 VALUE_SECTION = {"country": "COUNTRY.DUR", "currency": "FX.FUND"}
 BENCH_SECTION = {"country": "COUNTRY.BENCH", "currency": "FX.BENCH"}
 DESCRIPTION = {section: text for _, section, text in SECTIONS}
