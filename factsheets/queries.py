@@ -590,3 +590,268 @@ def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{tables_dir.rstrip('/')}/decoded_sheets.parquet",
         new_run_dir(spark, "stream_status_counts"),
     )
+
+
+# ------------------------------------------------------------ reference SQL
+#
+# DuckDB statements of what some of the queries above return, over the raw
+# tables registered as views under their own names.  They restate the rules
+# in plain SQL, independently of the Spark plans, and the tests compare the
+# two.  ``REFERENCE_SQL`` maps query names to them.
+
+ROUTE_RESPONSES_SQL = """
+SELECT capture_id,
+       CASE WHEN contains(coalesce(content_type, ''), 'application/pdf') OR ends_with(final_url, '.pdf')
+            THEN 'direct' ELSE 'viewer' END AS route
+FROM http_captures
+"""
+
+LATEST_CAPTURE_PER_URL_SQL = """
+SELECT url,
+       arg_max(capture_id, (fetched_at, capture_id)) AS capture_id,
+       arg_max(status, (fetched_at, capture_id)) AS status,
+       max(fetched_at) AS fetched_at,
+       count(*) AS n_captures
+FROM http_captures
+GROUP BY url
+"""
+
+LINK_FROM_ATTRIBUTE_SQL = """
+SELECT capture_id,
+       regexp_replace(nullif(regexp_extract(body, '(?i)(?:src|href|data)=["'']([^"'']*\\.pdf[^"'']*)["'']', 1), ''),
+                      '^//', 'https://') AS link
+FROM http_captures
+WHERE body IS NOT NULL
+"""
+
+LINK_FROM_JSON_SQL = """
+SELECT capture_id,
+       replace(nullif(regexp_extract(body, '(?i)"url"\\s*:\\s*"([^"]*\\.pdf[^"]*)"', 1), ''), '\\u0026', '&') AS link
+FROM http_captures
+WHERE body IS NOT NULL
+"""
+
+DEDUPE_DECODED_SHEETS_SQL = """
+SELECT doc_id, any_value(fund_code) AS fund_code, any_value(error) AS error, any_value(decoded_at) AS decoded_at,
+       count(*) AS n_copies
+FROM decoded_sheets
+GROUP BY doc_id
+"""
+
+DOCUMENT_TEXT_SQL = """
+SELECT DISTINCT doc_id, array_to_string(list_transform(pages, lambda p: coalesce(p.text, '')), '') AS text
+FROM decoded_sheets
+WHERE pages IS NOT NULL
+"""
+
+_TABLES_CTE = """
+WITH d AS (SELECT DISTINCT ON (doc_id) doc_id, pages FROM decoded_sheets WHERE pages IS NOT NULL),
+pg AS (SELECT doc_id, unnest(pages) AS page, generate_subscripts(pages, 1) - 1 AS page_no FROM d),
+tb AS (SELECT doc_id, page_no, unnest(page.tables) AS tbl, generate_subscripts(page.tables, 1) - 1 AS table_no
+       FROM pg WHERE page.tables IS NOT NULL AND len(page.tables) > 0)
+"""
+
+EXPLODE_TABLES_SQL = _TABLES_CTE + """,
+rw AS (SELECT doc_id, page_no, table_no, unnest(tbl) AS cells, generate_subscripts(tbl, 1) - 1 AS row_no
+       FROM tb WHERE tbl IS NOT NULL AND len(tbl) > 0)
+SELECT doc_id, CAST(page_no AS INT) AS page_no, CAST(table_no AS INT) AS table_no, CAST(row_no AS INT) AS row_no, cells
+FROM rw
+"""
+
+_HEAD = """lower(array_to_string(list_transform(tbl[1:3],
+              lambda r: coalesce(array_to_string(list_filter(r, lambda c: c IS NOT NULL AND c <> ''), ' '), '')), ''))"""
+
+CLASSIFY_TABLES_SQL = _TABLES_CTE + f""",
+hd AS (SELECT doc_id, page_no, table_no, {_HEAD} AS head FROM tb WHERE tbl IS NOT NULL AND len(tbl) > 0)
+SELECT doc_id, CAST(page_no AS INT) AS page_no, CAST(table_no AS INT) AS table_no,
+       CASE WHEN contains(head, 'yield to maturity') OR (contains(head, 'yield') AND contains(head, 'modified duration'))
+                 THEN 'portfolio_stats'
+            WHEN contains(head, 'country') AND contains(head, 'duration') THEN 'country_duration'
+            WHEN contains(head, 'currency') AND contains(head, 'fund') THEN 'fx_weights' END AS table_kind
+FROM hd
+"""
+
+TABLE_KIND_COUNTS_SQL = f"""
+WITH c AS ({CLASSIFY_TABLES_SQL})
+SELECT coalesce(table_kind, 'unclassified') AS table_kind, count(*) AS n_tables, count(DISTINCT doc_id) AS n_documents
+FROM c GROUP BY 1
+"""
+
+CLEAN_NUMBER_SQL = """
+WITH e AS ({explode}),
+c AS (SELECT doc_id, page_no, table_no, row_no, unnest(cells) AS cell, generate_subscripts(cells, 1) - 1 AS cell_no
+      FROM e WHERE len(cells) > 0),
+k AS (SELECT *, regexp_replace(cell, '[^0-9.\\-]', '', 'g') AS kept FROM c)
+SELECT doc_id, page_no, table_no, row_no, CAST(cell_no AS INT) AS cell_no, cell,
+       CASE WHEN regexp_full_match(kept, '-?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN TRY_CAST(kept AS DOUBLE) END AS value
+FROM k
+""".replace("{explode}", EXPLODE_TABLES_SQL)
+
+SERIES_REGISTRY_SQL = """
+WITH book AS (SELECT DISTINCT kind, name, code, ordinal FROM code_book WHERE ordinal IS NOT NULL),
+sections AS (
+  SELECT * FROM (VALUES
+    (0, 'stat', 'PORTSTST', 'Portfolio stats: '),
+    (1, 'country', 'COUNTRY.DUR', 'Overweight And underweight countries by duration: Duration: '),
+    (2, 'country', 'COUNTRY.BENCH', 'Overweight And underweight countries by duration: Relative to benchmark: '),
+    (3, 'currency', 'FX.FUND', 'Overweights & underweights by FX: Fund: '),
+    (4, 'currency', 'FX.BENCH', 'Overweights & underweights by FX: Relative to benchmark: ')
+  ) AS s(section_no, kind, section, lead)
+),
+template AS (
+  SELECT CAST(row_number() OVER (ORDER BY section_no, ordinal, code) AS INT) AS ordinal,
+         section || '.' || code || '.M' AS series, lead || name AS description
+  FROM book JOIN sections USING (kind)
+)
+SELECT f.fund_code, t.ordinal, f.series_prefix || '.' || t.series AS series_code, t.description
+FROM funds f CROSS JOIN template t
+"""
+
+REFERENCE_SQL = {
+    "route_responses": ROUTE_RESPONSES_SQL,
+    "latest_capture_per_url": LATEST_CAPTURE_PER_URL_SQL,
+    "link_from_attribute": LINK_FROM_ATTRIBUTE_SQL,
+    "link_from_json": LINK_FROM_JSON_SQL,
+    "dedupe_decoded_sheets": DEDUPE_DECODED_SHEETS_SQL,
+    "document_text": DOCUMENT_TEXT_SQL,
+    "explode_tables": EXPLODE_TABLES_SQL,
+    "classify_tables": CLASSIFY_TABLES_SQL,
+    "table_kind_counts": TABLE_KIND_COUNTS_SQL,
+    "clean_number": CLEAN_NUMBER_SQL,
+    "series_registry": SERIES_REGISTRY_SQL,
+}
+
+# White space in the Unicode sense, as RE2 spells it.
+_WS = "[\\t\\n\\x0B\\f\\r\\x{85}\\p{Z}]"
+_DATE_RE = "\\p{Nd}{1,2}" + _WS + "[\\p{L}\\p{Nl}\\p{Mn}\\p{Mc}\\p{Me}\\p{Nd}\\p{Pc}]{3}" + _WS + "\\p{Nd}{4}"
+
+
+def _strip(x):
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _number(x):
+    k = f"regexp_replace({x}, '[^0-9.\\-]', '', 'g')"
+    return f"(CASE WHEN regexp_full_match({k}, '-?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN TRY_CAST({k} AS DOUBLE) END)"
+
+
+_STATUS_CTE = f"""
+sd AS (SELECT DISTINCT ON (doc_id) doc_id, fund_code, error, pages FROM decoded_sheets),
+s0 AS (SELECT doc_id, fund_code, error, pages,
+              CASE WHEN error IS NULL AND pages IS NOT NULL
+                   THEN array_to_string(list_transform(pages, lambda p: coalesce(p.text, '')), '') END AS text
+       FROM sd),
+s1 AS (SELECT *, nullif(regexp_extract(text, '{_DATE_RE}'), '') AS dt FROM s0),
+s2 AS (SELECT *, strftime(try_strptime(regexp_replace(dt, '{_WS}', ' ', 'g'), '%d %b %Y'), '%Y-%m') AS pr FROM s1),
+status AS (
+  SELECT doc_id, fund_code, error, pages,
+         CASE WHEN text IS NULL THEN 'decode_error' WHEN dt IS NULL THEN 'no_date'
+              WHEN pr IS NULL THEN 'invalid_date' ELSE 'ok' END AS status,
+         dt AS date_text, CASE WHEN text IS NOT NULL AND dt IS NOT NULL THEN pr END AS period
+  FROM s2)
+"""
+
+DOCUMENT_STATUS_SQL = f"""
+WITH {_STATUS_CTE}
+SELECT doc_id, fund_code, status, date_text, period FROM status
+"""
+
+_ROWS_CTE = f"""
+xp AS (SELECT doc_id, unnest(pages) AS page, generate_subscripts(pages, 1) - 1 AS page_no FROM status WHERE pages IS NOT NULL),
+xt AS (SELECT doc_id, page_no, unnest(page.tables) AS tbl, generate_subscripts(page.tables, 1) - 1 AS table_no
+       FROM xp WHERE page.tables IS NOT NULL AND len(page.tables) > 0),
+xh AS (SELECT doc_id, page_no, table_no, tbl, {_HEAD} AS head FROM xt WHERE tbl IS NOT NULL AND len(tbl) > 0),
+xk AS (SELECT doc_id, page_no, table_no, tbl,
+              CASE WHEN contains(head, 'yield to maturity') OR (contains(head, 'yield') AND contains(head, 'modified duration')) THEN 'stat'
+                   WHEN contains(head, 'country') AND contains(head, 'duration') THEN 'country'
+                   WHEN contains(head, 'currency') AND contains(head, 'fund') THEN 'currency' END AS kind
+       FROM xh),
+xr AS (SELECT doc_id, page_no, table_no, kind, unnest(tbl) AS cells, generate_subscripts(tbl, 1) - 1 AS row_no
+       FROM xk WHERE kind IS NOT NULL),
+xc AS (SELECT doc_id, page_no, table_no, row_no, kind, cells[1] AS c0, cells[2] AS c1, coalesce(len(cells), 0) AS n,
+              {_strip('cells[1]')} AS s0 FROM xr),
+xv AS (
+  SELECT doc_id, page_no, table_no, row_no, kind,
+         CASE WHEN kind = 'stat' THEN {_strip("replace(replace(replace(c0, ' (%)', ''), '¹', ''), ' 1', '')")}
+              WHEN c0 IS NULL OR c0 = '' THEN NULL
+              WHEN contains(s0, ' ') THEN {_strip("replace(regexp_replace(s0, ' [^ ]*$', ''), chr(10), ' ')")}
+              ELSE replace(s0, chr(10), ' ') END AS name,
+         CASE WHEN kind = 'stat' THEN {_number('c1')}
+              WHEN c0 IS NOT NULL AND c0 <> '' AND contains(s0, ' ') THEN {_number("regexp_extract(s0, ' ([^ ]*)$', 1)")} END AS value,
+         CASE WHEN kind <> 'stat' THEN {_number('c1')} END AS bench,
+         c0, c1, n
+  FROM xc),
+valid AS (
+  SELECT doc_id, page_no, table_no, row_no, kind, name, value, bench,
+         page_no * 1000000000000 + table_no * 1000000 + row_no AS pos
+  FROM xv
+  WHERE (kind = 'stat' AND c0 IS NOT NULL AND c0 <> '' AND c1 IS NOT NULL AND c1 <> '' AND name <> ''
+         AND NOT contains(lower(name), 'as at') AND value IS NOT NULL)
+     OR (kind <> 'stat' AND row_no > 0 AND n >= 2 AND name IS NOT NULL AND name <> '' AND value IS NOT NULL
+         AND bench IS NOT NULL)),
+lv AS (
+  SELECT doc_id, kind, name, arg_max(value, pos) AS value, arg_max(bench, pos) AS bench, count(*) AS n_rows,
+         min(pos) AS first_pos
+  FROM valid GROUP BY doc_id, kind, name)
+"""
+
+LAST_VALUE_PER_NAME_SQL = f"""
+WITH {_STATUS_CTE}, {_ROWS_CTE}
+SELECT doc_id, kind, name, value, bench, n_rows,
+       CAST(first_pos // 1000000000000 AS INT) AS first_page_no,
+       CAST((first_pos // 1000000) % 1000000 AS INT) AS first_table_no,
+       CAST(first_pos % 1000000 AS INT) AS first_row_no
+FROM lv
+"""
+
+_CODES_CTE = """
+book AS (SELECT DISTINCT kind, name, code, ordinal FROM code_book),
+mapped AS (
+  SELECT lv.*, coalesce(b.code, upper(left(replace(lv.name, ' ', ''), 3))) AS code, b.code IS NOT NULL AS in_map,
+         coalesce(b.ordinal IS NOT NULL, false) AS registered
+  FROM lv LEFT JOIN book b ON b.kind = lv.kind AND b.name = lv.name
+  WHERE lv.kind IN ('country', 'currency')),
+winners AS (
+  SELECT doc_id, kind, code, arg_max(name, first_pos) AS name, arg_max(value, first_pos) AS value,
+         arg_max(bench, first_pos) AS bench, count(*) AS n_names, list_sort(list(name)) AS names
+  FROM mapped GROUP BY doc_id, kind, code)
+"""
+
+MAP_COUNTRIES_SQL = f"""
+WITH {_STATUS_CTE}, {_ROWS_CTE}, {_CODES_CTE}
+SELECT doc_id, name, code, in_map, registered FROM mapped WHERE kind = 'country'
+"""
+
+MAP_CURRENCIES_SQL = f"""
+WITH {_STATUS_CTE}, {_ROWS_CTE}, {_CODES_CTE}
+SELECT doc_id, name, code, in_map, registered FROM mapped WHERE kind = 'currency'
+"""
+
+RESOLVE_CODE_COLLISIONS_SQL = f"""
+WITH {_STATUS_CTE}, {_ROWS_CTE}, {_CODES_CTE}
+SELECT doc_id, kind, code, name, value, bench, n_names FROM winners
+"""
+
+LONG_OBSERVATIONS_SQL = f"""
+WITH {_STATUS_CTE}, {_ROWS_CTE}, {_CODES_CTE},
+docs AS (SELECT s.doc_id, s.fund_code, s.period, f.series_prefix FROM status s JOIN funds f USING (fund_code)
+         WHERE s.status = 'ok'),
+obs AS (
+  SELECT lv.doc_id, 'PORTSTST.' || b.code || '.M' AS series, lv.value
+  FROM lv JOIN book b ON b.kind = 'stat' AND b.name = lv.name WHERE lv.kind = 'stat'
+  UNION ALL
+  SELECT doc_id, CASE kind WHEN 'country' THEN 'COUNTRY.DUR.' ELSE 'FX.FUND.' END || code || '.M', value FROM winners
+  UNION ALL
+  SELECT doc_id, CASE kind WHEN 'country' THEN 'COUNTRY.BENCH.' ELSE 'FX.BENCH.' END || code || '.M', bench FROM winners)
+SELECT d.doc_id, d.fund_code, d.period, d.series_prefix || '.' || o.series AS series_code, o.value
+FROM docs d JOIN obs o USING (doc_id)
+"""
+
+REFERENCE_SQL.update({
+    "document_status": DOCUMENT_STATUS_SQL,
+    "last_value_per_name": LAST_VALUE_PER_NAME_SQL,
+    "map_countries": MAP_COUNTRIES_SQL,
+    "map_currencies": MAP_CURRENCIES_SQL,
+    "resolve_code_collisions": RESOLVE_CODE_COLLISIONS_SQL,
+    "long_observations": LONG_OBSERVATIONS_SQL,
+})
