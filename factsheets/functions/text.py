@@ -16,12 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing white space in the Unicode sense (the no-break space
-# included), which Spark's trim() does not remove.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
-# What the lossy number reader keeps, and the shape the rest must have.
+# The characters with the Unicode White_Space property (the no-break space
+# included), which Spark's plain trim() does not remove.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+    "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+# What the lossy number reader keeps.
 _NOT_NUMBER_CHAR = r"[^0-9.\-]"
-_NUMBER_SHAPE = r"^-?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 # A date as factsheets print it: day, three-letter month, year.
 _DATE_SHAPE = r"(?U)\d{1,2}\s\w{3}\s\d{4}"
 _DATE_PATTERN = "d MMM yyyy"
@@ -29,7 +31,7 @@ _DATE_PATTERN = "d MMM yyyy"
 
 def strip(col: Column) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def clean_number(col: Column) -> Column:
@@ -37,26 +39,35 @@ def clean_number(col: Column) -> Column:
 
     What remains must be an optional minus, digits and at most one point,
     with at least one digit; anything else (and a null cell) gives null.
+    Made of those three characters only, such text is exactly what a
+    ``try_cast`` to double accepts.
     """
-    kept = F.regexp_replace(col, _NOT_NUMBER_CHAR, "")
-    return F.when(kept.rlike(_NUMBER_SHAPE), kept.try_cast("double"))
+    return F.regexp_replace(col, _NOT_NUMBER_CHAR, "").try_cast("double")
+
+
+def _last_word(s: Column) -> Column:
+    return F.substring_index(s, " ", -1)
 
 
 def split_name(col: Column) -> Column:
     """Name part of a combined ``name value`` cell (text before the last space).
 
-    Null or empty cells give null.  Line breaks inside the name become spaces.
-    A cell without a space is all name.
+    The cell is stripped first.  Null or empty cells give null.  Line breaks
+    inside the name become spaces.  A cell without a space is all name.
     """
     s = strip(col)
-    before_last_space = F.regexp_replace(s, r" [^ ]*\z", "")
-    return F.when(col != "", strip(F.replace(before_last_space, F.lit("\n"), F.lit(" "))))
+    before = s.substr(F.lit(1), F.length(s) - F.length(_last_word(s)) - 1)
+    newline, space = F.lit("\n"), F.lit(" ")
+    return F.when(
+        col != "",
+        F.when(s.contains(" "), strip(F.replace(before, newline, space))).otherwise(F.replace(s, newline, space)),
+    )
 
 
 def split_value(col: Column) -> Column:
     """Number part of a combined ``name value`` cell (text after the last space)."""
     s = strip(col)
-    return F.when((col != "") & s.contains(" "), clean_number(F.substring_index(s, " ", -1)))
+    return F.when((col != "") & s.contains(" "), clean_number(_last_word(s)))
 
 
 def clean_label(col: Column) -> Column:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factsheets.session import broadcast_if_small, work_dir
+from factsheets.session import broadcast_if_small, materialize
 
 
 def row_number(
@@ -27,17 +27,16 @@ def row_number(
 
     Ties in ``order`` get distinct, arbitrary numbers, as ``row_number()``
     does; give a unique order for a deterministic result.  The sorted,
-    numbered rows are checkpointed once, so both uses below read the same
-    materialized partitions.
+    numbered rows are written once (see ``materialize``), so both uses
+    below read the same partition numbers.
     """
-    work_dir(df.sparkSession)
     keys = [*group, *order]
-    numbered = (
+    numbered = materialize(
         df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_mono", F.monotonically_increasing_id())
-        .checkpoint()
+        .withColumn("_mono", F.monotonically_increasing_id()),
+        "row_number",
     )
     counts = numbered.groupBy("_part", *group).agg(
         F.count(F.lit(1)).alias("_n"),

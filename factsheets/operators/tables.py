@@ -36,15 +36,14 @@ _POS_LIMIT = 1 << _POS_BITS
 _POS_MASK = _POS_LIMIT - 1
 
 
-def table_kind(table: Column) -> Column:
-    """Kind of a table from its first three rows; the first matching rule wins.
+def kind_of_head(head: Column) -> Column:
+    """Kind of a table from the lower-cased text of its first three rows.
 
-    ``portfolio_stats`` if the head mentions "yield to maturity", or both
-    "yield" and "modified duration"; ``country_duration`` if it mentions
-    "country" and "duration"; ``fx_weights`` if "currency" and "fund";
-    otherwise null.
+    The first matching rule wins: ``portfolio_stats`` if the head mentions
+    "yield to maturity", or both "yield" and "modified duration";
+    ``country_duration`` if it mentions "country" and "duration";
+    ``fx_weights`` if "currency" and "fund"; otherwise null.
     """
-    head = T.table_head(table)
     return (
         F.when(
             head.contains("yield to maturity") | (head.contains("yield") & head.contains("modified duration")),
@@ -55,6 +54,11 @@ def table_kind(table: Column) -> Column:
     )
 
 
+def table_kind(table: Column) -> Column:
+    """Kind of a table (see :func:`kind_of_head`), computing its head text once."""
+    return F.transform(F.array(T.table_head(table)), kind_of_head)[0]
+
+
 def explode_tables(sheets: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """One row per table: ``keep`` columns, ``page_no``, ``table_no``, ``table``.
 
@@ -79,13 +83,24 @@ def classify_tables(tables: DataFrame) -> DataFrame:
     return tables.where(F.size("table") > 0).withColumn("table_kind", table_kind(F.col("table")))
 
 
-def classified_rows(sheets: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """Rows of the tables of a known kind, with ``table_kind``.
+def classified_tables(sheets: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Tables of a known kind: ``keep``, ``page_no``, ``table_no``, ``table``, ``table_kind``.
 
-    Unclassified tables are dropped before their rows are exploded.
+    The kind is computed inside the generator that splits a page into its
+    tables, so the filter on it cannot be rewritten into a second
+    evaluation of the classifier.
     """
-    tables = classify_tables(explode_tables(sheets, keep)).where(F.col("table_kind").isNotNull())
-    return explode_rows(tables, (*keep, "table_kind"))
+    pages = sheets.select(*keep, F.posexplode(F.col("pages.tables")).alias("page_no", "tables"))
+    tagged = F.transform(
+        "tables",
+        lambda t, i: F.struct(i.alias("table_no"), t.alias("table"), table_kind(t).alias("table_kind")),
+    )
+    return pages.select(*keep, "page_no", F.inline(tagged)).where(F.col("table_kind").isNotNull())
+
+
+def classified_rows(sheets: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Rows of the tables of a known kind, with ``table_kind``."""
+    return explode_rows(classified_tables(sheets, keep), (*keep, "table_kind"))
 
 
 def _cell(i: int) -> Column:
@@ -135,46 +150,45 @@ def exposure_rows(rows: DataFrame, table_kind_name: str) -> DataFrame:
     )
 
 
+def _read_row(is_stat: Column, cells: Column, row_no: Column) -> Column:
+    """One table row read as ``struct<row_no, name, value, bench>`` (fields null when unusable)."""
+    c0, c1 = F.get(cells, 0), F.get(cells, 1)
+    stat_ok = is_stat & (c0 != "") & (c1 != "")
+    exposure_ok = ~is_stat & (row_no > 0) & (F.size(cells) >= 2)
+    return F.struct(
+        row_no.alias("row_no"),
+        F.when(stat_ok, T.clean_label(c0)).when(exposure_ok, T.split_name(c0)).alias("name"),
+        F.when(stat_ok, T.clean_number(c1)).when(exposure_ok, T.split_value(c0)).alias("value"),
+        F.when(exposure_ok, T.clean_number(c1)).alias("bench"),
+    )
+
+
+def _is_valid(is_stat: Column, r: Column) -> Column:
+    name, value = r["name"], r["value"]
+    stat = is_stat & (name != "") & ~F.lower(name).contains("as at") & value.isNotNull()
+    exposure = ~is_stat & (name != "") & value.isNotNull() & r["bench"].isNotNull()
+    return F.coalesce(stat | exposure, F.lit(False))
+
+
 def valid_rows(sheets: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Every valid row of the three table kinds, as ``kind, name, value, bench``.
 
     ``kind`` is ``stat`` (name = cleaned label, bench null), ``country``
-    (value = duration) or ``currency`` (value = fund weight).  One pass over
-    the classified rows computes all three readings.
+    (value = duration) or ``currency`` (value = fund weight).  Each table's
+    rows are read and filtered inside the generator that splits the table
+    into rows, so every cell is parsed exactly once and only valid rows are
+    emitted.
     """
-    rows = classified_rows(sheets, keep)
-    c0, c1 = _cell(0), _cell(1)
+    tables = classified_tables(sheets, keep)
     is_stat = F.col("table_kind") == PORTFOLIO_STATS
+    read = F.transform("table", lambda cells, i: _read_row(is_stat, cells, i))
+    valid = F.filter(read, lambda r: _is_valid(is_stat, r))
     kind = (
         F.when(is_stat, F.lit("stat"))
         .when(F.col("table_kind") == COUNTRY_DURATION, F.lit("country"))
         .otherwise(F.lit("currency"))
     )
-    stat_ok = is_stat & (c0 != "") & (c1 != "")
-    exposure_ok = ~is_stat & (F.col("row_no") > 0) & (F.size("cells") >= 2)
-    name = F.when(stat_ok, T.clean_label(c0)).when(exposure_ok, T.split_name(c0))
-    value = F.when(stat_ok, T.clean_number(c1)).when(exposure_ok, T.split_value(c0))
-    bench = F.when(exposure_ok, T.clean_number(c1))
-    out = rows.select(
-        *keep,
-        kind.alias("kind"),
-        "page_no",
-        "table_no",
-        "row_no",
-        name.alias("name"),
-        value.alias("value"),
-        bench.alias("bench"),
-    )
-    valid_stat = (
-        (F.col("kind") == "stat")
-        & (F.col("name") != "")
-        & ~F.lower(F.col("name")).contains("as at")
-        & F.col("value").isNotNull()
-    )
-    valid_exposure = (
-        (F.col("kind") != "stat") & (F.col("name") != "") & F.col("value").isNotNull() & F.col("bench").isNotNull()
-    )
-    return out.where(valid_stat | valid_exposure)
+    return tables.select(*keep, kind.alias("kind"), "page_no", "table_no", F.inline(valid))
 
 
 def pack_position(page_no: Column, table_no: Column, row_no: Column) -> Column:

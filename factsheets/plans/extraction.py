@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from factsheets.operators import codes, tables
 from factsheets.operators.documents import OK, dedupe_status, with_status
 from factsheets.plans import registry as R
-from factsheets.session import broadcast_if_small, work_dir
+from factsheets.session import broadcast_if_small
+from factsheets.session import materialize as write_once
 
 DOC_KEYS = ("doc_id", "fund_code", "series_prefix", "period")
 
@@ -93,13 +94,12 @@ def extract_rows(
     code - the name whose first valid row comes latest - and its series.
     ``keep`` are per-document columns carried to every result; they must
     include ``doc_id`` and ``series_prefix``.  With ``materialize`` the
-    per-name rows are checkpointed once, for callers that run several
-    actions over the results.
+    per-name rows are written once and read back, for callers that run
+    several actions over the results.
     """
     found = names(rows, keep)
     if materialize:
-        work_dir(rows.sparkSession)
-        found = found.checkpoint()
+        found = write_once(found, "names")
     coded = codes.map_codes(found, code_book)
     winners = codes.resolve_code_collisions(coded, keep)
     value = F.struct(R.value_section(F.col("kind")).alias("section"), F.col("value").alias("v"))

@@ -54,6 +54,18 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 _SMALL: dict[tuple[int, int, int], bool] = {}
 
 
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to a new folder below the work folder and read it back.
+
+    Later actions read the written rows instead of recomputing the plan,
+    and the lineage is cut there, so a lost executor repeats no earlier
+    stage.  Unlike ``checkpoint()``, the plan is evaluated only once.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for a broadcast join only when a count shows it is small.
 
