@@ -24,9 +24,11 @@ from factsheets.operators import documents as D
 from factsheets.plans import extraction as X
 from factsheets.plans import registry as R
 from factsheets.plans import reports as RP
+from factsheets.operators.ordering import row_number
 from factsheets.plans import series as SR
 from factsheets.sources import decode as DEC
 from factsheets.sources import files as FS
+from factsheets.session import materialize
 from factsheets.sources import tables as S
 
 
@@ -66,6 +68,15 @@ def _extension_columns(mapped: DataFrame, code_book: DataFrame) -> list[str]:
     return list(dict.fromkeys(cols))
 
 
+def wide_table(ext: X.Extraction, docs: DataFrame, code_book: DataFrame, extend: bool = True) -> DataFrame:
+    """The sorted wide table of an extraction (see :func:`monthly_series`)."""
+    columns = _template_columns(code_book)
+    if extend:
+        columns += [c for c in _extension_columns(ext.mapped, code_book) if c not in columns]
+    table = SR.sorted_wide(docs, ext.observations.select("doc_id", "series", "value"), columns)
+    return table.select("row_no", "doc_id", "fund_code", "series_prefix", "period", *[f"`{c}`" for c in columns])
+
+
 def monthly_series(sheets: DataFrame, funds: DataFrame, code_book: DataFrame, extend: bool = True) -> DataFrame:
     """One row per accepted factsheet with a column per series, sorted by period.
 
@@ -73,19 +84,64 @@ def monthly_series(sheets: DataFrame, funds: DataFrame, code_book: DataFrame, ex
     registered series, then (with ``extend``) the series of new codes.
     """
     ext = X.extract(sheets, funds, code_book, materialize=extend)
-    docs = X.accepted_documents(sheets, funds)
+    return wide_table(ext, X.accepted_documents(sheets, funds), code_book, extend)
+
+
+def monthly_series_by_batch(
+    sheets: DataFrame, funds: DataFrame, code_book: DataFrame, batch: str
+) -> dict:
+    """The wide table each batch of factsheets would give as a run of its own.
+
+    ``sheets`` carries a per-document ``batch`` column.  Per batch: rows
+    numbered from 1 by period, the registered series and the series of the
+    codes new in that batch, by first sighting within it.  All batches share
+    one extraction and one numbering, written once; the batches are then
+    filters of that table.
+    """
+    keep = (*X.DOC_KEYS, batch)
+    ext = X.extract(sheets, funds, code_book, keep=keep, materialize=True)
+    docs = dedupe_status_docs(sheets, funds, batch)
+    ranked = row_number(docs, ["period", "doc_id"], group=[batch])
+    template = _template_columns(code_book)
+    new = R.new_codes(ext.mapped, code_book, keep=(batch,)).orderBy(batch, "first_doc_id", "kind", "first_pos")
+    extra: dict = {}
+    for r in new.collect():
+        cols = extra.setdefault(r[batch], [])
+        for section in (R.VALUE_SECTION[r["kind"]], R.BENCH_SECTION[r["kind"]]):
+            cols.append(f"{section}.{r['code']}.M")
+    all_columns = list(dict.fromkeys(template + [c for cols in extra.values() for c in cols]))
+    table = materialize(SR.wide(ranked, ext.observations.select("doc_id", "series", "value"), all_columns), "batches")
+    out = {}
+    for b in sorted(r[0] for r in docs.select(batch).distinct().collect()):
+        columns = template + [c for c in dict.fromkeys(extra.get(b, [])) if c not in template]
+        out[b] = (
+            table.where(F.col(batch) == b)
+            .select("row_no", "doc_id", "fund_code", "series_prefix", "period", *[f"`{c}`" for c in columns])
+            .orderBy("row_no")
+        )
+    return out
+
+
+def dedupe_status_docs(sheets: DataFrame, funds: DataFrame, batch: str) -> DataFrame:
+    """Accepted documents with their ``batch``."""
+    return D.dedupe_status(X.accepted_rows(sheets, funds), extra=("series_prefix", batch)).select(*X.DOC_KEYS, batch)
+
+
+def header_lines(ext: X.Extraction, docs: DataFrame, funds: DataFrame, code_book: DataFrame) -> DataFrame:
+    """Each fund's fixed-column table as text lines (see ``two_header_lines``).
+
+    Lines are numbered within the fund directly, by period and document id.
+    """
     columns = _template_columns(code_book)
-    if extend:
-        columns += [c for c in _extension_columns(ext.mapped, code_book) if c not in columns]
-    table = SR.sorted_wide(docs, ext.observations.select("doc_id", "series", "value"), columns)
-    return table.select("row_no", "doc_id", "fund_code", "series_prefix", "period", *[f"`{c}`" for c in columns])
+    ranked = row_number(docs, ["period", "doc_id"], group=["fund_code"])
+    table = SR.wide(ranked, ext.observations.select("doc_id", "series", "value"), columns)
+    return SR.two_header_lines(table, R.series_registry(funds, code_book), columns, numbered=True)
 
 
 def two_header_table(sheets: DataFrame, funds: DataFrame, code_book: DataFrame) -> DataFrame:
-    """Each fund's fixed-column monthly table as text lines (see ``two_header_lines``)."""
-    table = monthly_series(sheets, funds, code_book, extend=False)
-    registry = R.series_registry(funds, code_book)
-    return SR.two_header_lines(table, registry, _template_columns(code_book))
+    """Each fund's fixed-column monthly table as text lines: codes, descriptions, data."""
+    ext = X.extract(sheets, funds, code_book)
+    return header_lines(ext, X.accepted_documents(sheets, funds), funds, code_book)
 
 
 def write_report(
@@ -108,19 +164,18 @@ def write_report(
             },
         )
     )
-    keep = ("doc_id", "series_prefix")
-    rows = X.accepted_rows(sheets, funds)
-    mapped = X.mapped_names(rows, code_book, keep)
-    report = X.new_measures_report(C.detect_new_measures(mapped, code_book, keep))
+    ext = X.extract(sheets, funds, code_book, materialize=True)
+    docs = materialize(X.accepted_documents(sheets, funds), "documents")
+    report = X.new_measures_report(C.detect_new_measures(ext.mapped, code_book, X.DOC_KEYS))
     outputs = {
-        "data": monthly_series(sheets, funds, code_book),
+        "data": wide_table(ext, docs, code_book),
         "new_measures": report,
     }
     written = []
     for name, df in outputs.items():
         write_replacing(df, f"{out}/{name}")
         written.append(name)
-    lines = two_header_table(sheets, funds, code_book)
+    lines = header_lines(ext, docs, funds, code_book)
     csv_rows = lines.select(
         "fund_code", "line_no", F.concat_ws(",", F.transform("cells", lambda c: F.coalesce(c, F.lit("")))).alias("line")
     )

@@ -72,6 +72,7 @@ def two_header_lines(
     table: DataFrame,
     registry: DataFrame,
     columns: Sequence[str],
+    numbered: bool = False,
 ) -> DataFrame:
     """Each fund's wide table as text lines: codes, descriptions, then data.
 
@@ -80,7 +81,9 @@ def two_header_lines(
     ``series_code`` and ``description``.  Line 1 is ``Time Period`` and the
     fund's series codes, line 2 a null cell and the descriptions, then one
     line per factsheet in ``row_no`` order: the period and each value as
-    plain decimal text, nulls kept.  ``line_no`` counts from 1 per fund.
+    plain decimal text, nulls kept (one formatting expression, applied to
+    the array of values).  ``line_no`` counts from 1 per fund.
+    With ``numbered``, ``row_no`` already counts within each fund.
     """
     reg = registry.where(F.col("series").isin(*columns))
     header = reg.groupBy("fund_code").agg(
@@ -98,10 +101,16 @@ def two_header_lines(
         F.lit(2).alias("line_no"),
         F.concat(F.array(F.lit(None).cast("string")), F.col("_h.description")).alias("cells"),
     )
-    data = row_number(table, ["row_no"], group=["fund_code"], name="_line").select(
+    ranked = table.withColumn("_line", F.col("row_no")) if numbered else row_number(
+        table, ["row_no"], group=["fund_code"], name="_line"
+    )
+    data = ranked.select(
         "fund_code",
         (F.col("_line") + 2).alias("line_no"),
-        F.array(F.col("period"), *[plain_number_text(F.col(f"`{c}`")) for c in columns]).alias("cells"),
+        F.concat(
+            F.array(F.col("period")),
+            F.transform(F.array(*[F.col(f"`{c}`") for c in columns]), plain_number_text),
+        ).alias("cells"),
     )
     return codes.unionByName(descriptions).unionByName(data).select(
         "fund_code", F.col("line_no").cast("int").alias("line_no"), "cells"
