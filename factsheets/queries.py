@@ -855,3 +855,176 @@ REFERENCE_SQL.update({
     "resolve_code_collisions": RESOLVE_CODE_COLLISIONS_SQL,
     "long_observations": LONG_OBSERVATIONS_SQL,
 })
+
+_BASE = f"WITH {_STATUS_CTE}, {_ROWS_CTE}, {_CODES_CTE}"
+
+
+FIRST_DATE_SQL = f"""
+WITH {_STATUS_CTE}
+SELECT doc_id, date_text FROM status WHERE pages IS NOT NULL
+"""
+
+TO_PERIOD_SQL = f"""
+WITH {_STATUS_CTE}
+SELECT doc_id, date_text, strftime(try_strptime(regexp_replace(date_text, '{_WS}', ' ', 'g'), '%d %b %Y'), '%Y-%m') AS period
+FROM status WHERE pages IS NOT NULL AND date_text IS NOT NULL
+"""
+
+EXTRACT_STATS_SQL = f"""{_BASE}
+SELECT doc_id, CAST(page_no AS INT) AS page_no, CAST(table_no AS INT) AS table_no, CAST(row_no AS INT) AS row_no,
+       name AS label, value
+FROM valid WHERE kind = 'stat'
+"""
+
+EXTRACT_COUNTRY_DURATION_SQL = f"""{_BASE}
+SELECT doc_id, CAST(page_no AS INT) AS page_no, CAST(table_no AS INT) AS table_no, CAST(row_no AS INT) AS row_no,
+       name, value AS duration, bench
+FROM valid WHERE kind = 'country'
+"""
+
+EXTRACT_FX_WEIGHTS_SQL = f"""{_BASE}
+SELECT doc_id, CAST(page_no AS INT) AS page_no, CAST(table_no AS INT) AS table_no, CAST(row_no AS INT) AS row_no,
+       name, value AS fund_weight, bench
+FROM valid WHERE kind = 'currency'
+"""
+
+SPLIT_NAME_VALUE_SQL = f"""{_BASE}
+SELECT doc_id, CAST(page_no AS INT) AS page_no, CAST(table_no AS INT) AS table_no, CAST(row_no AS INT) AS row_no,
+       c0 AS cell,
+       CASE WHEN c0 IS NULL OR c0 = '' THEN NULL
+            WHEN contains(s0, ' ') THEN {_strip("replace(regexp_replace(s0, ' [^ ]*$', ''), chr(10), ' ')")}
+            ELSE replace(s0, chr(10), ' ') END AS name,
+       CASE WHEN c0 IS NOT NULL AND c0 <> '' AND contains(s0, ' ') THEN {_number("regexp_extract(s0, ' ([^ ]*)$', 1)")} END AS value
+FROM xc WHERE kind IN ('country', 'currency') AND row_no > 0 AND n >= 1
+"""
+
+CLEAN_LABEL_SQL = f"""{_BASE}
+SELECT doc_id, CAST(page_no AS INT) AS page_no, CAST(table_no AS INT) AS table_no, CAST(row_no AS INT) AS row_no,
+       c0 AS cell, {_strip("replace(replace(replace(c0, ' (%)', ''), '¹', ''), ' 1', '')")} AS label
+FROM xc WHERE kind = 'stat' AND c0 IS NOT NULL
+"""
+
+FALLBACK_CODE_SQL = f"""{_BASE}
+SELECT DISTINCT kind, name, upper(left(replace(name, ' ', ''), 3)) AS code FROM lv WHERE kind IN ('country', 'currency')
+"""
+
+CODE_COLLISION_AUDIT_SQL = f"""{_BASE}
+SELECT doc_id, kind, code, name AS winner, names, n_names FROM winners WHERE n_names > 1
+"""
+
+_OK_DOCS = """
+okdocs AS (SELECT s.doc_id, s.fund_code, s.period, f.series_prefix FROM status s JOIN funds f USING (fund_code)
+           WHERE s.status = 'ok')"""
+
+MAP_STATS_SQL = f"""{_BASE}, {_OK_DOCS}
+SELECT lv.doc_id, b.code AS stat_code, d.series_prefix || '.PORTSTST.' || b.code || '.M' AS series_code, lv.value
+FROM lv JOIN book b ON b.kind = 'stat' AND b.name = lv.name JOIN okdocs d USING (doc_id)
+WHERE lv.kind = 'stat'
+"""
+
+_NEW = """
+regcodes AS (SELECT DISTINCT kind, code FROM book WHERE ordinal IS NOT NULL),
+unreg AS (SELECT m.* FROM mapped m ANTI JOIN regcodes r USING (kind, code)),
+firstun AS (SELECT doc_id, kind, code, min(first_pos) FILTER (WHERE NOT in_map) AS fu FROM unreg GROUP BY ALL),
+newm AS (SELECT u.* FROM unreg u JOIN firstun f USING (doc_id, kind, code) WHERE f.fu IS NULL OR u.first_pos <= f.fu)"""
+
+DETECT_NEW_MEASURES_SQL = f"""{_BASE}, {_NEW}
+SELECT n.doc_id, n.kind, n.name, n.code, n.in_map FROM newm n JOIN status s USING (doc_id) WHERE s.status = 'ok'
+"""
+
+NEW_MEASURES_REPORT_SQL = f"""{_BASE}, {_NEW}, {_OK_DOCS}
+SELECT n.doc_id, n.kind, n.name, n.code,
+       d.series_prefix || CASE n.kind WHEN 'country' THEN '.COUNTRY.DUR.' ELSE '.FX.FUND.' END || n.code || '.M' AS value_series,
+       CASE n.kind WHEN 'country' THEN 'Overweight And underweight countries by duration: Duration: '
+                   ELSE 'Overweights & underweights by FX: Fund: ' END || n.name AS value_description,
+       d.series_prefix || CASE n.kind WHEN 'country' THEN '.COUNTRY.BENCH.' ELSE '.FX.BENCH.' END || n.code || '.M' AS bench_series,
+       CASE n.kind WHEN 'country' THEN 'Overweight And underweight countries by duration: Relative to benchmark: '
+                   ELSE 'Overweights & underweights by FX: Relative to benchmark: ' END || n.name AS bench_description,
+       n.value, n.bench
+FROM newm n JOIN okdocs d USING (doc_id)
+"""
+
+NEW_MEASURES_BY_PERIOD_SQL = f"""{_BASE}, {_NEW}, {_OK_DOCS}
+SELECT d.period, n.kind, count(*) AS n_reports, count(DISTINCT n.name) AS n_names, count(DISTINCT n.doc_id) AS n_documents
+FROM newm n JOIN okdocs d USING (doc_id) GROUP BY ALL
+"""
+
+SORT_BY_PERIOD_SQL = f"""WITH {_STATUS_CTE}
+SELECT doc_id, fund_code, period, CAST(row_number() OVER (ORDER BY period, doc_id) AS INT) AS row_no
+FROM status WHERE status = 'ok'
+"""
+
+DUPLICATE_PERIOD_DOCUMENTS_SQL = f"""WITH {_STATUS_CTE}
+SELECT fund_code, period, count(*) AS n_documents, list_sort(list(doc_id)) AS doc_ids
+FROM status WHERE status = 'ok' GROUP BY ALL HAVING count(*) >= 2
+"""
+
+PERIOD_GAPS_BY_FUND_SQL = f"""WITH {_STATUS_CTE}, {_OK_DOCS},
+months AS (SELECT DISTINCT fund_code, period FROM okdocs),
+bounds AS (SELECT fund_code, min(period) AS lo, max(period) AS hi FROM months GROUP BY fund_code),
+cal AS (SELECT fund_code, strftime(unnest(generate_series(strptime(lo || '-01', '%Y-%m-%d'), strptime(hi || '-01', '%Y-%m-%d'), INTERVAL 1 MONTH)), '%Y-%m') AS period, lo, hi FROM bounds)
+SELECT c.fund_code, c.period FROM cal c ANTI JOIN months m USING (fund_code, period)
+WHERE c.period > c.lo AND c.period < c.hi
+"""
+
+_OBS = f"""{_BASE}, {_OK_DOCS},
+obs0 AS (
+  SELECT lv.doc_id, 'PORTSTST.' || b.code || '.M' AS series, lv.value
+  FROM lv JOIN book b ON b.kind = 'stat' AND b.name = lv.name WHERE lv.kind = 'stat'
+  UNION ALL
+  SELECT doc_id, CASE kind WHEN 'country' THEN 'COUNTRY.DUR.' ELSE 'FX.FUND.' END || code || '.M', value FROM winners
+  UNION ALL
+  SELECT doc_id, CASE kind WHEN 'country' THEN 'COUNTRY.BENCH.' ELSE 'FX.BENCH.' END || code || '.M', bench FROM winners),
+obs AS (SELECT d.doc_id, d.fund_code, d.period, o.series, d.series_prefix || '.' || o.series AS series_code, o.value
+        FROM okdocs d JOIN obs0 o USING (doc_id))"""
+
+SERIES_COVERAGE_BY_FUND_SQL = f"""{_OBS},
+nd AS (SELECT fund_code, count(*) AS docs FROM okdocs GROUP BY fund_code)
+SELECT fund_code, series_code, count(*) AS n_documents, count(*) / any_value(nd.docs) AS share
+FROM obs JOIN nd USING (fund_code) GROUP BY fund_code, series_code
+"""
+
+LATEST_VALUE_PER_SERIES_SQL = f"""{_OBS}
+SELECT fund_code, series_code, arg_max(period, (period, doc_id)) AS period, arg_max(doc_id, (period, doc_id)) AS doc_id,
+       arg_max(value, (period, doc_id)) AS value
+FROM obs GROUP BY fund_code, series_code
+"""
+
+UNPIVOT_MEASURES_SQL = f"""{_BASE}
+SELECT doc_id, kind, name, CASE kind WHEN 'country' THEN 'DUR' ELSE 'FUND' END AS measure, value FROM lv WHERE kind IN ('country','currency')
+UNION ALL
+SELECT doc_id, kind, name, 'BENCH', bench FROM lv WHERE kind IN ('country','currency')
+"""
+
+REJECTED_DOCUMENTS_SQL = f"""WITH {_STATUS_CTE},
+copies AS (SELECT doc_id, count(*) AS n_copies FROM decoded_sheets GROUP BY doc_id)
+SELECT s.doc_id, s.fund_code,
+       CASE WHEN f.fund_code IS NULL THEN 'unknown_fund' ELSE s.status END AS reason,
+       CASE WHEN f.fund_code IS NOT NULL AND s.status = 'decode_error' THEN s.error END AS error,
+       c.n_copies
+FROM status s LEFT JOIN funds f USING (fund_code) JOIN copies c USING (doc_id)
+WHERE f.fund_code IS NULL OR s.status <> 'ok'
+"""
+
+REFERENCE_SQL.update({
+    "first_date": FIRST_DATE_SQL,
+    "to_period": TO_PERIOD_SQL,
+    "extract_stats": EXTRACT_STATS_SQL,
+    "extract_country_duration": EXTRACT_COUNTRY_DURATION_SQL,
+    "extract_fx_weights": EXTRACT_FX_WEIGHTS_SQL,
+    "split_name_value": SPLIT_NAME_VALUE_SQL,
+    "clean_label": CLEAN_LABEL_SQL,
+    "fallback_code": FALLBACK_CODE_SQL,
+    "code_collision_audit": CODE_COLLISION_AUDIT_SQL,
+    "map_stats": MAP_STATS_SQL,
+    "detect_new_measures": DETECT_NEW_MEASURES_SQL,
+    "new_measures_report": NEW_MEASURES_REPORT_SQL,
+    "new_measures_by_period": NEW_MEASURES_BY_PERIOD_SQL,
+    "sort_by_period": SORT_BY_PERIOD_SQL,
+    "duplicate_period_documents": DUPLICATE_PERIOD_DOCUMENTS_SQL,
+    "period_gaps_by_fund": PERIOD_GAPS_BY_FUND_SQL,
+    "series_coverage_by_fund": SERIES_COVERAGE_BY_FUND_SQL,
+    "latest_value_per_series": LATEST_VALUE_PER_SERIES_SQL,
+    "unpivot_measures": UNPIVOT_MEASURES_SQL,
+    "rejected_documents": REJECTED_DOCUMENTS_SQL,
+})
