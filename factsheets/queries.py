@@ -1028,3 +1028,85 @@ REFERENCE_SQL.update({
     "unpivot_measures": UNPIVOT_MEASURES_SQL,
     "rejected_documents": REJECTED_DOCUMENTS_SQL,
 })
+
+
+ALIGN_TO_REGISTRY_SQL = f"""{_OBS},
+registry AS ({SERIES_REGISTRY_SQL})
+SELECT d.doc_id, r.ordinal, r.series_code, o.value
+FROM okdocs d JOIN registry r USING (fund_code)
+LEFT JOIN obs o ON o.doc_id = d.doc_id AND o.series_code = r.series_code
+"""
+
+STALE_LOADED_VALUES_SQL = f"""{_OBS},
+old AS (SELECT DISTINCT doc_id, series_code, value AS loaded_value FROM loaded_series),
+scope AS (SELECT DISTINCT doc_id FROM old WHERE doc_id IN (SELECT doc_id FROM status WHERE status = 'ok')),
+o2 AS (SELECT * FROM old WHERE doc_id IN (SELECT doc_id FROM scope)),
+n2 AS (SELECT doc_id, series_code, value AS current_value FROM obs WHERE doc_id IN (SELECT doc_id FROM scope)),
+cmp AS (
+  SELECT coalesce(o2.doc_id, n2.doc_id) AS doc_id, coalesce(o2.series_code, n2.series_code) AS series_code,
+         CASE WHEN n2.doc_id IS NULL THEN 'removed' WHEN o2.doc_id IS NULL THEN 'added'
+              WHEN o2.loaded_value IS DISTINCT FROM n2.current_value THEN 'changed' END AS change,
+         o2.loaded_value, n2.current_value
+  FROM o2 FULL JOIN n2 ON o2.doc_id = n2.doc_id AND o2.series_code = n2.series_code)
+SELECT * FROM cmp WHERE change IS NOT NULL
+"""
+
+_NEW_CODES = f"""
+okf AS (SELECT s.doc_id, s.fund_code FROM status s JOIN funds f USING (fund_code) WHERE s.status = 'ok'),
+regc AS (SELECT DISTINCT kind, code FROM book WHERE ordinal IS NOT NULL),
+cand AS (SELECT o.fund_code, m.doc_id, m.kind, m.code, m.first_pos, m.name
+         FROM mapped m JOIN okf o USING (doc_id) ANTI JOIN regc USING (kind, code)),
+firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fund_code, kind, code ORDER BY doc_id, first_pos) AS rk
+                          FROM cand) WHERE rk = 1),
+regsize AS (SELECT count(*) FILTER (WHERE kind = 'stat') + 2 * count(*) FILTER (WHERE kind <> 'stat') AS n
+            FROM (SELECT DISTINCT kind, name, code, ordinal FROM code_book WHERE ordinal IS NOT NULL))"""
+
+EXTEND_REGISTRY_SQL = f"""{_BASE}, {_NEW_CODES},
+registry AS ({SERIES_REGISTRY_SQL}),
+ordered AS (SELECT f.*, row_number() OVER (PARTITION BY fund_code ORDER BY doc_id, kind, first_pos) AS nr FROM firsts f),
+extra AS (
+  SELECT o.fund_code, CAST((SELECT n FROM regsize) + 2 * (o.nr - 1) + 1 AS INT) AS ordinal,
+         fd.series_prefix || CASE o.kind WHEN 'country' THEN '.COUNTRY.DUR.' ELSE '.FX.FUND.' END || o.code || '.M' AS series_code,
+         CASE o.kind WHEN 'country' THEN 'Overweight And underweight countries by duration: Duration: '
+                     ELSE 'Overweights & underweights by FX: Fund: ' END || o.name AS description
+  FROM ordered o JOIN funds fd USING (fund_code)
+  UNION ALL
+  SELECT o.fund_code, CAST((SELECT n FROM regsize) + 2 * (o.nr - 1) + 2 AS INT),
+         fd.series_prefix || CASE o.kind WHEN 'country' THEN '.COUNTRY.BENCH.' ELSE '.FX.BENCH.' END || o.code || '.M',
+         CASE o.kind WHEN 'country' THEN 'Overweight And underweight countries by duration: Relative to benchmark: '
+                     ELSE 'Overweights & underweights by FX: Relative to benchmark: ' END || o.name
+  FROM ordered o JOIN funds fd USING (fund_code))
+SELECT fund_code, ordinal, series_code, description FROM registry
+UNION ALL
+SELECT * FROM extra
+"""
+
+REGISTRY_GROWTH_BY_MONTH_SQL = f"""{_BASE}, {_NEW_CODES},
+arrived AS (SELECT doc_id, min(decoded_at) AS decoded_at FROM decoded_sheets GROUP BY doc_id),
+dated AS (SELECT c.fund_code, c.kind, c.code, min(a.decoded_at) AS first_seen FROM cand c JOIN arrived a USING (doc_id) GROUP BY ALL),
+per_month AS (SELECT fund_code, strftime(timezone('UTC', first_seen), '%Y-%m') AS month, count(*) AS n_new FROM dated GROUP BY ALL)
+SELECT fund_code, month, n_new,
+       CAST((SELECT n FROM regsize) + 2 * sum(n_new) OVER (PARTITION BY fund_code ORDER BY month) AS BIGINT) AS registry_size
+FROM per_month
+"""
+
+STREAM_OBSERVATIONS_SQL = LONG_OBSERVATIONS_SQL
+
+STREAM_STATUS_COUNTS_SQL = f"""WITH {_STATUS_CTE}
+SELECT fund_code, status, count(*) AS n_documents FROM status GROUP BY ALL
+"""
+
+RESUME_EXTRACTION_SQL = f"""{_OBS},
+finished AS (SELECT DISTINCT doc_id FROM run_ledger WHERE status <> 'started')
+SELECT doc_id, fund_code, period, series_code, value FROM obs WHERE doc_id NOT IN (SELECT doc_id FROM finished)
+"""
+
+REFERENCE_SQL.update({
+    "align_to_registry": ALIGN_TO_REGISTRY_SQL,
+    "stale_loaded_values": STALE_LOADED_VALUES_SQL,
+    "extend_registry": EXTEND_REGISTRY_SQL,
+    "registry_growth_by_month": REGISTRY_GROWTH_BY_MONTH_SQL,
+    "stream_observations": STREAM_OBSERVATIONS_SQL,
+    "stream_status_counts": STREAM_STATUS_COUNTS_SQL,
+    "resume_extraction": RESUME_EXTRACTION_SQL,
+})
