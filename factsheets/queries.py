@@ -1110,3 +1110,14 @@ REFERENCE_SQL.update({
     "stream_status_counts": STREAM_STATUS_COUNTS_SQL,
     "resume_extraction": RESUME_EXTRACTION_SQL,
 })
+
+UNMAPPED_NAME_FREQUENCY_SQL = f"""{_BASE},
+regc AS (SELECT DISTINCT kind, code FROM book WHERE ordinal IS NOT NULL)
+SELECT m.kind, m.name, m.code, (r.kind IS NOT NULL) AS code_registered, count(*) AS n_documents,
+       CAST(sum(m.n_rows) AS BIGINT) AS n_rows
+FROM mapped m LEFT JOIN regc r USING (kind, code)
+WHERE NOT m.in_map
+GROUP BY ALL
+"""
+
+REFERENCE_SQL["unmapped_name_frequency"] = UNMAPPED_NAME_FREQUENCY_SQL
