@@ -65,20 +65,16 @@ def extract_cards(pages: DataFrame) -> DataFrame:
         H.raw_href(F.col("body")).alias("_href"),
     )
     found = raw.where(F.col("_name").isNotNull() & F.col("_href").isNotNull())
+    # The clean-up runs inside a generator, so filters that later steps put
+    # on its output (a join on the name, say) cannot be pushed below it and
+    # make Spark evaluate the Python function twice.
     texts = found.select(
-        "page_id",
-        "fund_code",
-        "card_pos",
-        H.card_texts(F.col("url"), F.col("_name"), F.col("_date"), F.col("_href")).alias("_t"),
-    )
-    return texts.select(
         "page_id",
         "fund_code",
         F.col("card_pos").cast("int").alias("card_pos"),
-        "_t.doc_name",
-        "_t.doc_date",
-        "_t.doc_url",
+        F.inline(F.array(H.card_texts(F.col("url"), F.col("_name"), F.col("_date"), F.col("_href")))),
     )
+    return texts.select("page_id", "fund_code", "card_pos", "doc_name", "doc_date", "doc_url")
 
 
 def filter_cards(cards: DataFrame, funds: DataFrame) -> DataFrame:
@@ -100,15 +96,15 @@ def route(content_type: str = "content_type", final_url: str = "final_url"):
     return F.when(is_pdf, F.lit(DIRECT)).otherwise(F.lit(VIEWER))
 
 
-def latest_captures(captures: DataFrame, with_content: bool = True) -> DataFrame:
+def latest_captures(captures: DataFrame) -> DataFrame:
     """The capture that counts per URL: the latest, ties to the greatest id.
 
     ``url, capture_id, status, fetched_at, content_type, final_url, body,
-    [content,] n_captures``.
+    n_captures``.  Payloads are left out: they are fetched by capture id
+    for the few captures that are downloaded (see :func:`with_content`),
+    so the aggregation never shuffles document bytes.
     """
     fields = ["capture_id", "status", "fetched_at", "content_type", "final_url", "body"]
-    if with_content:
-        fields.append("content")
     latest = captures.groupBy("url").agg(
         F.max_by(F.struct(*fields), F.struct("fetched_at", "capture_id")).alias("_c"),
         F.count(F.lit(1)).alias("n_captures"),
@@ -156,12 +152,14 @@ def attach_responses(matching: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def download_outcomes(attached: DataFrame) -> DataFrame:
-    """Outcome and payload per matching card.
+    """Outcome per matching card, and the capture whose payload it downloads.
 
     ``no_response`` without a capture of the card link; a direct response
     is ``ok`` with its content whatever its status; for a viewer page an
     unresolved link is ``unresolved``, an uncaptured one ``no_response``,
     status 200 ``ok`` with its content and any other status ``http_error``.
+    ``payload_capture_id`` names the capture to take the content from (see
+    :func:`with_content`).
     """
     outcome = (
         F.when(F.col("first_capture_id").isNull(), F.lit(NO_RESPONSE))
@@ -171,12 +169,22 @@ def download_outcomes(attached: DataFrame) -> DataFrame:
         .when(F.col("second_status") == 200, F.lit(OUTCOME_OK))
         .otherwise(F.lit(HTTP_ERROR))
     )
-    content = F.when(F.col("route") == DIRECT, F.col("first_content")).otherwise(F.col("second_content"))
+    payload_id = F.when(F.col("route") == DIRECT, F.col("first_capture_id")).otherwise(F.col("second_capture_id"))
     return attached.withColumn("outcome", outcome).withColumn(
-        "content", F.when(F.col("outcome") == OUTCOME_OK, content)
+        "payload_capture_id", F.when(F.col("outcome") == OUTCOME_OK, payload_id)
     )
 
 
+def with_content(outcomes: DataFrame, captures: DataFrame) -> DataFrame:
+    """Add ``content``: the payload of each ``ok`` card's capture, null otherwise.
+
+    An equi-join on the capture id; Spark's runtime filters let the capture
+    side be pruned to the downloaded ids before it is shuffled.
+    """
+    payloads = captures.select(F.col("capture_id").alias("payload_capture_id"), "content")
+    return outcomes.join(payloads, "payload_capture_id", "left")
+
+
 def with_file_name(outcomes: DataFrame) -> DataFrame:
     """Add ``file_name``: ``<fund_code>/<safe file name of title and date>``."""
     return outcomes.withColumn(

@@ -204,6 +204,7 @@ class CollectRun:
 
 
 def _outcomes(pages: DataFrame, captures: DataFrame, funds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Matching cards, and their outcomes without payloads."""
     matching = A.filter_cards(A.extract_cards(pages), funds)
     return matching, A.download_outcomes(A.attach_responses(matching, A.latest_captures(captures)))
 
@@ -222,7 +223,7 @@ def collect_documents(
     matching, outcomes = _outcomes(pages, captures, funds)
     RP.enforce(RP.gate(spark, {"cards": RP.count_of(elements), "matching_cards": RP.count_of(matching)}))
     write_replacing(
-        outcomes.select(
+        A.with_content(outcomes, captures).select(
             "page_id", "card_pos", "fund_code", "doc_name", "doc_date", "doc_url", "outcome", "resolved_url", "content"
         ),
         f"{out}/outcomes",
@@ -293,7 +294,7 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     sheets, book = S.decoded_sheets(spark, tables_dir), S.code_book(spark, tables_dir)
     matching, outcomes = _outcomes(pages, captures, funds)
     ok_cards = outcomes.where(F.col("outcome") == A.OUTCOME_OK)
-    files = A.last_write_wins(A.with_file_name(ok_cards))
+    files = A.with_file_name(ok_cards).select("file_name").distinct()
     status = D.document_status(sheets)
     keep = X.DOC_KEYS
     ext = X.extract(sheets, funds, book, keep)

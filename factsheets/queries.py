@@ -447,7 +447,7 @@ def route_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_capture_per_url(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The capture that counts for each URL, with the number of captures."""
-    latest = A.latest_captures(S.http_captures(spark, tables_dir), with_content=False)
+    latest = A.latest_captures(S.http_captures(spark, tables_dir))
     return latest.select("url", "capture_id", "status", "fetched_at", "n_captures")
 
 
@@ -481,11 +481,13 @@ def resolve_link(spark: SparkSession, tables_dir: str) -> DataFrame:
     return viewers.select("page_id", "card_pos", F.col("resolved_url").alias("link"), F.col("link_source").alias("source"))
 
 
+def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.with_content(A.download_outcomes(_attached(spark, tables_dir)), S.http_captures(spark, tables_dir))
+
+
 def download_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome and payload of each matching card."""
-    return A.download_outcomes(_attached(spark, tables_dir)).select(
-        "page_id", "card_pos", "outcome", "resolved_url", "content"
-    )
+    return _outcomes(spark, tables_dir).select("page_id", "card_pos", "outcome", "resolved_url", "content")
 
 
 def collect_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -503,16 +505,14 @@ def collect_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Downloaded payloads stored as named files, read back from the folder."""
     folder = new_run_dir(spark, "store_documents")
-    J.store_documents(
-        A.download_outcomes(_attached(spark, tables_dir)), folder
-    )
+    J.store_documents(_outcomes(spark, tables_dir), folder)
     return FS.read_files(spark, folder, recursive=True).select("file_name", "length", "content")
 
 
 def document_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored factsheet files with their size in kilobytes."""
     folder = new_run_dir(spark, "document_inventory")
-    J.store_documents(A.download_outcomes(_attached(spark, tables_dir)), folder)
+    J.store_documents(_outcomes(spark, tables_dir), folder)
     return FS.document_inventory(spark, folder)
 
 
