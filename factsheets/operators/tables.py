@@ -83,19 +83,48 @@ def classify_tables(tables: DataFrame) -> DataFrame:
     return tables.where(F.size("table") > 0).withColumn("table_kind", table_kind(F.col("table")))
 
 
-def classified_tables(sheets: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+# Kind given to the one marker row that every document contributes when
+# its documents are wanted alongside its table rows.
+DOCUMENT = "document"
+
+
+def classified_tables(
+    sheets: DataFrame, keep: tuple[str, ...] = ("doc_id",), with_documents: bool = False
+) -> DataFrame:
     """Tables of a known kind: ``keep``, ``page_no``, ``table_no``, ``table``, ``table_kind``.
 
-    The kind is computed inside the generator that splits a page into its
-    tables, so the filter on it cannot be rewritten into a second
-    evaluation of the classifier.
+    One generator splits a document into its tables, numbered by page and
+    place on the page, and computes each table's kind, so the filter on the
+    kind cannot be rewritten into a second evaluation of the classifier.
+    With ``with_documents`` every document also yields one marker row
+    (``table_kind`` = ``document``, positions -1), so that later steps can
+    list the documents from the same pass over the pages.
     """
-    pages = sheets.select(*keep, F.posexplode(F.col("pages.tables")).alias("page_no", "tables"))
-    tagged = F.transform(
-        "tables",
-        lambda t, i: F.struct(i.alias("table_no"), t.alias("table"), table_kind(t).alias("table_kind")),
+    tables = F.flatten(
+        F.transform(
+            F.col("pages.tables"),
+            lambda page, p: F.transform(
+                page,
+                lambda t, i: F.struct(
+                    p.alias("page_no"), i.alias("table_no"), t.alias("table"), table_kind(t).alias("table_kind")
+                ),
+            ),
+        )
     )
-    return pages.select(*keep, "page_no", F.inline(tagged)).where(F.col("table_kind").isNotNull())
+    if with_documents:
+        marker = F.struct(
+            F.lit(-1).alias("page_no"),
+            F.lit(-1).alias("table_no"),
+            F.lit(None).cast("array<array<string>>").alias("table"),
+            F.lit(DOCUMENT).alias("table_kind"),
+        )
+        tables = F.concat(F.array(marker), F.coalesce(tables, F.array().cast(tables_type())))
+    return sheets.select(*keep, F.inline(tables)).where(F.col("table_kind").isNotNull())
+
+
+def tables_type() -> str:
+    """Type of the array of located tables built by :func:`classified_tables`."""
+    return "array<struct<page_no:int,table_no:int,table:array<array<string>>,table_kind:string>>"
 
 
 def classified_rows(sheets: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -170,24 +199,38 @@ def _is_valid(is_stat: Column, r: Column) -> Column:
     return F.coalesce(stat | exposure, F.lit(False))
 
 
-def valid_rows(sheets: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def valid_rows(
+    sheets: DataFrame, keep: tuple[str, ...] = ("doc_id",), with_documents: bool = False
+) -> DataFrame:
     """Every valid row of the three table kinds, as ``kind, name, value, bench``.
 
     ``kind`` is ``stat`` (name = cleaned label, bench null), ``country``
     (value = duration) or ``currency`` (value = fund weight).  Each table's
     rows are read and filtered inside the generator that splits the table
     into rows, so every cell is parsed exactly once and only valid rows are
-    emitted.
+    emitted.  With ``with_documents`` each document adds one row of kind
+    ``document`` (see :func:`classified_tables`).
     """
-    tables = classified_tables(sheets, keep)
+    tables = classified_tables(sheets, keep, with_documents)
     is_stat = F.col("table_kind") == PORTFOLIO_STATS
     read = F.transform("table", lambda cells, i: _read_row(is_stat, cells, i))
     valid = F.filter(read, lambda r: _is_valid(is_stat, r))
     kind = (
         F.when(is_stat, F.lit("stat"))
         .when(F.col("table_kind") == COUNTRY_DURATION, F.lit("country"))
-        .otherwise(F.lit("currency"))
+        .when(F.col("table_kind") == FX_WEIGHTS, F.lit("currency"))
+        .otherwise(F.col("table_kind"))
     )
+    if with_documents:
+        marker = F.array(
+            F.struct(
+                F.lit(-1).alias("row_no"),
+                F.lit(None).cast("string").alias("name"),
+                F.lit(None).cast("double").alias("value"),
+                F.lit(None).cast("double").alias("bench"),
+            )
+        )
+        valid = F.when(F.col("table_kind") == DOCUMENT, marker).otherwise(valid)
     return tables.select(*keep, kind.alias("kind"), "page_no", "table_no", F.inline(valid))
 
 
@@ -199,7 +242,8 @@ def pack_position(page_no: Column, table_no: Column, row_no: Column) -> Column:
         + row_no.cast("long")
     )
     in_range = (page_no < _POS_LIMIT) & (table_no < _POS_LIMIT) & (row_no < _POS_LIMIT)
-    return F.when(in_range, packed).otherwise(
+    marker = (page_no < 0) & (table_no < 0) & (row_no < 0)
+    return F.when(marker, F.lit(-1).cast("long")).when(in_range, packed).otherwise(
         F.raise_error(F.lit("factsheet position beyond 2,097,151 pages, tables or rows"))
     )
 

@@ -57,9 +57,12 @@ def accepted_documents(sheets: DataFrame, funds: DataFrame) -> DataFrame:
     return dedupe_status(accepted_rows(sheets, funds), extra=("series_prefix",)).select(*DOC_KEYS)
 
 
-def names(rows: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """Last valid row per document, kind and name (see ``last_value_per_name``)."""
-    return tables.last_value_per_name(tables.valid_rows(rows, keep), keep)
+def names(rows: DataFrame, keep: tuple[str, ...] = ("doc_id",), with_documents: bool = False) -> DataFrame:
+    """Last valid row per document, kind and name (see ``last_value_per_name``).
+
+    With ``with_documents`` each document adds one row of kind ``document``.
+    """
+    return tables.last_value_per_name(tables.valid_rows(rows, keep, with_documents), keep)
 
 
 def mapped_names(rows: DataFrame, code_book: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -76,11 +79,14 @@ class Extraction:
     ``mapped``: the country and currency names with their codes.
     ``observations``: the long table, one row per document and series, with
     ``series`` (the code without prefix) and ``series_code``.
+    ``documents``: the accepted documents (``keep`` columns), when the
+    extraction was materialized; they come from the same pass over the pages.
     """
 
     names: DataFrame
     mapped: DataFrame
     observations: DataFrame
+    documents: DataFrame | None = None
 
 
 def extract_rows(
@@ -94,12 +100,16 @@ def extract_rows(
     code - the name whose first valid row comes latest - and its series.
     ``keep`` are per-document columns carried to every result; they must
     include ``doc_id`` and ``series_prefix``.  With ``materialize`` the
-    per-name rows are written once and read back, for callers that run
-    several actions over the results.
+    per-name rows, together with one row per accepted document, are written
+    once and read back, for callers that run several actions over the
+    results; the pages are then read only once.
     """
-    found = names(rows, keep)
+    found = names(rows, keep, with_documents=materialize)
+    documents = None
     if materialize:
         found = write_once(found, "names")
+        documents = found.where(F.col("kind") == tables.DOCUMENT).select(*keep)
+        found = found.where(F.col("kind") != tables.DOCUMENT)
     coded = codes.map_codes(found, code_book)
     winners = codes.resolve_code_collisions(coded, keep)
     value = F.struct(R.value_section(F.col("kind")).alias("section"), F.col("value").alias("v"))
@@ -112,7 +122,7 @@ def extract_rows(
         .withColumn("series_code", R.series_code(F.col("series_prefix"), F.col("series")))
     )
     mapped = coded.where(F.col("kind").isin(*codes.EXPOSURE_KINDS))
-    return Extraction(names=found, mapped=mapped, observations=observations)
+    return Extraction(names=found, mapped=mapped, observations=observations, documents=documents)
 
 
 def extract(

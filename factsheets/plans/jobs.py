@@ -83,8 +83,8 @@ def monthly_series(sheets: DataFrame, funds: DataFrame, code_book: DataFrame, ex
     ``row_no, doc_id, fund_code, series_prefix, period``, then the
     registered series, then (with ``extend``) the series of new codes.
     """
-    ext = X.extract(sheets, funds, code_book, materialize=extend)
-    return wide_table(ext, X.accepted_documents(sheets, funds), code_book, extend)
+    ext = X.extract(sheets, funds, code_book, materialize=True)
+    return wide_table(ext, ext.documents, code_book, extend)
 
 
 def monthly_series_by_batch(
@@ -100,7 +100,7 @@ def monthly_series_by_batch(
     """
     keep = (*X.DOC_KEYS, batch)
     ext = X.extract(sheets, funds, code_book, keep=keep, materialize=True)
-    docs = dedupe_status_docs(sheets, funds, batch)
+    docs = ext.documents
     ranked = row_number(docs, ["period", "doc_id"], group=[batch])
     template = _template_columns(code_book)
     new = R.new_codes(ext.mapped, code_book, keep=(batch,)).orderBy(batch, "first_doc_id", "kind", "first_pos")
@@ -122,11 +122,6 @@ def monthly_series_by_batch(
     return out
 
 
-def dedupe_status_docs(sheets: DataFrame, funds: DataFrame, batch: str) -> DataFrame:
-    """Accepted documents with their ``batch``."""
-    return D.dedupe_status(X.accepted_rows(sheets, funds), extra=("series_prefix", batch)).select(*X.DOC_KEYS, batch)
-
-
 def header_lines(ext: X.Extraction, docs: DataFrame, funds: DataFrame, code_book: DataFrame) -> DataFrame:
     """Each fund's fixed-column table as text lines (see ``two_header_lines``).
 
@@ -140,8 +135,8 @@ def header_lines(ext: X.Extraction, docs: DataFrame, funds: DataFrame, code_book
 
 def two_header_table(sheets: DataFrame, funds: DataFrame, code_book: DataFrame) -> DataFrame:
     """Each fund's fixed-column monthly table as text lines: codes, descriptions, data."""
-    ext = X.extract(sheets, funds, code_book)
-    return header_lines(ext, X.accepted_documents(sheets, funds), funds, code_book)
+    ext = X.extract(sheets, funds, code_book, materialize=True)
+    return header_lines(ext, ext.documents, funds, code_book)
 
 
 def write_report(
@@ -165,7 +160,7 @@ def write_report(
         )
     )
     ext = X.extract(sheets, funds, code_book, materialize=True)
-    docs = materialize(X.accepted_documents(sheets, funds), "documents")
+    docs = ext.documents
     report = X.new_measures_report(C.detect_new_measures(ext.mapped, code_book, X.DOC_KEYS))
     outputs = {
         "data": wide_table(ext, docs, code_book),
