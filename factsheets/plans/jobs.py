@@ -269,10 +269,9 @@ def refresh_from_pages(
     docs = run.files.select(F.col("file_name").alias("doc_id"), "fund_code", "content")
     write_replacing(DEC.decode_documents(docs, decoder, keep=("fund_code",)), f"{out}/decoded")
     sheets = spark.read.parquet(f"{out}/decoded")
-    status = D.document_status(sheets)
-    RP.enforce(RP.gate(spark, {"usable_documents": RP.count_of(status.where(F.col("status") == D.OK))}))
     keep = X.DOC_KEYS
-    ext = X.extract(sheets, funds, code_book, keep)
+    ext = X.extract(sheets, funds, code_book, keep, materialize=True)
+    RP.enforce(RP.gate(spark, {"usable_documents": RP.count_of(ext.documents)}))
     write_long(ext.observations.select(*X.LONG_COLUMNS), f"{out}/long_observations")
     report = X.new_measures_report(C.detect_new_measures(ext.mapped, code_book, keep))
     write_replacing(report, f"{out}/new_measures")

@@ -96,3 +96,27 @@ def test_decode_documents(spark, case):
         ok = B.json_pages(c["content"]) is not None
         want[c["capture_id"]] = (not ok, ok)
     assert got == want
+
+
+def test_refresh_from_pages(spark, case):
+    import brute
+
+    folder, _, captures, funds, _, matching = case
+    by_url = B.latest(captures)
+    files = {}
+    for (page_id, pos), (fund, name, date, url) in sorted(matching.items()):
+        outcome, _, content = B.outcome(url, funds[fund]["link_template"], by_url)
+        if outcome == "ok":
+            files[f"{fund}/{B.safe_filename(name, date)}"] = (fund, content)
+    book = brute.Book(rows_of(folder, "code_book"))
+    want = {}
+    for file_name, (fund, content) in files.items():
+        pages = B.json_pages(content or b"")
+        doc = {"doc_id": file_name, "fund_code": fund, "pages": pages, "error": None if pages is not None else "x"}
+        status, _, period = brute.status_of(doc)
+        if status != "ok":
+            continue
+        for code, value in brute.observations(doc, book, funds[fund]["series_prefix"]).items():
+            want[(file_name, code)] = (period, value)
+    got = {(r["doc_id"], r["series_code"]): (r["period"], r["value"]) for r in Q.refresh_from_pages(spark, folder).collect()}
+    assert got == want
