@@ -79,18 +79,25 @@ class Extraction:
     ``mapped``: the country and currency names with their codes.
     ``observations``: the long table, one row per document and series, with
     ``series`` (the code without prefix) and ``series_code``.
-    ``documents``: the accepted documents (``keep`` columns), when the
-    extraction was materialized; they come from the same pass over the pages.
+    ``documents``: the accepted documents (``keep`` columns), when asked
+    for; they come from the same pass over the pages.
+    ``observed``: the observations and, when documents were asked for, one
+    row per accepted document with a null ``series``.
     """
 
     names: DataFrame
     mapped: DataFrame
     observations: DataFrame
     documents: DataFrame | None = None
+    observed: DataFrame | None = None
 
 
 def extract_rows(
-    rows: DataFrame, code_book: DataFrame, keep: tuple[str, ...] = DOC_KEYS, materialize: bool = False
+    rows: DataFrame,
+    code_book: DataFrame,
+    keep: tuple[str, ...] = DOC_KEYS,
+    materialize: bool = False,
+    with_documents: bool = False,
 ) -> Extraction:
     """Run the extraction over decoded ``rows`` already filtered to accepted ones.
 
@@ -99,30 +106,48 @@ def extract_rows(
     currencies, none for unknown labels), then one winner per document and
     code - the name whose first valid row comes latest - and its series.
     ``keep`` are per-document columns carried to every result; they must
-    include ``doc_id`` and ``series_prefix``.  With ``materialize`` the
-    per-name rows, together with one row per accepted document, are written
-    once and read back, for callers that run several actions over the
-    results; the pages are then read only once.
+    include ``doc_id`` and ``series_prefix``.
+
+    With ``with_documents`` (implied by ``materialize``) each document adds
+    one marker row that travels through the same pipeline: ``observed``
+    then holds the observations plus one row per accepted document with a
+    null ``series``, so wide views list every accepted document - those
+    without any observation included - from the same single pass over the
+    pages, with no second scan and no join back to a document list.  With
+    ``materialize`` the per-name rows are also written once and read back,
+    for callers that run several actions over the results.
     """
-    found = names(rows, keep, with_documents=materialize)
-    documents = None
+    with_documents = with_documents or materialize
+    found = names(rows, keep, with_documents=with_documents)
     if materialize:
         found = write_once(found, "names")
-        documents = found.where(F.col("kind") == tables.DOCUMENT).select(*keep)
-        found = found.where(F.col("kind") != tables.DOCUMENT)
     coded = codes.map_codes(found, code_book)
     winners = codes.resolve_code_collisions(coded, keep)
+    is_marker = F.col("kind") == tables.DOCUMENT
     value = F.struct(R.value_section(F.col("kind")).alias("section"), F.col("value").alias("v"))
     bench = F.struct(R.bench_section(F.col("kind")).alias("section"), F.col("bench").alias("v"))
     stat = F.struct(F.lit(R.STAT_SECTION).alias("section"), F.col("value").alias("v"))
-    measures = F.when(F.col("kind") == "stat", F.array(stat)).otherwise(F.array(value, bench))
-    observations = (
+    marker = F.struct(F.lit(None).cast("string").alias("section"), F.lit(None).cast("double").alias("v"))
+    measures = (
+        F.when(F.col("kind") == "stat", F.array(stat))
+        .when(is_marker, F.array(marker))
+        .otherwise(F.array(value, bench))
+    )
+    series = F.when(F.col("section").isNotNull(), R.series_suffix(F.col("section"), F.col("code")))
+    observed = (
         winners.select(*keep, "code", F.inline(measures))
-        .select(*keep, R.series_suffix(F.col("section"), F.col("code")).alias("series"), F.col("v").alias("value"))
-        .withColumn("series_code", R.series_code(F.col("series_prefix"), F.col("series")))
+        .select(*keep, series.alias("series"), F.col("v").alias("value"))
+        .withColumn(
+            "series_code", F.when(F.col("series").isNotNull(), R.series_code(F.col("series_prefix"), F.col("series")))
+        )
     )
+    observations = observed.where(F.col("series").isNotNull()) if with_documents else observed
+    documents = observed.where(F.col("series").isNull()).select(*keep) if with_documents else None
+    found = found.where(F.col("kind") != tables.DOCUMENT) if with_documents else found
     mapped = coded.where(F.col("kind").isin(*codes.EXPOSURE_KINDS))
-    return Extraction(names=found, mapped=mapped, observations=observations, documents=documents)
+    return Extraction(
+        names=found, mapped=mapped, observations=observations, documents=documents, observed=observed
+    )
 
 
 def extract(
@@ -131,9 +156,10 @@ def extract(
     code_book: DataFrame,
     keep: tuple[str, ...] = DOC_KEYS,
     materialize: bool = False,
+    with_documents: bool = False,
 ) -> Extraction:
     """Run the extraction over the accepted documents of known funds in ``sheets``."""
-    return extract_rows(accepted_rows(sheets, funds), code_book, keep, materialize)
+    return extract_rows(accepted_rows(sheets, funds), code_book, keep, materialize, with_documents)
 
 
 LONG_COLUMNS = ("doc_id", "fund_code", "period", "series_code", "value")

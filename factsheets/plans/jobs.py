@@ -68,12 +68,12 @@ def _extension_columns(mapped: DataFrame, code_book: DataFrame) -> list[str]:
     return list(dict.fromkeys(cols))
 
 
-def wide_table(ext: X.Extraction, docs: DataFrame, code_book: DataFrame, extend: bool = True) -> DataFrame:
-    """The sorted wide table of an extraction (see :func:`monthly_series`)."""
+def wide_table(ext: X.Extraction, code_book: DataFrame, extend: bool = True) -> DataFrame:
+    """The sorted wide table of an extraction made ``with_documents`` (see :func:`monthly_series`)."""
     columns = _template_columns(code_book)
     if extend:
         columns += [c for c in _extension_columns(ext.mapped, code_book) if c not in columns]
-    table = SR.sorted_wide(docs, ext.observations.select("doc_id", "series", "value"), columns)
+    table = SR.sorted_wide(ext.observed, columns, X.DOC_KEYS)
     return table.select("row_no", "doc_id", "fund_code", "series_prefix", "period", *[f"`{c}`" for c in columns])
 
 
@@ -82,9 +82,11 @@ def monthly_series(sheets: DataFrame, funds: DataFrame, code_book: DataFrame, ex
 
     ``row_no, doc_id, fund_code, series_prefix, period``, then the
     registered series, then (with ``extend``) the series of new codes.
+    The pages are read once: the per-name rows are written and read back,
+    then serve both the list of new codes and the table.
     """
-    ext = X.extract(sheets, funds, code_book, materialize=True)
-    return wide_table(ext, ext.documents, code_book, extend)
+    ext = X.extract(sheets, funds, code_book, materialize=extend, with_documents=True)
+    return wide_table(ext, code_book, extend)
 
 
 def monthly_series_by_batch(
@@ -100,8 +102,7 @@ def monthly_series_by_batch(
     """
     keep = (*X.DOC_KEYS, batch)
     ext = X.extract(sheets, funds, code_book, keep=keep, materialize=True)
-    docs = ext.documents
-    ranked = row_number(docs, ["period", "doc_id"], group=[batch])
+    ranked = row_number(SR.per_document(ext.observed, keep), ["period", "doc_id"], group=[batch])
     template = _template_columns(code_book)
     new = R.new_codes(ext.mapped, code_book, keep=(batch,)).orderBy(batch, "first_doc_id", "kind", "first_pos")
     extra: dict = {}
@@ -110,9 +111,9 @@ def monthly_series_by_batch(
         for section in (R.VALUE_SECTION[r["kind"]], R.BENCH_SECTION[r["kind"]]):
             cols.append(f"{section}.{r['code']}.M")
     all_columns = list(dict.fromkeys(template + [c for cols in extra.values() for c in cols]))
-    table = materialize(SR.wide(ranked, ext.observations.select("doc_id", "series", "value"), all_columns), "batches")
+    table = materialize(SR.wide(ranked, all_columns, ["row_no", *keep]), "batches")
     out = {}
-    for b in sorted(r[0] for r in docs.select(batch).distinct().collect()):
+    for b in sorted(r[0] for r in table.select(batch).distinct().collect()):
         columns = template + [c for c in dict.fromkeys(extra.get(b, [])) if c not in template]
         out[b] = (
             table.where(F.col(batch) == b)
@@ -122,21 +123,22 @@ def monthly_series_by_batch(
     return out
 
 
-def header_lines(ext: X.Extraction, docs: DataFrame, funds: DataFrame, code_book: DataFrame) -> DataFrame:
+def header_lines(ext: X.Extraction, funds: DataFrame, code_book: DataFrame) -> DataFrame:
     """Each fund's fixed-column table as text lines (see ``two_header_lines``).
 
-    Lines are numbered within the fund directly, by period and document id.
+    ``ext`` must be made ``with_documents``.  Lines are numbered within the
+    fund directly, by period and document id.
     """
     columns = _template_columns(code_book)
-    ranked = row_number(docs, ["period", "doc_id"], group=["fund_code"])
-    table = SR.wide(ranked, ext.observations.select("doc_id", "series", "value"), columns)
+    ranked = row_number(SR.per_document(ext.observed, X.DOC_KEYS), ["period", "doc_id"], group=["fund_code"])
+    table = SR.wide(ranked, columns, ["row_no", *X.DOC_KEYS])
     return SR.two_header_lines(table, R.series_registry(funds, code_book), columns, numbered=True)
 
 
 def two_header_table(sheets: DataFrame, funds: DataFrame, code_book: DataFrame) -> DataFrame:
     """Each fund's fixed-column monthly table as text lines: codes, descriptions, data."""
-    ext = X.extract(sheets, funds, code_book, materialize=True)
-    return header_lines(ext, ext.documents, funds, code_book)
+    ext = X.extract(sheets, funds, code_book, with_documents=True)
+    return header_lines(ext, funds, code_book)
 
 
 def write_report(
@@ -160,17 +162,16 @@ def write_report(
         )
     )
     ext = X.extract(sheets, funds, code_book, materialize=True)
-    docs = ext.documents
     report = X.new_measures_report(C.detect_new_measures(ext.mapped, code_book, X.DOC_KEYS))
     outputs = {
-        "data": wide_table(ext, docs, code_book),
+        "data": wide_table(ext, code_book),
         "new_measures": report,
     }
     written = []
     for name, df in outputs.items():
         write_replacing(df, f"{out}/{name}")
         written.append(name)
-    lines = header_lines(ext, docs, funds, code_book)
+    lines = header_lines(ext, funds, code_book)
     csv_rows = lines.select(
         "fund_code", "line_no", F.concat_ws(",", F.transform("cells", lambda c: F.coalesce(c, F.lit("")))).alias("line")
     )

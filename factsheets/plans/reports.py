@@ -8,22 +8,27 @@ corpus is no hot spot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factsheets.operators.documents import OK
 from factsheets.session import broadcast_if_small
 
 
-def series_coverage_by_fund(observations: DataFrame, documents: DataFrame) -> DataFrame:
-    """Per fund and series: documents reporting it and their share of the fund's accepted documents."""
-    per_series = observations.groupBy("fund_code", "series_code").agg(F.count(F.lit(1)).alias("n_documents"))
-    per_fund = documents.groupBy("fund_code").agg(F.count(F.lit(1)).alias("_docs"))
-    return per_series.join(broadcast_if_small(per_fund), "fund_code").select(
-        "fund_code",
-        "series_code",
-        "n_documents",
-        (F.col("n_documents") / F.col("_docs")).alias("share"),
+def series_coverage_by_fund(observed: DataFrame) -> DataFrame:
+    """Per fund and series: documents reporting it and their share of the fund's accepted documents.
+
+    ``observed`` holds the observations plus one row per accepted document
+    with a null ``series_code`` (see ``extract_rows``), so one aggregation
+    counts both; the fund totals are spread by a window over that small
+    result.
+    """
+    counts = observed.groupBy("fund_code", "series_code").agg(F.count(F.lit(1)).alias("n_documents"))
+    docs = F.sum(F.when(F.col("series_code").isNull(), F.col("n_documents"))).over(Window.partitionBy("fund_code"))
+    return (
+        counts.withColumn("_docs", docs)
+        .where(F.col("series_code").isNotNull())
+        .select("fund_code", "series_code", "n_documents", (F.col("n_documents") / F.col("_docs")).alias("share"))
     )
 
 

@@ -32,40 +32,49 @@ def sort_by_period(documents: DataFrame) -> DataFrame:
     return row_number(documents.select("doc_id", "fund_code", "period"), ["period", "doc_id"])
 
 
-def align_to_registry(documents: DataFrame, registry: DataFrame, observations: DataFrame) -> DataFrame:
+def align_to_registry(observed: DataFrame, registry: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every accepted factsheet against every series of its fund's registry.
 
     ``doc_id, ordinal, series_code, value``, value null where the factsheet
     has no observation; observations outside the registry are not shown.
-    The registry (funds x registered series) is small and broadcast; the
-    observations join on ``(doc_id, series_code)``.
+    Each document's observations are gathered into a map (no shuffle: the
+    rows arrive partitioned by document), and the small registry (funds x
+    registered series) is broadcast and joined on the fund.
     """
-    reg = broadcast_if_small(registry.select("fund_code", "ordinal", "series_code"))
-    grid = documents.select("doc_id", "fund_code").join(reg, "fund_code")
-    obs = observations.select("doc_id", "series_code", "value")
-    return grid.join(obs, ["doc_id", "series_code"], "left").select("doc_id", "ordinal", "series_code", "value")
+    docs = per_document(observed, keys)
+    reg = broadcast_if_small(registry.select("fund_code", "ordinal", "series_code", "series"))
+    return docs.join(reg, "fund_code").select(
+        "doc_id", "ordinal", "series_code", F.col("_values")[F.col("series")].alias("value")
+    )
+
+
+def per_document(observed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per document (``keys``) with its observations as a map, ``_values``.
+
+    ``observed`` holds observations (``series``, ``value``) and one row per
+    document with a null ``series``, so documents without any observation
+    keep their row.  A document's observations are bounded by the size of
+    one factsheet, and the rows arrive partitioned by document, so this
+    aggregation needs no shuffle of its own.
+    """
+    entries = F.filter(F.collect_list(F.struct("series", "value")), lambda e: e["series"].isNotNull())
+    return observed.groupBy(*keys).agg(F.map_from_entries(entries).alias("_values"))
 
 
-def wide(documents: DataFrame, observations: DataFrame, columns: Sequence[str]) -> DataFrame:
+def wide(documents: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """One row per document with a column per series in ``columns``.
 
-    ``observations`` carries ``doc_id, series, value``; ``columns`` are the
-    series names (codes without prefix) in output order.  Each document's
-    observations are gathered into one map (their number is bounded by the
-    size of one factsheet), then read out column by column.
+    ``documents`` is the output of :func:`per_document`; ``columns`` are the
+    series names (codes without prefix) in output order.
     """
-    per_doc = observations.groupBy("doc_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("series", "value"))).alias("_values")
-    )
-    joined = documents.join(per_doc, "doc_id", "left")
     cells = [F.col("_values").getItem(c).alias(c) for c in columns]
-    return joined.select(*[c for c in documents.columns], *cells)
+    return documents.select(*keys, *cells)
 
 
-def sorted_wide(documents: DataFrame, observations: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """:func:`wide`, with ``row_no`` and sorted by period and document id."""
-    ranked = row_number(documents, ["period", "doc_id"])
-    return wide(ranked, observations, columns).orderBy("row_no")
+def sorted_wide(observed: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """:func:`wide` with ``row_no`` by period and document id, sorted by it."""
+    ranked = row_number(per_document(observed, keys), ["period", "doc_id"])
+    return wide(ranked, columns, ["row_no", *keys]).orderBy("row_no")
 
 
 def two_header_lines(

@@ -314,8 +314,8 @@ def new_measures_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
 def series_coverage_by_fund(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fund and series, how many accepted factsheets report it."""
     sheets, funds = S.decoded_sheets(spark, tables_dir), S.funds(spark, tables_dir)
-    ext = X.extract(sheets, funds, S.code_book(spark, tables_dir), materialize=True)
-    return RP.series_coverage_by_fund(ext.observations, ext.documents)
+    ext = X.extract(sheets, funds, S.code_book(spark, tables_dir), with_documents=True)
+    return RP.series_coverage_by_fund(ext.observed)
 
 
 def latest_value_per_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -363,8 +363,8 @@ def registry_growth_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def align_to_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every accepted factsheet against every registered series of its fund."""
     sheets, funds, book = S.decoded_sheets(spark, tables_dir), S.funds(spark, tables_dir), S.code_book(spark, tables_dir)
-    ext = X.extract(sheets, funds, book, materialize=True)
-    return SR.align_to_registry(ext.documents, R.series_registry(funds, book), ext.observations)
+    ext = X.extract(sheets, funds, book, with_documents=True)
+    return SR.align_to_registry(ext.observed, R.series_registry(funds, book), X.DOC_KEYS)
 
 
 # --------------------------------------------------------------- wide views
