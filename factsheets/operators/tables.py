@@ -265,23 +265,24 @@ def last_value_per_name(valid: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -
     valid row, both packed (``first_pos``) and as
     ``first_page_no, first_table_no, first_row_no``.
 
-    Copies of a document give identical rows; a ``distinct`` whose partial
-    phase runs map-side removes them before anything is shuffled.  The
+    Copies of a document give identical rows; an aggregation on the row's
+    document, name and position, whose partial phase runs map-side, removes
+    them before anything is shuffled.  The
     de-duplicated rows are then hash-partitioned by document, which serves
     this aggregation and every later one keyed by document (code
     collisions, new measures, wide rows) without another exchange; one
     document's rows are bounded by the size of one factsheet.
     """
+    # Copies agree on every value, so any copy's value will do; keeping the
+    # values out of the grouping key also keeps a negative zero as printed.
     rows = (
-        valid.select(
+        valid.groupBy(
             *keep,
             "kind",
             "name",
             pack_position(F.col("page_no"), F.col("table_no"), F.col("row_no")).alias("pos"),
-            "value",
-            "bench",
         )
-        .distinct()
+        .agg(F.first("value").alias("value"), F.first("bench").alias("bench"))
         .repartition("doc_id")
     )
     agg = rows.groupBy(*keep, "kind", "name").agg(

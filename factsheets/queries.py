@@ -1121,3 +1121,24 @@ GROUP BY ALL
 """
 
 REFERENCE_SQL["unmapped_name_frequency"] = UNMAPPED_NAME_FREQUENCY_SQL
+
+
+TWO_HEADER_TABLE_SQL = f"""{_OBS},
+registry AS ({SERIES_REGISTRY_SQL}),
+ranked AS (SELECT doc_id, fund_code, period,
+                  row_number() OVER (PARTITION BY fund_code ORDER BY period, doc_id) AS rn FROM okdocs),
+vals AS (SELECT r.doc_id, r.fund_code, r.period, r.rn, g.ordinal, o.value
+         FROM ranked r JOIN registry g USING (fund_code)
+         LEFT JOIN obs o ON o.doc_id = r.doc_id AND o.series_code = g.series_code),
+used AS (SELECT DISTINCT fund_code FROM okdocs)
+SELECT fund_code, 1 AS line_no, list_prepend('Time Period', list(series_code ORDER BY ordinal)) AS cells
+FROM registry JOIN used USING (fund_code) GROUP BY fund_code
+UNION ALL
+SELECT fund_code, 2, list_prepend(CAST(NULL AS VARCHAR), list(description ORDER BY ordinal))
+FROM registry JOIN used USING (fund_code) GROUP BY fund_code
+UNION ALL
+SELECT fund_code, CAST(rn + 2 AS INT), list_prepend(period, list(CAST(value AS VARCHAR) ORDER BY ordinal))
+FROM vals GROUP BY fund_code, rn, period
+"""
+
+REFERENCE_SQL["two_header_table"] = TWO_HEADER_TABLE_SQL
