@@ -141,46 +141,57 @@ def two_header_table(sheets: DataFrame, funds: DataFrame, code_book: DataFrame)
     return header_lines(ext, funds, code_book)
 
 
+def _csv_field(cell):
+    """A cell as a CSV field: quoted when it holds a comma, quote or line break; empty for null."""
+    quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(cell.rlike('[",\r\n]'), quoted).otherwise(F.coalesce(cell, F.lit("")))
+
+
+def csv_lines(lines: DataFrame) -> DataFrame:
+    """``fund_code, line_no, line``: the cells of each layout line as one CSV line."""
+    return lines.select("fund_code", "line_no", F.array_join(F.transform("cells", _csv_field), ",").alias("line"))
+
+
 def write_report(
     spark: SparkSession, sheets: DataFrame, funds: DataFrame, code_book: DataFrame, out: str
 ) -> DataFrame:
-    """Write an extraction run's two outputs, replacing earlier ones.
-
-    ``<out>/data``: the wide monthly table (Parquet) and ``<out>/data_csv``
-    its two-header text layout per fund; ``<out>/new_measures``: the
-    new-measures report.  Stops before writing when no document or no usable
-    document exists.  Returns ``output, path, rows`` per output written.
+    """Write an extraction run's outputs, replacing earlier ones.
+
+    ``<out>/data``: the wide monthly table (Parquet); ``<out>/data_csv``:
+    its two-header layout as one CSV text file per fund (series codes,
+    descriptions, then one line per factsheet by period);
+    ``<out>/new_measures``: the new-measures report.  Stops before writing
+    any output when there is no document or no usable document.  Returns
+    ``output, path, rows`` per output written.
     """
-    status = D.document_status(sheets)
+    ext = X.extract(sheets, funds, code_book, materialize=True)
     RP.enforce(
         RP.gate(
             spark,
             {
-                "documents": RP.count_of(status),
-                "usable_documents": RP.count_of(status.where(F.col("status") == D.OK)),
+                "documents": RP.count_of(sheets.select("doc_id").distinct()),
+                "usable_documents": RP.count_of(ext.documents),
             },
         )
     )
-    ext = X.extract(sheets, funds, code_book, materialize=True)
     report = X.new_measures_report(C.detect_new_measures(ext.mapped, code_book, X.DOC_KEYS))
-    outputs = {
-        "data": wide_table(ext, code_book),
-        "new_measures": report,
-    }
-    written = []
-    for name, df in outputs.items():
-        write_replacing(df, f"{out}/{name}")
-        written.append(name)
-    lines = header_lines(ext, funds, code_book)
-    csv_rows = lines.select(
-        "fund_code", "line_no", F.concat_ws(",", F.transform("cells", lambda c: F.coalesce(c, F.lit("")))).alias("line")
+    write_replacing(wide_table(ext, code_book), f"{out}/data")
+    write_replacing(report, f"{out}/new_measures")
+    # One file per fund, its lines in order: the small-report form of the
+    # table; the Parquet table above is the output to use at scale.
+    lines = csv_lines(header_lines(ext, funds, code_book))
+    (
+        lines.repartition("fund_code")
+        .sortWithinPartitions("fund_code", "line_no")
+        .select("fund_code", "line")
+        .write.mode("overwrite")
+        .partitionBy("fund_code")
+        .text(f"{out}/data_csv")
     )
-    csv_rows.write.mode("overwrite").partitionBy("fund_code").parquet(f"{out}/data_lines")
-    written.append("data_lines")
     result = None
-    for name in written:
+    for name, reader in (("data", "parquet"), ("new_measures", "parquet"), ("data_csv", "text")):
         path = f"{out}/{name}"
-        row = spark.read.parquet(path).select(
+        row = spark.read.format(reader).load(path).select(
             F.lit(name).alias("output"), F.lit(path).alias("path"), F.count(F.lit(1)).alias("rows")
         )
         result = row if result is None else result.unionByName(row)
