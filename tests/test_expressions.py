@@ -1,4 +1,4 @@
-"""Column expressions on hand-written cells, odd ones included."""
+"""Column expressions on hand-written cells, odd ones included (all made up for the test)."""
 
 import pytest
 from pyspark.sql import functions as F
