@@ -3,9 +3,11 @@
 A job writes each intermediate that several later steps read (decoded
 documents, card outcomes, collected files) once to its run folder and reads
 it back, which both avoids recomputing it and cuts the lineage, so a lost
-executor only repeats the current stage.  Outputs are written with
-``mode("overwrite")`` into a folder of their own; file payloads are written
-by exactly one task per name (see ``factsheets.sources.files``).
+executor only repeats the current stage.  Every output goes to a folder
+that must not exist yet: a new run supersedes earlier output by writing
+its own folder, and nothing a caller points at is ever deleted.  File
+payloads are written by exactly one task per name (see
+``factsheets.sources.files``).
 
 Data-quality gates collect a handful of counts and raise before any output
 of the job is written.
@@ -32,14 +34,14 @@ from factsheets.session import materialize
 from factsheets.sources import tables as S
 
 
-def write_replacing(df: DataFrame, path: str) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing earlier output."""
-    df.write.mode("overwrite").parquet(path)
+def write_new(df: DataFrame, path: str) -> None:
+    """Write ``df`` as Parquet to the new folder ``path`` (an error if it exists)."""
+    df.write.mode("errorifexists").parquet(path)
 
 
 def write_long(observations: DataFrame, path: str) -> None:
-    """Write the long observations table as Parquet, replacing earlier output."""
-    observations.write.mode("overwrite").parquet(path)
+    """Write the long observations table as Parquet to the new folder ``path``."""
+    observations.write.mode("errorifexists").parquet(path)
 
 
 # ------------------------------------------------------------ wide tables
@@ -155,7 +157,7 @@ def csv_lines(lines: DataFrame) -> DataFrame:
 def write_report(
     spark: SparkSession, sheets: DataFrame, funds: DataFrame, code_book: DataFrame, out: str
 ) -> DataFrame:
-    """Write an extraction run's outputs, replacing earlier ones.
+    """Write an extraction run's outputs into the new folder ``out``.
 
     ``<out>/data``: the wide monthly table (Parquet); ``<out>/data_csv``:
     its two-header layout as one CSV text file per fund (series codes,
@@ -175,8 +177,8 @@ def write_report(
         )
     )
     report = X.new_measures_report(C.detect_new_measures(ext.mapped, code_book, X.DOC_KEYS))
-    write_replacing(wide_table(ext, code_book), f"{out}/data")
-    write_replacing(report, f"{out}/new_measures")
+    write_new(wide_table(ext, code_book), f"{out}/data")
+    write_new(report, f"{out}/new_measures")
     # One file per fund, its lines in order: the small-report form of the
     # table; the Parquet table above is the output to use at scale.
     lines = csv_lines(header_lines(ext, funds, code_book))
@@ -184,7 +186,7 @@ def write_report(
         lines.repartition("fund_code")
         .sortWithinPartitions("fund_code", "line_no")
         .select("fund_code", "line")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("fund_code")
         .text(f"{out}/data_csv")
     )
@@ -229,7 +231,7 @@ def collect_documents(
     elements = A.card_elements(pages)
     matching, outcomes = _outcomes(pages, captures, funds)
     RP.enforce(RP.gate(spark, {"cards": RP.count_of(elements), "matching_cards": RP.count_of(matching)}))
-    write_replacing(
+    write_new(
         A.with_content(outcomes, captures).select(
             "page_id", "card_pos", "fund_code", "doc_name", "doc_date", "doc_url", "outcome", "resolved_url", "content"
         ),
@@ -237,16 +239,16 @@ def collect_documents(
     )
     outcomes = spark.read.parquet(f"{out}/outcomes")
     ok = A.with_file_name(outcomes.where(F.col("outcome") == A.OUTCOME_OK))
-    write_replacing(A.last_write_wins(ok), f"{out}/collected")
+    write_new(A.last_write_wins(ok), f"{out}/collected")
     files = spark.read.parquet(f"{out}/collected")
-    write_replacing(FS.store_files(files, f"{out}/files"), f"{out}/stored")
+    write_new(FS.store_files(files, f"{out}/files"), f"{out}/stored")
     summary = spark.range(1).select(
         RP.count_of(elements).scalar().alias("cards_found"),
         RP.count_of(outcomes).scalar().alias("cards_matched"),
         RP.count_of(outcomes.where(F.col("outcome") == A.OUTCOME_OK)).scalar().alias("cards_downloaded"),
         RP.count_of(files).scalar().alias("files_stored"),
     )
-    write_replacing(summary, f"{out}/summary")
+    write_new(summary, f"{out}/summary")
     return CollectRun(files=files, outcomes=outcomes, summary=spark.read.parquet(f"{out}/summary"))
 
 
@@ -279,14 +281,14 @@ def refresh_from_pages(
     run = collect_documents(spark, pages, captures, funds, f"{out}/collect")
     RP.enforce(RP.gate(spark, {"stored_files": RP.count_of(run.files)}))
     docs = run.files.select(F.col("file_name").alias("doc_id"), "fund_code", "content")
-    write_replacing(DEC.decode_documents(docs, decoder, keep=("fund_code",)), f"{out}/decoded")
+    write_new(DEC.decode_documents(docs, decoder, keep=("fund_code",)), f"{out}/decoded")
     sheets = spark.read.parquet(f"{out}/decoded")
     keep = X.DOC_KEYS
     ext = X.extract(sheets, funds, code_book, keep, materialize=True)
     RP.enforce(RP.gate(spark, {"usable_documents": RP.count_of(ext.documents)}))
     write_long(ext.observations.select(*X.LONG_COLUMNS), f"{out}/long_observations")
     report = X.new_measures_report(C.detect_new_measures(ext.mapped, code_book, keep))
-    write_replacing(report, f"{out}/new_measures")
+    write_new(report, f"{out}/new_measures")
     return spark.read.parquet(f"{out}/long_observations")
 
 
@@ -410,5 +412,5 @@ def upsert_loaded_series(
     extracted = X.accepted_documents(sheets, funds).select("doc_id")
     kept = loaded.distinct().join(extracted, "doc_id", "left_anti")
     fresh = current.withColumn("loaded_at", F.current_timestamp())
-    write_replacing(kept.unionByName(fresh.select(*kept.columns)), out)
+    write_new(kept.unionByName(fresh.select(*kept.columns)), out)
     return spark.read.parquet(out)

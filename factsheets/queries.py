@@ -294,7 +294,7 @@ def new_measures_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     mapped = X.mapped_names(_ok_rows(spark, tables_dir, True), book, keep)
     report = X.new_measures_report(C.detect_new_measures(mapped, book, keep))
     out = new_run_dir(spark, "new_measures_report")
-    J.write_replacing(report, out)
+    J.write_new(report, out)
     return spark.read.parquet(out)
 
 

@@ -9,10 +9,11 @@ in the checkpoint.  No watermark drops anything: a document decoded years
 after its month, or out of order, counts like any other.
 
 Both jobs checkpoint to their run folder.  ``stream_observations`` writes
-each micro-batch into a folder named by its batch id with ``overwrite``,
-so a batch replayed after a failure replaces its own output instead of
+each micro-batch into a folder named by its batch id, so a batch replayed
+after a failure replaces its own earlier, partial output instead of
 repeating it; ``stream_status_counts`` keeps the running counts as
-streaming aggregation state and rewrites the complete result each batch.
+streaming aggregation state and rewrites its complete result each batch.
+Only those folders, which the stream itself creates, are ever replaced.
 """
 
 from __future__ import annotations
