@@ -56,12 +56,24 @@ def _template_columns(code_book: DataFrame) -> list[str]:
     return [r["series"] for r in R.registry_template(code_book).orderBy("ordinal").collect()]
 
 
-def _extension_columns(mapped: DataFrame, code_book: DataFrame) -> list[str]:
+EXTEND_MODES = ("all", "unmapped", "none")
+
+
+def _extension_columns(mapped: DataFrame, code_book: DataFrame, extend: str = "all") -> list[str]:
     """Series names of the new codes across the corpus, by first sighting.
 
-    Only the distinct new codes reach the Spark driver; their number is
-    bounded by the vocabulary of names, not by the number of documents.
+    ``extend`` says which names may add series: ``all`` (unregistered codes
+    of mapped-only and unmapped names), ``unmapped`` (only names missing
+    from the code book) or ``none``.  Only the distinct new codes reach the
+    Spark driver; their number is bounded by the vocabulary of names, not
+    by the number of documents.
     """
+    if extend not in EXTEND_MODES:
+        raise ValueError(f"extend must be one of {EXTEND_MODES}")
+    if extend == "none":
+        return []
+    if extend == "unmapped":
+        mapped = mapped.where(~F.col("in_map"))
     new = R.new_codes(mapped, code_book, keep=()).orderBy("first_doc_id", "kind", "first_pos").collect()
     cols = []
     for r in new:
@@ -70,24 +82,30 @@ def _extension_columns(mapped: DataFrame, code_book: DataFrame) -> list[str]:
     return list(dict.fromkeys(cols))
 
 
-def wide_table(ext: X.Extraction, code_book: DataFrame, extend: bool = True) -> DataFrame:
+def wide_table(ext: X.Extraction, code_book: DataFrame, extend: bool | str = True) -> DataFrame:
     """The sorted wide table of an extraction made ``with_documents`` (see :func:`monthly_series`)."""
+    mode = {True: "all", False: "none"}.get(extend, extend)
     columns = _template_columns(code_book)
-    if extend:
-        columns += [c for c in _extension_columns(ext.mapped, code_book) if c not in columns]
+    columns += [c for c in _extension_columns(ext.mapped, code_book, mode) if c not in columns]
     table = SR.sorted_wide(ext.observed, columns, X.DOC_KEYS)
     return table.select("row_no", "doc_id", "fund_code", "series_prefix", "period", *[f"`{c}`" for c in columns])
 
 
-def monthly_series(sheets: DataFrame, funds: DataFrame, code_book: DataFrame, extend: bool = True) -> DataFrame:
+def monthly_series(
+    sheets: DataFrame, funds: DataFrame, code_book: DataFrame, extend: bool | str = True
+) -> DataFrame:
     """One row per accepted factsheet with a column per series, sorted by period.
 
     ``row_no, doc_id, fund_code, series_prefix, period``, then the
-    registered series, then (with ``extend``) the series of new codes.
+    registered series, then the series of new codes: ``extend`` is ``all``
+    (or ``True``: codes of mapped-only and unmapped names), ``unmapped``
+    (only names missing from the code book) or ``none`` (or ``False``: the
+    registered series only).  Values of names left out stay in the long
+    table.
     The pages are read once: the per-name rows are written and read back,
     then serve both the list of new codes and the table.
     """
-    ext = X.extract(sheets, funds, code_book, materialize=extend, with_documents=True)
+    ext = X.extract(sheets, funds, code_book, materialize=extend not in (False, "none"), with_documents=True)
     return wide_table(ext, code_book, extend)
 
 

@@ -88,13 +88,14 @@ def list_files(spark: SparkSession, folder: str, glob: str = "*", recursive: boo
     return read_files(spark, folder, glob, recursive).select("path", "file_name", "length")
 
 
-def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.pdf`` files of one folder, not its subfolders.
+def scan_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The ``*.pdf`` files of one folder, not its subfolders, or one ``.pdf`` file.
 
     ``file_name`` (base name), ``length``, ``content``.  Empty files are
     not listed by Spark's binary file source.
     """
-    return read_files(spark, folder, glob="*.pdf").select("file_name", "length", "content")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.pdf").load(path)
+    return files.select(F.substring_index(F.col("path"), "/", -1).alias("file_name"), "length", "content")
 
 
 def document_inventory(spark: SparkSession, folder: str) -> DataFrame:

@@ -167,3 +167,14 @@ def test_write_report(spark, inputs, tmp_path):
     assert text[1].startswith(",Portfolio stats: Yield to maturity,")
     assert text[2].startswith("2025-01,")
     assert text[4] == "2025-02" + "," * 18
+
+
+def test_extend_modes(inputs):
+    sheets, funds, book = inputs
+    unmapped = J.monthly_series(sheets, funds, book, extend="unmapped").columns
+    assert unmapped[5 + 18:] == ["COUNTRY.DUR.SOU.M", "COUNTRY.BENCH.SOU.M"]
+    assert J.monthly_series(sheets, funds, book, extend="none").columns == J.monthly_series(
+        sheets, funds, book, extend=False
+    ).columns
+    with pytest.raises(ValueError):
+        J.monthly_series(sheets, funds, book, extend="some")
