@@ -1142,3 +1142,21 @@ FROM vals GROUP BY fund_code, rn, period
 """
 
 REFERENCE_SQL["two_header_table"] = TWO_HEADER_TABLE_SQL
+
+
+# The exact values; the sketches return them at small sizes and stay within
+# their error bounds otherwise.
+APPROX_DISTINCT_UNMAPPED_NAMES_SQL = f"""{_BASE}
+SELECT s.period, m.kind, CAST(count(DISTINCT m.name) AS DOUBLE) AS estimate
+FROM mapped m JOIN status s USING (doc_id)
+WHERE s.status = 'ok' AND NOT m.in_map
+GROUP BY ALL
+"""
+
+APPROX_SERIES_QUANTILES_SQL = f"""{_OBS},
+g AS (SELECT series, count(*) AS n, list_sort(list(value)) AS v FROM obs GROUP BY series)
+SELECT series, n, v[CAST(ceil(0.5 * n) AS BIGINT)] AS p50, v[CAST(ceil(0.9 * n) AS BIGINT)] AS p90 FROM g
+"""
+
+REFERENCE_SQL["approx_distinct_unmapped_names"] = APPROX_DISTINCT_UNMAPPED_NAMES_SQL
+REFERENCE_SQL["approx_series_quantiles"] = APPROX_SERIES_QUANTILES_SQL
