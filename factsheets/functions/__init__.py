@@ -1,0 +1 @@
+"""Column expressions for factsheet texts, cells, links and listing pages."""

@@ -1,0 +1 @@
+"""Composed jobs: extraction, registries, wide views, reports and whole runs."""

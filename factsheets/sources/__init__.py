@@ -1,0 +1 @@
+"""Inputs and outputs: table readers, the document decoder and document files."""

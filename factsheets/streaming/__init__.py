@@ -1,0 +1 @@
+"""Streaming extraction over decoded factsheets that keep arriving."""
