@@ -47,13 +47,20 @@ def write_long(observations: DataFrame, path: str) -> None:
 # ------------------------------------------------------------ wide tables
 
 
+_TEMPLATES: dict[tuple[int, int], list[str]] = {}
+
+
 def _template_columns(code_book: DataFrame) -> list[str]:
     """Registered series names (codes without prefix) in registry order.
 
     The code book is a small fixed vocabulary; only its series names reach
-    the Spark driver, to name the wide columns.
+    the Spark driver, to name the wide columns.  They are read once per
+    session and code book.
     """
-    return [r["series"] for r in R.registry_template(code_book).orderBy("ordinal").collect()]
+    key = (id(code_book.sparkSession), code_book.semanticHash())
+    if key not in _TEMPLATES:
+        _TEMPLATES[key] = [r["series"] for r in R.registry_template(code_book).orderBy("ordinal").collect()]
+    return list(_TEMPLATES[key])
 
 
 EXTEND_MODES = ("all", "unmapped", "none")
