@@ -32,11 +32,13 @@ def _is_file(path: str) -> bool:
     return fs.get_file_info(inner).type == pafs.FileType.File
 
 
-def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Decoded factsheets at ``path`` as a stream, with the table's own schema.
 
     ``path`` is a folder that files are added to, or a single Parquet file
-    (then its folder is watched for that file name).
+    (then its folder is watched for that file name).  A micro-batch takes
+    at most ``max_files_per_trigger`` new files, which bounds its size when
+    a large backlog is processed.
     """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
