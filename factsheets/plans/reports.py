@@ -135,12 +135,20 @@ def stale_loaded_values(loaded: DataFrame, current: DataFrame, documents_ok: Dat
 
 
 def duplicate_period_documents(documents: DataFrame) -> DataFrame:
-    """Fund months covered by more than one accepted factsheet, with their ids."""
-    return (
-        documents.groupBy("fund_code", "period")
-        .agg(F.count(F.lit(1)).alias("n_documents"), F.array_sort(F.collect_list("doc_id")).alias("doc_ids"))
-        .where(F.col("n_documents") >= 2)
+    """Fund months covered by more than one accepted factsheet, with their ids.
+
+    The fund months are counted first (a hash aggregation); ids are gathered
+    only for the months with two or more documents, not for every month.
+    """
+    docs = documents.select("fund_code", "period", "doc_id")
+    counts = docs.groupBy("fund_code", "period").agg(F.count(F.lit(1)).alias("n_documents"))
+    repeated = counts.where(F.col("n_documents") >= 2)
+    ids = (
+        docs.join(repeated.select("fund_code", "period"), ["fund_code", "period"], "left_semi")
+        .groupBy("fund_code", "period")
+        .agg(F.array_sort(F.collect_list("doc_id")).alias("doc_ids"))
     )
+    return repeated.join(ids, ["fund_code", "period"]).select("fund_code", "period", "n_documents", "doc_ids")
 
 
 def rejected_documents(status: DataFrame, funds: DataFrame) -> DataFrame:
