@@ -19,7 +19,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Dimension tables (funds, code book, registries) are broadcast only when a
 # count proves them at most this many rows; larger ones take a shuffle join.
-BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_ROWS = 200_000
 
 
 def _is_local(spark: SparkSession) -> bool:
