@@ -13,6 +13,7 @@ names start with ``_`` or ``.``, as Hadoop input formats do.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.fs as pafs
@@ -20,22 +21,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _filesystem(folder: str) -> tuple[pafs.FileSystem, str]:
-    if "://" in folder:
-        return pafs.FileSystem.from_uri(folder)
-    return pafs.LocalFileSystem(), folder
+def shared_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, as Spark resolves it.
+
+    A path without a scheme belongs to the cluster's default file system, not
+    to the machine that happens to run the code.
+    """
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(place).toString()
+
+
+def open_folder(folder: str, create: bool = False) -> tuple[pafs.FileSystem, str]:
+    """The file system of a qualified folder and the folder's path there.
+
+    Spark's ``s3a`` and ``s3n`` are S3 under another name, and ``dbfs`` is
+    mounted at ``/dbfs`` on every machine.
+    """
+    scheme, _, rest = folder.partition(":")
+    if scheme in ("s3a", "s3n"):
+        fs, root = pafs.FileSystem.from_uri(f"s3:{rest}")
+    elif scheme == "dbfs":
+        fs, root = pafs.LocalFileSystem(), "/dbfs/" + rest.lstrip("/")
+    elif scheme == "file":
+        fs, root = pafs.LocalFileSystem(), "/" + unquote(rest).lstrip("/")
+    else:
+        fs, root = pafs.FileSystem.from_uri(folder)
+    if create:
+        fs.create_dir(root, recursive=True)
+    return fs, root.rstrip("/")
 
 
 def _write_batches(folder: str, name_col: str, content_col: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, root = _filesystem(folder)
+        fs, root = open_folder(folder)
         for batch in batches:
             names = batch.column(name_col).to_pylist()
             payloads = batch.column(content_col).to_pylist()
             sizes = []
             for name, payload in zip(names, payloads):
                 data = bytes(payload or b"")
-                path = f"{root.rstrip('/')}/{name}"
+                path = f"{root}/{name}"
                 fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
                 with fs.open_output_stream(path) as out:
                     out.write(data)
@@ -54,6 +79,7 @@ def store_files(files: DataFrame, folder: str, name_col: str = "file_name", cont
     ``files`` must hold one row per file name.  Returns a lazy frame of
     ``file_name, length``; the files are written when it is evaluated.
     """
+    folder = shared_path(files.sparkSession, folder)
     return files.select(name_col, content_col).mapInArrow(
         _write_batches(folder, name_col, content_col), f"{name_col} string, length long"
     )

@@ -35,25 +35,9 @@ TABLES = (
 PAGES_TYPE = "array<struct<text:string,tables:array<array<array<string>>>>>"
 
 
-_OPENED: dict[tuple[int, str], DataFrame] = {}
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``tables_dir``.
-
-    The file listing and Parquet schema are read once per session and path;
-    call :func:`forget_tables` after a table's files were replaced.
-    """
-    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    key = (id(spark), path)
-    if key not in _OPENED:
-        _OPENED[key] = spark.read.parquet(path)
-    return _OPENED[key]
-
-
-def forget_tables() -> None:
-    """Drop the remembered table readers, so the next read lists the files again."""
-    _OPENED.clear()
+    """Table ``name`` of ``tables_dir``, with the files that it has now."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def decoded_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
