@@ -156,14 +156,14 @@ def _find_common(table: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(rows, ANSWERS)
 
 
-def _list_passages(buckets: int):
+def _list_passages(key_buckets: int, buckets: int):
     """The distinct shared runs of a chunk with their text and first document."""
 
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
         if not docs.num_rows:
             return pa.Table.from_pylist([], PASSAGES)
         chunk = Chunk(docs)
-        _, first, _ = chunk.shared(dict(zip(answers["bucket"].to_pylist(), answers["common"].to_pylist())), buckets)
+        _, first, _ = chunk.shared(dict(zip(answers["bucket"].to_pylist(), answers["common"].to_pylist())), key_buckets)
         borders, rows = _borders(chunk.runs.key[first], buckets), []
         for bucket, (x, y) in enumerate(zip(borders[:-1], borders[1:])):
             if y > x:
@@ -268,11 +268,12 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     """
     texts = in_chunks(docs.select(F.col(doc_id).cast("long").alias("doc"), F.encode(F.col(text), "UTF-8").alias("text")), "doc")
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key_buckets = max(1, buckets // 2)  # keys take much less room than passages, and each chunk lists every bucket
     answers, passages = "chunk int, bucket int, common binary, lowest binary", "bucket int, chunk int, docs binary, counts binary, text binary"
-    keys = texts.groupBy("chunk").applyInArrow(_list_keys(buckets), "bucket int, chunk int, items binary, flags binary")
+    keys = texts.groupBy("chunk").applyInArrow(_list_keys(key_buckets), "bucket int, chunk int, items binary, flags binary")
     common = keys.groupBy("bucket").applyInArrow(_find_common, answers)
-    found = texts.groupBy("chunk").cogroup(common.groupBy("chunk")).applyInArrow(_list_passages(buckets), passages)
+    found = texts.groupBy("chunk").cogroup(common.groupBy("chunk")).applyInArrow(_list_passages(key_buckets, buckets), passages)
     lowest = found.groupBy("bucket").applyInArrow(_compare, answers)
     cut = texts.groupBy("chunk").cogroup(common.unionByName(lowest).groupBy("chunk"))
-    result = cut.applyInArrow(_cut(buckets, with_text), "doc long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    result = cut.applyInArrow(_cut(key_buckets, with_text), "doc long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
     return result.withColumnRenamed("doc", doc_id)
