@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factsheets.llm.text import hashed_words, mix
@@ -90,6 +90,13 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch[0], pa.array(parts, pa.binary())], ["doc", "members"])
 
 
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        values, sizes = shingle_sets([t or b"" for t in batch[1].to_pylist()])
+        docs = np.repeat(batch[0].to_numpy(), sizes)
+        yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(values.view(np.int64))], ["of", "shingle"])
+
+
 def _similar(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,22 +159,34 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         right = sets.select(F.col("doc").alias("b"), F.col("members").alias("members_b"))
         return materialize(pairs.join(left, "a").join(right, "b").select("a", "b", "members_a", "members_b").mapInArrow(_similar(percent), "a long, b long"), "similar")
 
-    sized = lambda a, b: (F.least(a, b) * 100 >= F.greatest(a, b) * percent)
-    # First every member of a band's group with the smallest one ...
-    sizes = classes.select(F.col("of").alias("low"), F.col("n").alias("n_low"))
-    stars = members.join(shared, ["band", "hash"]).where("of != low").select("low", "of", "n").distinct().join(sizes, "low").where(sized(F.col("n"), F.col("n_low")))
-    tried = materialize(stars.select(F.col("low").alias("a"), F.col("of").alias("b")), "pairs")
+    def alike(a: str, b: str) -> Column:
+        """Whether sets of these sizes can be similar enough at all."""
+        return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+
+    # First every member of a band's group is compared with the smallest one ...
+    lowest = classes.select(F.col("of").alias("low"), F.col("n").alias("n_low"))
+    stars = members.join(shared, ["band", "hash"]).where("of != low").select("low", "of", "n").distinct()
+    tried = materialize(stars.join(lowest, "low").where(alike("n", "n_low")).select(F.col("low").alias("a"), F.col("of").alias("b")), "pairs")
     links = linked(tried)
-    groups = components(links)
-    # ... then whatever in a band's group is still apart.
-    named = members.join(groups.withColumnRenamed("node", "of"), "of", "left").withColumn("component", F.coalesce("component", "of"))
-    apart = named.groupBy("band", "hash").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("band", "hash")
-    rest = materialize(named.join(apart, ["band", "hash"]), "apart")
-    one = rest.select("band", "hash", F.col("of").alias("a"), F.col("component").alias("ca"), F.col("n").alias("na"))
-    two = rest.select("band", "hash", F.col("of").alias("b"), F.col("component").alias("cb"), F.col("n").alias("nb"))
-    crossed = one.join(two, ["band", "hash"]).where((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & sized(F.col("na"), F.col("nb")))
-    more = materialize(crossed.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
-    groups = components(links.unionByName(linked(more)))
+
+    # ... then documents that share a band and are still apart.  Comparing all
+    # of them would grow with the square of a group, so they must also share one
+    # of their rarest shingles: of two similar sets of which one has n members,
+    # the first n - 0.85 n + 1 members in any common order have one in common.
+    named = members.join(components(links).withColumnRenamed("node", "of"), "of", "left").withColumn("component", F.coalesce("component", "of"))
+    groups = named.groupBy("band", "hash").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
+    apart = materialize(named.join(groups.select("band", "hash"), ["band", "hash"]).select("of", "n", "component").distinct(), "apart")
+    shingles = materialize(texts.join(apart.select(F.col("of").alias("doc")), "doc", "left_semi").mapInArrow(_members, "of long, shingle long"), "shingles")
+    ranked = shingles.join(shingles.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1"), "shingle", "left")
+    order = Window.partitionBy("of").orderBy(F.coalesce("df", F.lit(1)), "shingle")
+    first = ranked.withColumn("at", F.row_number().over(order)).where("df > 1").join(apart, "of").where(F.col("at") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
+    rare = materialize(first.select("shingle", "of", "n", "component"), "rare-shingles")
+    # Members of a shingle's largest component need no comparison with each other.
+    main = rare.groupBy("shingle", "component").agg(F.count("*").alias("size")).groupBy("shingle").agg(F.max_by("component", F.struct("size", "component")).alias("main"))
+    other = rare.join(main, "shingle").where("component != main").select("shingle", F.col("of").alias("x"), F.col("n").alias("nx"), F.col("component").alias("cx"))
+    met = rare.join(other, "shingle").where((F.col("component") != F.col("cx")) & alike("n", "nx"))
+    more = met.select(F.least("of", "x").alias("a"), F.greatest("of", "x").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
+    groups = components(links.unionByName(linked(materialize(more, "pairs"))))
 
     component = F.coalesce("component", "of")
     named = classes.join(groups.withColumnRenamed("node", "of"), "of", "left").select("key", "key2", "n", component.alias("component"))
