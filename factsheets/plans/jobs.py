@@ -31,6 +31,7 @@ from factsheets.plans import series as SR
 from factsheets.sources import decode as DEC
 from factsheets.sources import files as FS
 from factsheets.session import materialize
+from factsheets.sources.files import path_exists
 from factsheets.sources import tables as S
 
 
@@ -47,20 +48,13 @@ def write_long(observations: DataFrame, path: str) -> None:
 # ------------------------------------------------------------ wide tables
 
 
-_TEMPLATES: dict[tuple[int, int], list[str]] = {}
-
-
 def _template_columns(code_book: DataFrame) -> list[str]:
     """Registered series names (codes without prefix) in registry order.
 
-    The code book is a small fixed vocabulary; only its series names reach
-    the Spark driver, to name the wide columns.  They are read once per
-    session and code book.
+    Only the series names of the vocabulary reach the Spark driver, to name
+    the wide columns.
     """
-    key = (id(code_book.sparkSession), code_book.semanticHash())
-    if key not in _TEMPLATES:
-        _TEMPLATES[key] = [r["series"] for r in R.registry_template(code_book).orderBy("ordinal").collect()]
-    return list(_TEMPLATES[key])
+    return [r["series"] for r in R.registry_template(code_book).orderBy("ordinal").collect()]
 
 
 EXTEND_MODES = ("all", "unmapped", "none")
@@ -184,12 +178,12 @@ def write_report(
 ) -> DataFrame:
     """Write an extraction run's outputs into the new folder ``out``.
 
-    ``<out>/data``: the wide monthly table (Parquet); ``<out>/data_csv``:
-    its two-header layout as one CSV text file per fund (series codes,
-    descriptions, then one line per factsheet by period);
-    ``<out>/new_measures``: the new-measures report.  Stops before writing
-    any output when there is no document or no usable document.  Returns
-    ``output, path, rows`` per output written.
+    ``<out>/data``: the monthly table of the registered series (Parquet);
+    ``<out>/data_text``: its two-header layout as CSV text per fund (series
+    codes, descriptions, then one line per factsheet by period), in one or
+    more files whose order is that of the lines; ``<out>/new_measures``: the
+    new-measures report.  Stops before writing any output when there is no
+    document or no usable document.  Returns ``output, n_rows`` per output.
     """
     ext = X.extract(sheets, funds, code_book, materialize=True)
     RP.enforce(
@@ -202,24 +196,23 @@ def write_report(
         )
     )
     report = X.new_measures_report(C.detect_new_measures(ext.mapped, code_book, X.DOC_KEYS))
-    write_new(wide_table(ext, code_book), f"{out}/data")
+    write_new(wide_table(ext, code_book, "none"), f"{out}/data")
     write_new(report, f"{out}/new_measures")
-    # One file per fund, its lines in order: the small-report form of the
-    # table; the Parquet table above is the output to use at scale.
+    # Ranges of lines rather than whole funds, so a large fund takes several tasks.
     lines = csv_lines(header_lines(ext, funds, code_book))
     (
-        lines.repartition("fund_code")
+        lines.repartitionByRange("fund_code", "line_no")
         .sortWithinPartitions("fund_code", "line_no")
         .select("fund_code", "line")
         .write.mode("errorifexists")
         .partitionBy("fund_code")
-        .text(f"{out}/data_csv")
+        .text(f"{out}/data_text")
     )
     result = None
-    for name, reader in (("data", "parquet"), ("new_measures", "parquet"), ("data_csv", "text")):
+    for name, reader in (("data", "parquet"), ("new_measures", "parquet"), ("data_text", "text")):
         path = f"{out}/{name}"
         row = spark.read.format(reader).load(path).select(
-            F.lit(name).alias("output"), F.lit(path).alias("path"), F.count(F.lit(1)).alias("rows")
+            F.lit(name).alias("output"), F.count(F.lit(1)).alias("n_rows")
         )
         result = row if result is None else result.unionByName(row)
     return result
@@ -380,7 +373,7 @@ def resume(
     long observations of the unfinished documents, written to ``out``.
     """
     history = ledger.select("run_id", "doc_id", "status", "logged_at")
-    if _exists(spark, ledger_dir):
+    if path_exists(spark, ledger_dir):
         history = history.unionByName(spark.read.parquet(ledger_dir).select(*history.columns))
     finished = history.where(F.col("status") != STARTED).select("doc_id").distinct()
     pending = sheets.join(finished, "doc_id", "left_anti")
@@ -399,14 +392,6 @@ def resume(
     return spark.read.parquet(out)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def resume_extraction(
     spark: SparkSession,
     sheets: DataFrame,
@@ -429,12 +414,12 @@ def upsert_loaded_series(
 ) -> DataFrame:
     """Merge the current extraction into earlier loaded observations.
 
-    Documents accepted now replace all their earlier rows; every other
+    Documents accepted now, also those of unknown funds, replace all their earlier rows; every other
     earlier row stays (repeated rows once).  New rows get the current time
     as ``loaded_at``.  Written to ``out`` and read back.
     """
     current = X.long_observations(sheets, funds, code_book)
-    extracted = X.accepted_documents(sheets, funds).select("doc_id")
+    extracted = D.document_status(sheets).where("status = 'ok'").select("doc_id").distinct()
     kept = loaded.distinct().join(extracted, "doc_id", "left_anti")
     fresh = current.withColumn("loaded_at", F.current_timestamp())
     write_new(kept.unionByName(fresh.select(*kept.columns)), out)

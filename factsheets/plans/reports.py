@@ -172,15 +172,16 @@ def rejected_documents(status: DataFrame, funds: DataFrame) -> DataFrame:
 def unmapped_name_frequency(mapped: DataFrame) -> DataFrame:
     """How often each name missing from the code book appears, for vocabulary upkeep.
 
-    Per kind and name: its fallback code, whether that code is registered
-    (then its values land on another name's series), documents and rows.
+    ``mapped`` carries each document's ``period``.  Per kind and name: its
+    fallback code, the documents with it and their first and last period.
     """
     return (
         mapped.where(~F.col("in_map"))
         .groupBy("kind", "name", "code")
         .agg(
             F.count(F.lit(1)).alias("n_documents"),
-            F.sum("n_rows").alias("n_rows"),
+            F.min("period").alias("first_period"),
+            F.max("period").alias("last_period"),
         )
     )
 

@@ -225,18 +225,10 @@ def code_collision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unmapped_name_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How often each name missing from the code book appears across readable factsheets."""
+    """How often each name missing from the code book appears across accepted factsheets."""
     book = S.code_book(spark, tables_dir)
-    freq = RP.unmapped_name_frequency(_mapped_all(spark, tables_dir))
-    registered = C.registered_codes(book).withColumn("code_registered", F.lit(True))
-    return freq.join(F.broadcast(registered), ["kind", "code"], "left").select(
-        "kind",
-        "name",
-        "code",
-        F.coalesce(F.col("code_registered"), F.lit(False)).alias("code_registered"),
-        "n_documents",
-        "n_rows",
-    )
+    mapped = X.mapped_names(_ok_rows(spark, tables_dir, False), book, keep=("doc_id", "period"))
+    return RP.unmapped_name_frequency(mapped)
 
 
 def _ok_rows(spark: SparkSession, tables_dir: str, with_funds: bool) -> DataFrame:
@@ -1111,12 +1103,10 @@ REFERENCE_SQL.update({
     "resume_extraction": RESUME_EXTRACTION_SQL,
 })
 
-UNMAPPED_NAME_FREQUENCY_SQL = f"""{_BASE},
-regc AS (SELECT DISTINCT kind, code FROM book WHERE ordinal IS NOT NULL)
-SELECT m.kind, m.name, m.code, (r.kind IS NOT NULL) AS code_registered, count(*) AS n_documents,
-       CAST(sum(m.n_rows) AS BIGINT) AS n_rows
-FROM mapped m LEFT JOIN regc r USING (kind, code)
-WHERE NOT m.in_map
+UNMAPPED_NAME_FREQUENCY_SQL = f"""{_BASE}
+SELECT m.kind, m.name, m.code, count(*) AS n_documents, min(s.period) AS first_period, max(s.period) AS last_period
+FROM mapped m JOIN status s USING (doc_id)
+WHERE s.status = 'ok' AND NOT m.in_map
 GROUP BY ALL
 """
 

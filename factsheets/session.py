@@ -51,9 +51,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-_SMALL: dict[tuple[int, int, int], bool] = {}
-
-
 def materialize(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once to a new folder below the work folder and read it back.
 
@@ -71,12 +68,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
     Above ``max_rows`` the frame is returned unchanged and the optimizer
     plans a shuffle join instead, so the broadcast never grows with the data.
-    The answer is remembered per logical plan for the session, so a
-    dimension used by several joins is counted once.
+    The rows are counted on every call: a table may have grown since the last.
     """
-    key = (id(df.sparkSession), df.semanticHash(), max_rows)
-    small = _SMALL.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _SMALL[key] = small
-    return F.broadcast(df) if small else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

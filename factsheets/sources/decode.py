@@ -8,14 +8,9 @@ dict with ``text`` (str) and ``tables`` (list of tables, each a list of
 rows of str-or-None cells).  Whatever it raises is recorded in ``error``
 for that document alone; ``pages`` is then null.
 
-Two decoders are provided:
-
-* :func:`json_pages` reads the JSON stand-in format
-  ``{"pages": [{"text": ..., "tables": [[[cell, ...], ...], ...]}, ...]}``.
-* :func:`pdf_pages` reads real PDF files with pdfplumber when it is
-  installed (text with x and y tolerances of 1 and 3, tables found from
-  ruling lines on both axes).  It is imported lazily and is not exercised
-  by the tests, as no PDF library is installed here.
+:func:`json_pages` reads the JSON stand-in format
+``{"pages": [{"text": ..., "tables": [[[cell, ...], ...], ...]}, ...]}``;
+callers bring their own decoder for other formats.
 """
 
 from __future__ import annotations
@@ -83,23 +78,9 @@ def json_pages(payload: bytes) -> list:
     return pages
 
 
-def pdf_pages(payload: bytes) -> list:
-    """Pages of a PDF file, read with pdfplumber (imported on first use)."""
-    import io
-
-    import pdfplumber
-
-    settings = {"vertical_strategy": "lines", "horizontal_strategy": "lines"}
-    pages = []
-    with pdfplumber.open(io.BytesIO(payload)) as pdf:
-        for page in pdf.pages:
-            text = page.extract_text(x_tolerance=1, y_tolerance=3) or ""
-            tables = page.extract_tables(table_settings=settings) or []
-            pages.append({"text": text, "tables": tables})
-    return pages
-
-
 def _decode_batches(decoder: Decoder, id_col: str, content_col: str, keep: tuple[str, ...]):
+    pages_type = pa.list_(_PAGE_TYPE)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(id_col)
@@ -110,13 +91,14 @@ def _decode_batches(decoder: Decoder, id_col: str, content_col: str, keep: tuple
                 try:
                     if payload is None:
                         raise DecodeError("no payload")
-                    pages_out.append(decoder(payload))
+                    # Converted here, so that text which is no valid Unicode also voids only its document.
+                    pages_out.append(pa.array([decoder(payload)], type=pages_type))
                     errors.append(None)
                 except Exception as e:  # a bad document voids only itself
-                    pages_out.append(None)
-                    errors.append(f"{type(e).__name__}: {e}"[:1000] or type(e).__name__)
+                    pages_out.append(pa.nulls(1, pages_type))
+                    errors.append(f"{type(e).__name__}: {e}".encode("utf-8", "replace").decode())
             yield pa.RecordBatch.from_arrays(
-                [ids, *kept, pa.array(pages_out, type=pa.list_(_PAGE_TYPE)), pa.array(errors, type=pa.string())],
+                [ids, *kept, pa.concat_arrays(pages_out) if pages_out else pa.nulls(0, pages_type), pa.array(errors, type=pa.string())],
                 names=[id_col, *keep, "pages", "error"],
             )
 

@@ -31,6 +31,12 @@ def shared_path(spark: SparkSession, path: str) -> str:
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(place).toString()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``; a store that cannot be read is an error."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def open_folder(folder: str, create: bool = False) -> tuple[pafs.FileSystem, str]:
     """The file system of a qualified folder and the folder's path there.
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factsheets.operators import documents as D
+from factsheets.sources.files import path_exists
 from factsheets.plans import extraction as X
 
 
@@ -79,9 +80,9 @@ def stream_observations(
 
 
 def _read_batches(spark: SparkSession, folder: str, columns: tuple[str, ...]) -> DataFrame:
-    try:
+    if path_exists(spark, folder):
         return spark.read.parquet(folder).select(*columns)
-    except Exception:
+    else:  # no file has arrived yet
         schema = "doc_id string, fund_code string, period string, series_code string, value double"
         return spark.createDataFrame([], schema).select(*columns)
 

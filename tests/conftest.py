@@ -1,8 +1,6 @@
-import os
 import sys
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -10,11 +8,6 @@ sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
 
-def data_dir(name: str) -> str:
-    """A test table folder below the folder named by TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
@@ -30,8 +23,3 @@ def spark(tmp_path_factory):
     session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
-
-
-def rows_of(folder: str, table: str) -> list[dict]:
-    """All rows of a test table as Python dicts."""
-    return pq.read_table(os.path.join(folder, f"{table}.parquet")).to_pylist()

@@ -2,7 +2,7 @@
 
 import brute_pages as B
 import pytest
-from conftest import data_dir, rows_of
+from table_files import data_dir, rows_of
 
 from factsheets import queries as Q
 

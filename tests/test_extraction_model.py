@@ -8,7 +8,7 @@ import math
 
 import brute
 import pytest
-from conftest import data_dir, rows_of
+from table_files import data_dir, rows_of
 
 from factsheets import queries as Q
 

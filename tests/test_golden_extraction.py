@@ -160,9 +160,9 @@ def test_two_header_table(inputs):
 def test_write_report(spark, inputs, tmp_path):
     sheets, funds, book = inputs
     out = str(tmp_path / "report")
-    rows = {r["output"]: r["rows"] for r in J.write_report(spark, sheets, funds, book, out).collect()}
-    assert rows == {"data": 3, "new_measures": 3, "data_csv": 5}
-    text = [r["value"] for r in spark.read.text(f"{out}/data_csv/fund_code=FUND01").collect()]
+    rows = {r["output"]: r["n_rows"] for r in J.write_report(spark, sheets, funds, book, out).collect()}
+    assert rows == {"data": 3, "new_measures": 3, "data_text": 5}
+    text = [r["value"] for r in spark.read.text(f"{out}/data_text/fund_code=FUND01").collect()]
     assert text[0].startswith("Time Period,TST.FUND01.PORTSTST.YIELD.M,")
     assert text[1].startswith(",Portfolio stats: Yield to maturity,")
     assert text[2].startswith("2025-01,")

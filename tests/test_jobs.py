@@ -6,7 +6,7 @@ import uuid
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from conftest import data_dir
+from table_files import data_dir
 from pyspark.sql import functions as F
 
 from factsheets.plans import extraction as X

@@ -3,7 +3,7 @@
 import re
 
 import pytest
-from conftest import data_dir
+from table_files import data_dir
 
 from factsheets import queries as Q
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import brute
 import pytest
-from conftest import data_dir, rows_of
+from table_files import data_dir, rows_of
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F

@@ -5,7 +5,7 @@ import datetime as dt
 
 import duckdb
 import pytest
-from conftest import data_dir
+from table_files import data_dir
 
 from factsheets import queries as Q
 from factsheets.sources.tables import TABLES
