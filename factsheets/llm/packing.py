@@ -11,7 +11,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -32,34 +35,54 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 class WordTokenizer:
     """Token ids of whole texts from a ``tokenizers`` file, each distinct word encoded once.
 
-    The tokenizer must treat white space as a border that leaves no trace.
+    The tokenizer must treat white space as a border that leaves no trace,
+    and must also part letters and digits from the punctuation after them.
     Texts are split at blanks and line feeds only, so any other white space is
     left to the tokenizer itself.
     """
 
-    def __init__(self, path: str, remember: int = 300_000) -> None:
+    def __init__(self, path: str, remember: int = 100_000_000) -> None:
         from tokenizers import Tokenizer
 
+        # A Spark task has one core; the library's own threads would take those of other tasks.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.remember = remember
+        self._forget()
+
+    def _forget(self) -> None:
         self.known: dict[str, bytes] = {"": b""}
+        self.size = 0  # estimated bytes of all that is known
 
     def ids(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers."""
         words = text.replace("\n", " ").split(" ")
+        new = {w for w in words if w not in self.known}
+        if new and self.size > self.remember:
+            self._forget()
+            new = set(words) - {""}
         known = self.known
-        new = list({w for w in words if w not in known})
         if new:
-            if len(known) > self.remember:
-                known.clear()
-                known[""] = b""
-                new = list(set(words) - {""})
-            for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
+            # Most words with a full stop or the like are known without it.
+            cores = {w: w.rstrip(punctuation) for w in new}
+            cores = {w: core if core[-1:].isalnum() else w for w, core in cores.items()}
+            tails = {w[len(core) :] for w, core in cores.items()}
+            ordered = [w for w in tails.union(cores.values()) if w not in known]
+            for word, found in zip(ordered, self.tokenizer.encode_batch_fast(ordered, add_special_tokens=False)):
+                known[word] = array("I", found.ids).tobytes()
+            for word, core in cores.items():
+                known[word] = known[core] + known[word[len(core) :]]
+            self.size += sum(map(len, new)) * 5 + 150 * len(new)
         return b"".join([known[w] for w in words])
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a Python worker, kept with the words it knows for the worker's next tasks."""
+    return WordTokenizer(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text", capacity: int = CAPACITY) -> DataFrame:
     """Pieces of at most ``capacity`` tokens: ``doc_id, piece, start, length, ids_crc32``.
 
@@ -69,7 +92,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text:
     end = np.array([END], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer)
+        encoder = _tokenizer(tokenizer)
         for batch in batches:
             rows: list[tuple[int, int, int, int, int]] = []
             for doc, content in zip(batch[0].to_pylist(), batch[1]):

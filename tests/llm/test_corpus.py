@@ -77,6 +77,14 @@ def test_repeated_passages(docs, texts):
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in got} == want
 
 
+def test_words_are_encoded_as_in_whole_texts():
+    encoder = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), remember=2000)
+    parts = ["it's", "'S.", "e\u0301.", "a\u0301", "\u2019.", "3.4.", "<|endoftext|>.", "\t", "__", "x\u2019>", " ", "\n", "don't,", "\x1c."]
+    for seed in range(300):
+        text = "".join(np.random.default_rng(seed).choice(parts, 30))
+        assert np.frombuffer(encoder.ids(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing(docs, texts):
     from tokenizers import Tokenizer
 
