@@ -22,6 +22,7 @@ SHINGLE = 5
 BANDS, ROWS = 20, 5  # a pair at 0.85 shares no band once in 100,000 times
 SHIFT = np.uint64(0xD1342543DE82EF95)
 PERCENT = 85
+PARITIES = 4  # 64-bit words
 
 
 def shingle_sets(texts: list[bytes], size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -66,6 +67,21 @@ def band_hashes(values: np.ndarray, sizes: np.ndarray, bands: int = BANDS, rows:
     return result
 
 
+def parities(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """``PARITIES`` words per set: each bit tells whether an odd number of members falls on it.
+
+    Two sets differ in at least as many members as their parities in bits.
+    """
+    bits = np.uint64(1) << (values & np.uint64(63))
+    word = (values >> np.uint64(6)) % np.uint64(PARITIES)
+    return np.stack([np.bitwise_xor.reduceat(np.where(word == i, bits, np.uint64(0)), starts) for i in range(PARITIES)], axis=1)
+
+
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as lists of signed numbers."""
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32)), pa.array(rows.view(np.int64).ravel()))
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         values, sizes = shingle_sets([t or b"" for t in batch[1].to_pylist()])
@@ -73,14 +89,14 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = (np.cumsum(sizes) - sizes)[some]
         keys = np.zeros((len(sizes), 2), np.uint64)
         bands = np.zeros((len(sizes), BANDS), np.uint64)
+        odd = np.zeros((len(sizes), PARITIES), np.uint64)
         if len(some):
             keys[some, 0] = np.add.reduceat(values, starts)
             keys[some, 1] = np.add.reduceat(mix(values + SHIFT), starts)
             bands[some] = band_hashes(values, sizes[some])
-        flat = pa.array(bands.view(np.int64).ravel())
-        offsets = pa.array(np.arange(0, len(flat) + 1, BANDS, dtype=np.int32))
-        columns = [batch[0], pa.array(sizes), pa.array(keys[:, 0].view(np.int64)), pa.array(keys[:, 1].view(np.int64)), pa.ListArray.from_arrays(offsets, flat)]
-        yield pa.RecordBatch.from_arrays(columns, ["doc", "n", "key", "key2", "bands"])
+            odd[some] = parities(values, starts)
+        columns = [batch[0], pa.array(sizes), *(pa.array(keys[:, i].copy().view(np.int64)) for i in (0, 1)), _lists(bands), _lists(odd)]
+        yield pa.RecordBatch.from_arrays(columns, ["doc", "n", "key", "key2", "bands", "odd"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,10 +159,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     blank texts have no shingles and are linked with nothing.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc"), F.encode(F.col(text), "UTF-8").alias("text"))
-    signed = materialize(texts.mapInArrow(_signatures, "doc long, n long, key long, key2 long, bands array<long>"), "signatures")
+    signed = materialize(texts.mapInArrow(_signatures, "doc long, n long, key long, key2 long, bands array<long>, odd array<long>"), "signatures")
     # Equal sets are one class, however many copies there are.
     some = signed.where("n > 0")
-    first = some.groupBy("key", "key2", "n").agg(F.min("doc").alias("of"), F.min_by("bands", "doc").alias("bands"))
+    first = some.groupBy("key", "key2", "n").agg(F.min("doc").alias("of"), F.min_by("bands", "doc").alias("bands"), F.min_by("odd", "doc").alias("odd"))
     classes = materialize(first, "classes")
     members = materialize(classes.select("of", "n", F.posexplode("bands").alias("band", "hash")), "bands")
     shared = members.groupBy("band", "hash").agg(F.min("of").alias("low"), F.count("*").alias("size")).where("size > 1")
@@ -175,17 +191,24 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     # the first n - 0.85 n + 1 members in any common order have one in common.
     named = members.join(components(links).withColumnRenamed("node", "of"), "of", "left").withColumn("component", F.coalesce("component", "of"))
     groups = named.groupBy("band", "hash").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    apart = materialize(named.join(groups.select("band", "hash"), ["band", "hash"]).select("of", "n", "component").distinct(), "apart")
+    loose = named.join(groups.select("band", "hash"), ["band", "hash"]).select("of", "n", "component").distinct()
+    apart = materialize(loose.join(classes.select("of", "odd"), "of"), "apart")
     shingles = materialize(texts.join(apart.select(F.col("of").alias("doc")), "doc", "left_semi").mapInArrow(_members, "of long, shingle long"), "shingles")
     ranked = shingles.join(shingles.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1"), "shingle", "left")
     order = Window.partitionBy("of").orderBy(F.coalesce("df", F.lit(1)), "shingle")
     first = ranked.withColumn("at", F.row_number().over(order)).where("df > 1").join(apart, "of").where(F.col("at") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
-    rare = materialize(first.select("shingle", "of", "n", "component"), "rare-shingles")
+    rare = materialize(first.select("shingle", "at", "of", "n", "odd", "component"), "rare-shingles")
     # Members of a shingle's largest component need no comparison with each other.
     main = rare.groupBy("shingle", "component").agg(F.count("*").alias("size")).groupBy("shingle").agg(F.max_by("component", F.struct("size", "component")).alias("main"))
-    other = rare.join(main, "shingle").where("component != main").select("shingle", F.col("of").alias("x"), F.col("n").alias("nx"), F.col("component").alias("cx"))
-    met = rare.join(other, "shingle").where((F.col("component") != F.col("cx")) & alike("n", "nx"))
-    more = met.select(F.least("of", "x").alias("a"), F.greatest("of", "x").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
+    other = rare.join(main, "shingle").where("component != main").select("shingle", *[F.col(c).alias(f"{c}_x") for c in ("at", "of", "n", "odd", "component")])
+    # At the first shingle that two sets share, in that order, only what follows can be
+    # common too; and they differ in no fewer members than their parities in bits.
+    total = F.col("n") + F.col("n_x")
+    reachable = (F.least(F.col("n") - F.col("at"), F.col("n_x") - F.col("at_x")) + 1) * (100 + percent) >= total * percent
+    differ = sum((F.bit_count(F.col("odd")[i].bitwiseXOR(F.col("odd_x")[i])) for i in range(PARITIES)), F.lit(0))
+    close = differ * (100 + percent) <= total * (100 - percent)
+    met = rare.join(other, "shingle").where((F.col("component") != F.col("component_x")) & alike("n", "n_x") & reachable & close)
+    more = met.select(F.least("of", "of_x").alias("a"), F.greatest("of", "of_x").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
     groups = components(links.unionByName(linked(materialize(more, "pairs"))))
 
     component = F.coalesce("component", "of")
