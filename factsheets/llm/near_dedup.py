@@ -166,6 +166,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     classes = materialize(first, "classes")
     members = materialize(classes.select("of", "n", F.posexplode("bands").alias("band", "hash")), "bands")
     shared = members.groupBy("band", "hash").agg(F.min("of").alias("low"), F.count("*").alias("size")).where("size > 1")
+    # Most bands belong to one document only and play no further part.
+    members = materialize(members.join(shared.drop("size"), ["band", "hash"]), "shared-bands")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs ``a, b`` that are similar enough, by their full sets."""
@@ -181,7 +183,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     # First every member of a band's group is compared with the smallest one ...
     lowest = classes.select(F.col("of").alias("low"), F.col("n").alias("n_low"))
-    stars = members.join(shared, ["band", "hash"]).where("of != low").select("low", "of", "n").distinct()
+    stars = members.where("of != low").select("low", "of", "n").distinct()
     tried = materialize(stars.join(lowest, "low").where(alike("n", "n_low")).select(F.col("low").alias("a"), F.col("of").alias("b")), "pairs")
     links = linked(tried)
 
@@ -194,9 +196,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     loose = named.join(groups.select("band", "hash"), ["band", "hash"]).select("of", "n", "component").distinct()
     apart = materialize(loose.join(classes.select("of", "odd"), "of"), "apart")
     shingles = materialize(texts.join(apart.select(F.col("of").alias("doc")), "doc", "left_semi").mapInArrow(_members, "of long, shingle long"), "shingles")
-    ranked = shingles.join(shingles.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1"), "shingle", "left")
-    order = Window.partitionBy("of").orderBy(F.coalesce("df", F.lit(1)), "shingle")
-    first = ranked.withColumn("at", F.row_number().over(order)).where("df > 1").join(apart, "of").where(F.col("at") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
+    # Shingles of one document only come first in that order; they need no place, only counting.
+    several = shingles.join(shingles.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1"), "shingle")
+    own = Window.partitionBy("of")
+    ranked = several.withColumn("rank", F.row_number().over(own.orderBy("df", "shingle"))).withColumn("several", F.count("*").over(own))
+    placed = ranked.join(apart, "of").withColumn("at", F.col("n") - F.col("several") + F.col("rank"))
+    first = placed.where(F.col("at") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
     rare = materialize(first.select("shingle", "at", "of", "n", "odd", "component"), "rare-shingles")
     # Members of a shingle's largest component need no comparison with each other.
     main = rare.groupBy("shingle", "component").agg(F.count("*").alias("size")).groupBy("shingle").agg(F.max_by("component", F.struct("size", "component")).alias("main"))
