@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from factsheets.session import materialize
 
-TABLES, PROBES = 12, 5  # finds 96 of 100 neighbours at a cosine near 0.5
+TABLES, PROBES = 16, 8  # finds 97 of 100 neighbours at a cosine near 0.3, more of nearer ones
 BLOCK = 4000  # vectors compared with their queries at a time
 SEED = 7
 

@@ -128,6 +128,15 @@ def test_neighbours(spark):
     assert found >= 36 and {r["query_id"] for r in got} == set(range(0, 400, 50))
 
 
+def test_most_neighbours_are_found_among_distant_vectors(spark):
+    x = np.random.default_rng(4).normal(size=(500, 64))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {(r["query_id"], r["vec_id"]) for r in neighbours.nearest_neighbours(table, F.col("vec_id") % 5 == 0).collect()}
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    want = {(q, int(i)) for q in range(0, 500, 5) for i in np.argsort(-(unit @ unit[q]))[1:6]}
+    assert len(found & want) >= 0.93 * len(want)
+
+
 def test_near_duplicates(docs, texts):
     sets = []
     for text in texts:
