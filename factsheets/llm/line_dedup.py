@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from factsheets.session import materialize
 
 MAX_RATIO = 0.05
-MIN_PAGES = 5
+MIN_PAGES = 2  # a line on one page is not repeated, whatever its share of a small site
 
 
 def _lines(text: Column) -> Column:
@@ -32,8 +32,8 @@ def boilerplate_lines(
     """The repeated lines of each site: ``site, lines`` (hashes of trimmed lines).
 
     A line is listed when it stands on more than ``max_ratio`` of the site's
-    distinct pages and on at least ``min_pages`` of them; the second rule
-    keeps a site of a few pages from losing all its text.  A site's list
+    distinct pages and on at least ``min_pages`` of them; without the second
+    rule every line of a site of a few pages would count as repeated.  A site's list
     holds at most (mean lines per page) / ``max_ratio`` entries.  Blank lines,
     pages without text and pages without a site are not counted.
     """

@@ -225,6 +225,12 @@ def test_boilerplate_lines(spark):
     assert [got[i]["text"] for i in (20, 21, 22, 23, 24)] == ["menu", "menu\nx", None, "menu", ""]
 
 
+def test_boilerplate_lines_of_a_small_site(spark):
+    rows = [(i, f"own line {i}" + "\nnotice" * (i < 2) + "\nmenu" * (i > 5), "a") for i in range(10)]
+    got = line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {i: f"own line {i}" for i in range(10)}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     results = [suffix_dedup.remove_repeated_passages(none), near_dedup.near_duplicates(none), packing.pack_documents(none), line_dedup.drop_boilerplate(none)]
