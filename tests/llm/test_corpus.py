@@ -194,6 +194,22 @@ def test_language_model(docs, texts):
         assert r["base_score"] == pytest.approx(base) and r["score"] < 0
 
 
+def test_infrequent_words_predict_their_own_kind(spark):
+    # Words of two made-up languages; in each, 20 are very frequent, 260 less so and 60 rare.
+    rng = random.Random(2)
+    words = {lang: [f"{lang}{i}" for i in range(20)] * 600 + [f"{lang}{i}" for i in range(20, 280)] * 12 + [f"{lang}rare{i}" for i in range(60)] * 8 for lang in "ab"}
+    rows = []
+    for every in words.values():
+        rng.shuffle(every)
+        rows += [(len(rows) + i, " ".join(every[at : at + 40]), True) for i, at in enumerate(range(0, len(every), 40))]
+    pairs = [(f"{x}rare{i}", f"{y}{i % 20}") for i in range(60) for x in "ab" for y in "ab"]
+    rows += [(10_000 + i, " ".join(pair), False) for i, pair in enumerate(pairs)]
+    scored = language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string, seen boolean"), "seen").where("doc_id >= 10000")
+    score = {pairs[r["doc_id"] - 10_000]: r["score"] for r in scored.collect()}
+    same, mixed = ([v for (x, y), v in score.items() if (x[0] == y[0]) == kind] for kind in (True, False))
+    assert np.mean(same) > np.mean(mixed) + 0.1
+
+
 def test_model_rows_are_normalised():
     pairs = np.random.default_rng(1).integers(0, 9, (12, 12))
     assert np.allclose((10 ** language_model.train_log_bilinear(pairs, steps=20)).sum(1), 1)
