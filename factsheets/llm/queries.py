@@ -19,6 +19,7 @@ from factsheets.llm import (
     packing,
     pseudonyms,
     suffix_dedup,
+    token_files,
     warc,
 )
 from factsheets.session import new_run_dir
@@ -111,3 +112,10 @@ def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     scored = language_model.score_documents(docs, f"NOT {_held_out(10)}")
     return scored.select("doc_id", F.expr(_held_out(10)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents to files and say, per document, what the files hold: ``doc_id, start, n_tokens, ids_crc32``."""
+    folder = new_run_dir(spark, "token-files")
+    files = token_files.store_documents(read_table(spark, tables_dir, "documents"), folder)
+    return token_files.read_token_files(spark, folder, files, with_ids=False).drop("ids")
