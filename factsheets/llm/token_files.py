@@ -21,6 +21,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -43,34 +44,72 @@ FILE_TOKENS = 1 << 24
 class ByteTokenizer:
     """Token ids of whole texts from a byte-level ``tokenizers`` file, frequent words encoded once.
 
-    The tokenizer begins a new word at a single space between two visible
-    characters, whatever stands around them, so texts are cut there and equal
-    words share one encoding.
+    The tokenizer must begin a new piece at a space between two visible
+    characters, at a line feed, and where punctuation follows a letter or digit,
+    whatever stands around them.  So texts are cut at such spaces, equal words
+    share one encoding, and many new words are encoded as the lines of one text.
     """
 
     BORDER = re.compile(r"(?<=[!-~\w]) (?=[!-~\w])")
+    OTHER_SPACE = re.compile(r"[\0\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f-\u206f\u3000\ufeff]")
 
-    def __init__(self, path: str, remember: int = 500_000) -> None:
+    def __init__(self, path: str, remember: int = 1_000_000) -> None:
         from tokenizers import Tokenizer
 
         # A Spark task has one core; the library's own threads would take those of other tasks.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.alone = re.compile("|".join([r"(?s:(?<=.)\s)", *special]))  # white space inside, or a special token
+        self.line = self._encode("\n")
         self.remember = remember
         self.known: dict[str, bytes] = {}
 
+    def _encode(self, text: str) -> bytes:
+        return array(self.code, self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode pieces without line feeds and special tokens as the lines of one text."""
+        if not pieces:
+            return
+        ids = np.frombuffer(self._encode("\n".join(pieces)), self.code)
+        size = ids.itemsize
+        borders = np.flatnonzero(ids == np.frombuffer(self.line, self.code)[0]) * size
+        data, at = ids.tobytes(), 0
+        for piece, end in zip(pieces, [*borders.tolist(), len(data)], strict=True):
+            self.known[piece] = data[at:end]
+            at = end + size
+
+    def _pieces(self, text: str) -> list[str]:
+        """The text cut before spaces and line feeds, where it may be; no piece follows from its neighbours."""
+        if text[-1].isspace() or "  " in text or " \n" in text or "\n " in text or "\n\n" in text or self.OTHER_SPACE.search(text):
+            first, *words = self.BORDER.split(text)
+            return [first, *(" " + w for w in words)]
+        return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+
     def ids(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit numbers."""
+        """Ids as little-endian unsigned numbers, of 16 bits if the vocabulary is small enough, else of 32."""
         if not text:
             return b""
-        first, *words = self.BORDER.split(text)
-        new = [w for w in set(words) if w not in self.known]
-        if len(self.known) + len(new) > self.remember:
-            self.known, new = {}, list(set(words))
-        encoded = self.tokenizer.encode_batch_fast([first, *(" " + w for w in new)], add_special_tokens=False)
-        for word, found in zip(new, encoded[1:]):
-            self.known[word] = array("I", found.ids).tobytes()
-        return array("I", encoded[0].ids).tobytes() + b"".join([self.known[w] for w in words])
+        known, pieces = self.known, self._pieces(text)
+        if len(known) > self.remember:
+            known.clear()
+        new = set(pieces).difference(known)
+        if new:
+            parts: dict[str, tuple[str, str]] = {}
+            for piece in new:
+                if self.alone.search(piece) or piece[-1:].isspace():
+                    known[piece] = self._encode(piece)
+                else:
+                    core = piece.rstrip(punctuation)
+                    core = core if core[-1:].isalnum() else piece
+                    parts[piece] = core.removeprefix("\n"), piece[len(core) :]
+            self._learn(list({p for pair in parts.values() for p in pair if p}.difference(known)))
+            known[""] = b""
+            for piece, (core, tail) in parts.items():
+                known[piece] = (self.line if piece[:1] == "\n" else b"") + known[core] + known[tail]
+        return b"".join([known[p] for p in pieces])
 
 
 @lru_cache(maxsize=1)
@@ -80,11 +119,11 @@ def _tokenizer(path: str) -> ByteTokenizer:
 
 
 def token_ids(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text", end: int = END) -> DataFrame:
-    """``doc_id, ids`` (unsigned 32-bit, little-endian) of whole texts, each with the end id."""
-    last = np.array([end], "<u4").tobytes()
+    """``doc_id, ids`` of whole texts, each with the end id; ids as ``ByteTokenizer`` gives them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _tokenizer(tokenizer)
+        last = array(encoder.code, [end]).tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
@@ -94,16 +133,19 @@ def token_ids(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str
     return docs.select(F.col(doc_id).cast("long"), F.col(text).cast("string")).mapInArrow(run, "doc_id long, ids binary")
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, np.int64)
-    for batch in batches:
-        for ids in batch["ids"]:
-            counts = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
-            if len(counts) > len(total):
-                counts, total = total, counts
-            total[: len(counts)] += counts
-    some = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["id", "n"])
+def _count(width: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                counts = np.bincount(np.frombuffer(b"".join(batch["ids"].slice(at, 1000).to_pylist()), width))
+                if len(counts) > len(total):
+                    counts, total = total, counts
+                total[: len(counts)] += counts
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["id", "n"])
+
+    return run
 
 
 def frequencies(counts: dict[int, int], bits: int = BITS) -> np.ndarray:
@@ -169,7 +211,7 @@ class Coder:
         return ids
 
 
-def _write(folder: str, table: np.ndarray):
+def _write(folder: str, table: np.ndarray, width: str):
     """Each task writes its documents, in order, to files under names that no other attempt uses."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,7 +245,7 @@ def _write(folder: str, table: np.ndarray):
                     name, size, start, written, checkpoints = f"{uuid.uuid4().hex}.tokens", len(MAGIC), start + written, 0, []
                     out = store.open_output_stream(f"{root}/{name}", compression=None)
                     out.write(MAGIC)
-                data = ids.as_py()
+                data = np.frombuffer(ids.as_buffer(), width).astype("<u4").tobytes()
                 docs.append((doc, len(data) // 4))
                 pending.append(data)
                 waiting += len(data) // 4
@@ -228,21 +270,22 @@ def _write(folder: str, table: np.ndarray):
     return run
 
 
-def write_token_files(ids: DataFrame, folder: str) -> DataFrame:
+def write_token_files(ids: DataFrame, folder: str, width: str = "<u4") -> DataFrame:
     """Write ``doc_id, ids`` in ascending order of ``doc_id`` to files in ``folder``: ``file, start, n_tokens``.
 
+    ``width`` is the numpy type of the given ids, little-endian numbers of 16 or 32 bits.
     ``start`` counts the ids of all files before.  The table of frequencies,
     one number per id of the vocabulary, is written beside them.  The returned
     list names the files that count: a repeated task may have left others.
     """
     spark, folder = ids.sparkSession, shared_path(ids.sparkSession, folder)
     store, root = open_folder(folder, create=True)
-    counts = {r["id"]: r["n"] for r in ids.select("ids").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()}
+    counts = {r["id"]: r["n"] for r in ids.select("ids").mapInArrow(_count(width), "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()}
     table = frequencies(counts or {0: 1})
     with store.open_output_stream(f"{root}/frequencies") as out:
         out.write(table.astype("<i8").tobytes())
     ordered = ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
-    files = materialize(ordered.mapInArrow(_write(folder, table), "file string, part int, first long, n_tokens long"), "token-files")
+    files = materialize(ordered.mapInArrow(_write(folder, table, width), "file string, part int, first long, n_tokens long"), "token-files")
     parts = files.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return files.join(parts.select("part", before.alias("before")), "part").select("file", (F.col("before") + F.col("first")).alias("start"), "n_tokens")
@@ -334,4 +377,5 @@ def store_documents(docs: DataFrame, folder: str, tokenizer: str | None = None,
     ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return write_token_files(materialize(token_ids(docs, path, doc_id, text), "token-ids"), folder)
+    width = "<u2" if _tokenizer(path).code == "H" else "<u4"
+    return write_token_files(materialize(token_ids(docs, path, doc_id, text), "token-ids"), folder, width)

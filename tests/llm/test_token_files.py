@@ -26,9 +26,10 @@ def expected(texts, path):
 def test_ids_are_those_of_the_tokenizer(tokenizer):
     rng = random.Random(3)
     texts = [t or "" for t in ODD] + ["".join(rng.choices("ab1 \n.'é ", k=60)) for _ in range(400)]
+    texts += [" ".join(rng.choices(["it's", "end.", "(a)", "b\nc", "<|endoftext|>", "x<|endoftext|>.", "...", "'s", "é!", "12,", "½.", "\n", "", "\u200d."], k=20)) for _ in range(200)]
     small = T.ByteTokenizer(tokenizer, remember=5)
     for encoder in (T.ByteTokenizer(tokenizer), small):
-        assert [encoder.ids(t) for t in texts] == [x[:-4] for x in expected(texts, tokenizer)]
+        assert [np.frombuffer(encoder.ids(t), encoder.code).tolist() for t in texts] == [np.frombuffer(x[:-4], "<u4").tolist() for x in expected(texts, tokenizer)]
 
 
 @pytest.mark.parametrize("n", [0, 1, 5, 2048, 50_001])
