@@ -64,10 +64,26 @@ def split_name(col: Column) -> Column:
     )
 
 
+def split_value_text(col: Column) -> Column:
+    """Text after the last space of a combined ``name value`` cell, as printed; null without a space."""
+    s = strip(col)
+    return F.when((col != "") & s.contains(" "), _last_word(s))
+
+
 def split_value(col: Column) -> Column:
     """Number part of a combined ``name value`` cell (text after the last space)."""
-    s = strip(col)
-    return F.when((col != "") & s.contains(" "), clean_number(_last_word(s)))
+    return clean_number(split_value_text(col))
+
+
+def may_be_misread(source: Column) -> Column:
+    """Whether :func:`clean_number` may have lost something of a printed number.
+
+    Safe are, after ``%`` and footnote marks are removed: an optional sign,
+    digits, plain or with a comma before each group of three, and optionally a
+    point and digits.
+    """
+    printed = strip(F.regexp_replace(source, "[%¹]", ""))
+    return ~printed.rlike(r"\A[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?\z")
 
 
 def clean_label(col: Column) -> Column:
@@ -139,7 +155,7 @@ def link_from_attribute(html: Column) -> Column:
     A scheme-relative value (``//host/...``) gets ``https:`` in front; other
     values are returned as written, entities not decoded.
     """
-    found = F.regexp_extract(html, r"(?i)(?:src|href|data)=[\x22\x27]([^\x22\x27]*\.pdf[^\x22\x27]*)[\x22\x27]", 1)
+    found = F.regexp_extract(html, r'''(?i)(?:src|href|data)=["']([^"']*\.pdf[^"']*)["']''', 1)
     return F.regexp_replace(F.nullif(found, F.lit("")), "^//", "https://")
 
 

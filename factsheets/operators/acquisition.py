@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from factsheets.functions import html as H
 from factsheets.functions import text as T
-from factsheets.session import broadcast_if_small
 
 DIRECT = "direct"
 VIEWER = "viewer"
@@ -79,7 +78,7 @@ def extract_cards(pages: DataFrame) -> DataFrame:
 
 def filter_cards(cards: DataFrame, funds: DataFrame) -> DataFrame:
     """Cards of known funds whose name contains the fund's card title, case-sensitively."""
-    titles = broadcast_if_small(funds.select("fund_code", "card_title", "link_template"))
+    titles = funds.select("fund_code", "card_title", "link_template")
     return cards.join(titles, "fund_code").where(F.col("doc_name").contains(F.col("card_title")))
 
 

@@ -7,8 +7,8 @@ one is *mapped only*.  A name missing from the code book is *unmapped* and
 gets a three-character fallback code, which can collide with another
 name's code.
 
-The code book is a small, fixed vocabulary; it is broadcast after a count
-proves it small, so the mapping joins never shuffle the observations.
+The code book is a small, fixed vocabulary, which Spark broadcasts by its
+size, so the mapping joins do not shuffle the observations.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factsheets.functions import text as T
-from factsheets.session import broadcast_if_small
 
 EXPOSURE_KINDS = ("country", "currency")
 
@@ -29,13 +28,8 @@ def map_names(names: DataFrame, code_book: DataFrame) -> DataFrame:
     the fallback code; ``in_map`` says whether the code book has the name,
     ``registered`` whether that row has an ordinal.
     """
-    book = broadcast_if_small(
-        code_book.select(
-            "kind",
-            "name",
-            F.col("code").alias("book_code"),
-            F.col("ordinal").isNotNull().alias("book_registered"),
-        )
+    book = code_book.select(
+        "kind", "name", F.col("code").alias("book_code"), F.col("ordinal").isNotNull().alias("book_registered")
     )
     return (
         names.join(book, ["kind", "name"], "left")
@@ -63,9 +57,7 @@ def map_stats(stats: DataFrame, code_book: DataFrame) -> DataFrame:
 
     Other labels are dropped without a report.
     """
-    book = broadcast_if_small(
-        code_book.where(F.col("kind") == "stat").select(F.col("name"), F.col("code").alias("stat_code"))
-    )
+    book = code_book.where(F.col("kind") == "stat").select(F.col("name"), F.col("code").alias("stat_code"))
     return stats.join(book, "name", "inner")
 
 
@@ -87,7 +79,7 @@ def resolve_code_collisions(mapped: DataFrame, keep: tuple[str, ...] = ("doc_id"
 
 def unregistered(mapped: DataFrame, code_book: DataFrame) -> DataFrame:
     """Rows whose ``kind, code`` has no registered code-book row."""
-    return mapped.join(broadcast_if_small(registered_codes(code_book)), ["kind", "code"], "left_anti")
+    return mapped.join(registered_codes(code_book), ["kind", "code"], "left_anti")
 
 
 def detect_new_measures(mapped: DataFrame, code_book: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:

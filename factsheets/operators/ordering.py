@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factsheets.session import broadcast_if_small, materialize
+from factsheets.session import materialize
 
 
 def row_number(
@@ -49,6 +49,6 @@ def row_number(
         "_first",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
     )
-    out = numbered.join(broadcast_if_small(offsets), ["_part", *group])
+    out = numbered.join(materialize(offsets, "row_offsets"), ["_part", *group])
     rank = (F.col("_offset") + F.col("_mono") - F.col("_first") + 1).cast("int")
     return out.withColumn(name, rank).drop("_part", "_mono", "_first", "_offset")

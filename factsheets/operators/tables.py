@@ -12,9 +12,10 @@ expressions), so it runs map-side on each delivered copy; only
 :func:`last_value_per_name` aggregates.
 
 Positions.  A row's place in reading order is ``(page_no, table_no,
-row_no)``.  Aggregations pack it into one ``long`` (21 bits per part) so
-that ``max_by``/``min`` stay fixed-width hash aggregations; a part of two
-million or more fails the job loudly instead of mis-ordering rows.
+row_no)``.  Aggregations compare the number of the table within its document
+and the row's number, packed into one ``long``, so that ``max_by``/``min``
+stay fixed-width hash aggregations.  An array has fewer than 2**31 elements,
+so every position fits.
 """
 
 from __future__ import annotations
@@ -31,9 +32,7 @@ FX_WEIGHTS = "fx_weights"
 # Table kind -> kind of the names it holds, as used by the code book.
 NAME_KIND = {PORTFOLIO_STATS: "stat", COUNTRY_DURATION: "country", FX_WEIGHTS: "currency"}
 
-_POS_BITS = 21
-_POS_LIMIT = 1 << _POS_BITS
-_POS_MASK = _POS_LIMIT - 1
+_ROW_BITS = 31
 
 
 def kind_of_head(head: Column) -> Column:
@@ -91,8 +90,9 @@ DOCUMENT = "document"
 def classified_tables(
     sheets: DataFrame, keep: tuple[str, ...] = ("doc_id",), with_documents: bool = False
 ) -> DataFrame:
-    """Tables of a known kind: ``keep``, ``page_no``, ``table_no``, ``table``, ``table_kind``.
+    """Tables of a known kind: ``keep``, ``table_place``, ``page_no``, ``table_no``, ``table``, ``table_kind``.
 
+    ``table_place`` numbers the tables of a document in reading order.
     One generator splits a document into its tables, numbered by page and
     place on the page, and computes each table's kind, so the filter on the
     kind cannot be rewritten into a second evaluation of the classifier.
@@ -119,7 +119,8 @@ def classified_tables(
             F.lit(DOCUMENT).alias("table_kind"),
         )
         tables = F.concat(F.array(marker), F.coalesce(tables, F.array().cast(tables_type())))
-    return sheets.select(*keep, F.inline(tables)).where(F.col("table_kind").isNotNull())
+    placed = sheets.select(*keep, F.posexplode(tables).alias("table_place", "_t"))
+    return placed.select(*keep, "table_place", "_t.*").where(F.col("table_kind").isNotNull())
 
 
 def tables_type() -> str:
@@ -179,17 +180,24 @@ def exposure_rows(rows: DataFrame, table_kind_name: str) -> DataFrame:
     )
 
 
-def _read_row(is_stat: Column, cells: Column, row_no: Column) -> Column:
-    """One table row read as ``struct<row_no, name, value, bench>`` (fields null when unusable)."""
+def _read_row(is_stat: Column, cells: Column, row_no: Column, with_source: bool) -> Column:
+    """One table row read as ``struct<row_no, name, value, bench>`` (fields null when unusable).
+
+    ``with_source`` adds ``value_source`` and ``bench_source``, the texts the
+    numbers were read from.
+    """
     c0, c1 = F.get(cells, 0), F.get(cells, 1)
     stat_ok = is_stat & (c0 != "") & (c1 != "")
     exposure_ok = ~is_stat & (row_no > 0) & (F.size(cells) >= 2)
-    return F.struct(
+    fields = [
         row_no.alias("row_no"),
         F.when(stat_ok, T.clean_label(c0)).when(exposure_ok, T.split_name(c0)).alias("name"),
         F.when(stat_ok, T.clean_number(c1)).when(exposure_ok, T.split_value(c0)).alias("value"),
         F.when(exposure_ok, T.clean_number(c1)).alias("bench"),
-    )
+    ]
+    if with_source:
+        fields += [F.when(is_stat, c1).otherwise(T.split_value_text(c0)).alias("value_source"), F.when(~is_stat, c1).alias("bench_source")]
+    return F.struct(*fields)
 
 
 def _is_valid(is_stat: Column, r: Column) -> Column:
@@ -199,21 +207,25 @@ def _is_valid(is_stat: Column, r: Column) -> Column:
     return F.coalesce(stat | exposure, F.lit(False))
 
 
+SOURCES = ("value_source", "bench_source")
+
+
 def valid_rows(
-    sheets: DataFrame, keep: tuple[str, ...] = ("doc_id",), with_documents: bool = False
+    sheets: DataFrame, keep: tuple[str, ...] = ("doc_id",), with_documents: bool = False, with_source: bool = False
 ) -> DataFrame:
-    """Every valid row of the three table kinds, as ``kind, name, value, bench``.
+    """Every valid row of the three table kinds, as ``kind, name, value, bench`` with its position.
 
     ``kind`` is ``stat`` (name = cleaned label, bench null), ``country``
     (value = duration) or ``currency`` (value = fund weight).  Each table's
     rows are read and filtered inside the generator that splits the table
     into rows, so every cell is parsed exactly once and only valid rows are
     emitted.  With ``with_documents`` each document adds one row of kind
-    ``document`` (see :func:`classified_tables`).
+    ``document`` (see :func:`classified_tables`); ``with_source`` adds the
+    texts that the numbers were read from.
     """
     tables = classified_tables(sheets, keep, with_documents)
     is_stat = F.col("table_kind") == PORTFOLIO_STATS
-    read = F.transform("table", lambda cells, i: _read_row(is_stat, cells, i))
+    read = F.transform("table", lambda cells, i: _read_row(is_stat, cells, i, with_source))
     valid = F.filter(read, lambda r: _is_valid(is_stat, r))
     kind = (
         F.when(is_stat, F.lit("stat"))
@@ -222,48 +234,25 @@ def valid_rows(
         .otherwise(F.col("table_kind"))
     )
     if with_documents:
-        marker = F.array(
-            F.struct(
-                F.lit(-1).alias("row_no"),
-                F.lit(None).cast("string").alias("name"),
-                F.lit(None).cast("double").alias("value"),
-                F.lit(None).cast("double").alias("bench"),
-            )
-        )
+        empty = [("name", "string"), ("value", "double"), ("bench", "double"), *((c, "string") for c in SOURCES if with_source)]
+        marker = F.array(F.struct(F.lit(-1).alias("row_no"), *(F.lit(None).cast(t).alias(c) for c, t in empty)))
         valid = F.when(F.col("table_kind") == DOCUMENT, marker).otherwise(valid)
-    return tables.select(*keep, kind.alias("kind"), "page_no", "table_no", F.inline(valid))
-
+    return tables.select(*keep, kind.alias("kind"), "table_place", "page_no", "table_no", F.inline(valid))
 
-def pack_position(page_no: Column, table_no: Column, row_no: Column) -> Column:
-    """Reading-order position as one sortable ``long``."""
-    packed = (
-        F.shiftleft(page_no.cast("long"), 2 * _POS_BITS)
-        + F.shiftleft(table_no.cast("long"), _POS_BITS)
-        + row_no.cast("long")
-    )
-    in_range = (page_no < _POS_LIMIT) & (table_no < _POS_LIMIT) & (row_no < _POS_LIMIT)
-    marker = (page_no < 0) & (table_no < 0) & (row_no < 0)
-    return F.when(marker, F.lit(-1).cast("long")).when(in_range, packed).otherwise(
-        F.raise_error(F.lit("factsheet position beyond 2,097,151 pages, tables or rows"))
-    )
 
-
-def unpack_position(pos: Column) -> tuple[Column, Column, Column]:
-    """``(page_no, table_no, row_no)`` of a packed position."""
-    return (
-        F.shiftright(pos, 2 * _POS_BITS).cast("int"),
-        (F.shiftright(pos, _POS_BITS).bitwiseAND(_POS_MASK)).cast("int"),
-        pos.bitwiseAND(_POS_MASK).cast("int"),
-    )
+def _position() -> Column:
+    """A row's place within its document as one sortable ``long``."""
+    return F.shiftleft(F.col("table_place").cast("long"), _ROW_BITS) + F.col("row_no")
 
 
-def last_value_per_name(valid: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def last_value_per_name(valid: DataFrame, keep: tuple[str, ...] = ("doc_id",), with_source: bool = False) -> DataFrame:
     """Within each document, the last valid row of every kind and name wins.
 
     Returns ``keep`` (which must identify the document), ``kind``, ``name``,
     ``value``, ``bench``, ``n_rows`` and the position of the name's first
-    valid row, both packed (``first_pos``) and as
-    ``first_page_no, first_table_no, first_row_no``.
+    valid row, as ``first_page_no, first_table_no, first_row_no`` and as one
+    sortable number, ``first_pos``.  ``with_source`` adds the position of the
+    last valid row (``page_no, table_no, row_no``) and its source texts.
 
     Copies of a document give identical rows; an aggregation on the row's
     document, name and position, whose partial phase runs map-side, removes
@@ -275,32 +264,12 @@ def last_value_per_name(valid: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -
     """
     # Copies agree on every value, so any copy's value will do; keeping the
     # values out of the grouping key also keeps a negative zero as printed.
+    carried = ["value", "bench", "page_no", "table_no", "row_no", *(SOURCES if with_source else ())]
     rows = (
-        valid.groupBy(
-            *keep,
-            "kind",
-            "name",
-            pack_position(F.col("page_no"), F.col("table_no"), F.col("row_no")).alias("pos"),
-        )
-        .agg(F.first("value").alias("value"), F.first("bench").alias("bench"))
+        valid.groupBy(*keep, "kind", "name", _position().alias("pos"))
+        .agg(*(F.first(c).alias(c) for c in carried))
         .repartition("doc_id")
     )
-    agg = rows.groupBy(*keep, "kind", "name").agg(
-        F.max_by("value", "pos").alias("value"),
-        F.max_by("bench", "pos").alias("bench"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.min("pos").alias("first_pos"),
-    )
-    page_no, table_no, row_no = unpack_position(F.col("first_pos"))
-    return agg.select(
-        *keep,
-        "kind",
-        "name",
-        "value",
-        "bench",
-        "n_rows",
-        page_no.alias("first_page_no"),
-        table_no.alias("first_table_no"),
-        row_no.alias("first_row_no"),
-        "first_pos",
-    )
+    last = [F.max_by(c, "pos").alias(c) for c in (carried if with_source else ("value", "bench"))]
+    first = [F.min_by(c, "pos").alias(f"first_{c}") for c in ("page_no", "table_no", "row_no")]
+    return rows.groupBy(*keep, "kind", "name").agg(*last, F.count(F.lit(1)).alias("n_rows"), *first, F.min("pos").alias("first_pos"))

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from factsheets.operators import codes, tables
 from factsheets.operators.documents import OK, dedupe_status, with_status
 from factsheets.plans import registry as R
-from factsheets.session import broadcast_if_small
 from factsheets.session import materialize as write_once
 
 DOC_KEYS = ("doc_id", "fund_code", "series_prefix", "period")
@@ -42,7 +41,7 @@ def document_rows(sheets: DataFrame, funds: DataFrame | None = None, only_ok: bo
     """
     rows = sheets
     if funds is not None:
-        prefixes = broadcast_if_small(funds.select("fund_code", "series_prefix"))
+        prefixes = funds.select("fund_code", "series_prefix")
         rows = rows.join(prefixes, "fund_code", "inner")
     rows = with_status(rows)
     return rows.where(F.col("status") == OK) if only_ok else rows

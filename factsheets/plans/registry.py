@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factsheets.session import broadcast_if_small
 
 # Leading texts of the series descriptions, per section of the registry.
 STAT_DESCRIPTION = "Portfolio stats: "
@@ -166,7 +165,7 @@ def extend_registry(funds: DataFrame, code_book: DataFrame, mapped: DataFrame) -
     """
     registry = series_registry(funds, code_book)
     new = new_codes(mapped, code_book)
-    prefixes = broadcast_if_small(funds.select("fund_code", "series_prefix"))
+    prefixes = funds.select("fund_code", "series_prefix")
     order = Window.partitionBy("fund_code").orderBy("first_doc_id", "kind", "first_pos")
     ranked = new.withColumn("rank", F.row_number().over(order)).join(prefixes, "fund_code")
     base = registry_size(code_book)

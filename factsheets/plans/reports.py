@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factsheets.operators.documents import OK
-from factsheets.session import broadcast_if_small
 
 
 def series_coverage_by_fund(observed: DataFrame) -> DataFrame:
@@ -153,7 +152,7 @@ def duplicate_period_documents(documents: DataFrame) -> DataFrame:
 
 def rejected_documents(status: DataFrame, funds: DataFrame) -> DataFrame:
     """Documents that cannot be used, with the reason; unknown funds first."""
-    known = broadcast_if_small(funds.select("fund_code").distinct().withColumn("_known", F.lit(True)))
+    known = funds.select("fund_code").distinct().withColumn("_known", F.lit(True))
     flagged = status.join(known, "fund_code", "left")
     reason = F.when(F.col("_known").isNull(), F.lit("unknown_fund")).when(F.col("status") != OK, F.col("status"))
     return (

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from factsheets.functions.text import plain_number_text
 from factsheets.operators.ordering import row_number
-from factsheets.session import broadcast_if_small
 
 
 def sort_by_period(documents: DataFrame) -> DataFrame:
@@ -42,7 +41,7 @@ def align_to_registry(observed: DataFrame, registry: DataFrame, keys: Sequence[s
     registered series) is broadcast and joined on the fund.
     """
     docs = per_document(observed, keys)
-    reg = broadcast_if_small(registry.select("fund_code", "ordinal", "series_code", "series"))
+    reg = registry.select("fund_code", "ordinal", "series_code", "series")
     return docs.join(reg, "fund_code").select(
         "doc_id", "ordinal", "series_code", F.col("_values")[F.col("series")].alias("value")
     )

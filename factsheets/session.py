@@ -1,4 +1,4 @@
-"""Run-time helpers shared by the jobs: where to write, and when to broadcast.
+"""Run-time helpers shared by the jobs: where to write.
 
 Jobs that persist results or cut lineage write below the folder that the
 cluster names in ``spark.checkpoint.dir``; that folder must be shared by all
@@ -13,14 +13,9 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-# Dimension tables (funds, code book, registries) are broadcast only when a
-# count proves them at most this many rows; larger ones take a shuffle join.
-BROADCAST_MAX_ROWS = 200_000
-
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
@@ -51,7 +46,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, job: str) -> DataFrame:
+def published_place(spark: SparkSession, job: str) -> str:
+    """Where ``job`` publishes its result; the same folder in every run."""
+    return f"{work_dir(spark)}/published/{job}"
+
+
+def materialize(df: DataFrame, job: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` once to a new folder below the work folder and read it back.
 
     Later actions read the written rows instead of recomputing the plan,
@@ -59,15 +59,6 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     stage.  Unlike ``checkpoint()``, the plan is evaluated only once.
     """
     path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.parquet(path)
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for a broadcast join only when a count shows it is small.
-
-    Above ``max_rows`` the frame is returned unchanged and the optimizer
-    plans a shuffle join instead, so the broadcast never grows with the data.
-    The rows are counted on every call: a table may have grown since the last.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
