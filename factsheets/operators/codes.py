@@ -13,7 +13,7 @@ size, so the mapping joins do not shuffle the observations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factsheets.functions import text as T
@@ -100,3 +100,57 @@ def detect_new_measures(mapped: DataFrame, code_book: DataFrame, keep: tuple[str
     return new.withColumn("_first_unmapped", first_unmapped).where(
         F.col("_first_unmapped").isNull() | (F.col("first_pos") <= F.col("_first_unmapped"))
     ).drop("_first_unmapped")
+
+
+def comparable(name: Column) -> Column:
+    """A name as its spelling is compared: lower case, runs of white space as one space, ends stripped."""
+    return T.strip(F.lower(F.regexp_replace(name, f"[{T.WHITE_SPACE}]+", " ")))
+
+
+def _letter_counts(text: Column) -> Column:
+    """How often each of 16 classes of characters occurs; one edit changes the counts by at most 2 in all."""
+    classes = ["ab", "cd", "e", "fg", "hi", "jkl", "m", "n", "o", "pq", "r", "s", "t", "uvw", "xyz", " "]
+    return F.array(*(F.length(text) - F.length(F.translate(text, c, "")) for c in classes))
+
+
+def suggest_name_matches(names: DataFrame, code_book: DataFrame) -> DataFrame:
+    """The known names closest in spelling to each unknown one, for review.
+
+    ``kind, name, suggested_name, code, distance`` for every ``kind, name`` that
+    the code book lacks: all code-book names of its kind at the least edit
+    distance, ignoring case and the length of white-space runs.
+
+    The vocabulary travels as one list per kind.  Each name runs through it,
+    best bound first, and the distance is worked out only where length and
+    letters allow one as small as the best so far, so pairs never become rows.
+    """
+    unknown = names.select("kind", "name").distinct().join(code_book.select("kind", "name"), ["kind", "name"], "left_anti")
+    known = code_book.where(F.col("kind").isin(*EXPOSURE_KINDS)).select("kind", "name", "code", comparable(F.col("name")).alias("text"))
+    entry = F.struct("text", "name", "code", _letter_counts(F.col("text")).alias("letters"))
+    vocabulary = known.groupBy("kind").agg(F.collect_list(entry).alias("entries"))
+    asked = unknown.withColumn("text", comparable(F.col("name"))).withColumn("letters", _letter_counts(F.col("text")))
+
+    def least_possible(e: Column) -> Column:
+        """No more than the true distance: from the lengths, and from letters that only one side has."""
+        differ = F.aggregate(F.zip_with(e["letters"], F.col("letters"), lambda a, b: F.abs(a - b)), F.lit(0), lambda x, y: x + y)
+        return F.greatest(F.abs(F.length(e["text"]) - F.length("text")), F.ceil(differ / 2).cast("int"))
+
+    bounded = F.array_sort(F.transform("entries", lambda e: F.struct(least_possible(e).alias("bound"), e.alias("entry"))))
+    nothing = F.struct(F.lit(2**31 - 1).alias("distance"), F.array().cast("array<struct<name:string,code:string>>").alias("found"))
+
+    def nearer(best: Column, candidate: Column) -> Column:
+        entry = candidate["entry"]
+        this = F.array(F.struct(entry["name"].alias("name"), entry["code"].alias("code")))
+
+        def judged(distance: Column) -> Column:
+            alone = F.struct(distance.alias("distance"), this.alias("found"))
+            tied = F.struct(distance.alias("distance"), F.concat(best["found"], this).alias("found"))
+            return F.when(distance < best["distance"], alone).when(distance == best["distance"], tied).otherwise(best)
+
+        # The one-element list makes the distance be computed once.
+        compared = F.transform(F.array(F.levenshtein(entry["text"], F.col("text"))), judged)[0]
+        return F.when(candidate["bound"] > best["distance"], best).otherwise(compared)
+
+    met = asked.join(vocabulary, "kind").withColumn("best", F.aggregate(bounded, nothing, nearer))
+    matches = met.select("kind", "name", F.col("best.distance").alias("distance"), F.inline("best.found").alias("suggested_name", "code"))
+    return matches.select("kind", "name", "suggested_name", "code", "distance")

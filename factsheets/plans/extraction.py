@@ -25,6 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factsheets.functions.text import may_be_misread
 from factsheets.operators import codes, tables
 from factsheets.operators.documents import OK, dedupe_status, with_status
 from factsheets.plans import registry as R
@@ -162,6 +163,40 @@ def extract(
     return extract_rows(accepted_rows(sheets, funds), code_book, keep, materialize, with_documents)
 
 
+def trace_observations(sheets: DataFrame, funds: DataFrame, code_book: DataFrame) -> DataFrame:
+    """Every observation with the table cell it was read from.
+
+    ``doc_id, series_code, value, name, page_no, table_no, row_no,
+    source_text, doubtful``: one row per row of :func:`long_observations`.
+    ``name`` is the label or name that gave the value, the position is that of
+    its last valid row, ``source_text`` the printed number, and ``doubtful``
+    says whether reading it may have lost a sign or a decimal comma.  The
+    texts travel through the same aggregations as the values, so no cell is
+    looked up again.
+    """
+    valid = tables.valid_rows(accepted_rows(sheets, funds), DOC_KEYS, with_source=True)
+    found = tables.last_value_per_name(valid, DOC_KEYS, with_source=True)
+    carried = ["name", "value", "bench", "page_no", "table_no", "row_no", *tables.SOURCES]
+    best = F.max_by(F.struct(*carried), "first_pos").alias("best")
+    winners = codes.map_codes(found, code_book).groupBy(*DOC_KEYS, "kind", "code").agg(best).select("*", "best.*")
+    is_stat = F.col("kind") == "stat"
+    section = F.when(is_stat, F.lit(R.STAT_SECTION)).otherwise(R.value_section(F.col("kind")))
+    value = F.struct(section.alias("section"), F.col("value").alias("v"), F.col("value_source").alias("source_text"))
+    bench = F.struct(R.bench_section(F.col("kind")).alias("section"), F.col("bench").alias("v"), F.col("bench_source").alias("source_text"))
+    read = winners.select("*", F.inline(F.when(is_stat, F.array(value)).otherwise(F.array(value, bench))))
+    return read.select(
+        "doc_id",
+        R.series_code(F.col("series_prefix"), R.series_suffix(F.col("section"), F.col("code"))).alias("series_code"),
+        F.col("v").alias("value"),
+        "name",
+        "page_no",
+        "table_no",
+        "row_no",
+        "source_text",
+        may_be_misread(F.col("source_text")).alias("doubtful"),
+    )
+
+
 LONG_COLUMNS = ("doc_id", "fund_code", "period", "series_code", "value")
 
 

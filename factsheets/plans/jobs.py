@@ -32,6 +32,7 @@ from factsheets.sources import decode as DEC
 from factsheets.sources import files as FS
 from factsheets.session import materialize
 from factsheets.sources.files import path_exists
+from factsheets.sources.published import publish, publish_table, read_published
 from factsheets.sources import tables as S
 
 
@@ -173,17 +174,15 @@ def csv_lines(lines: DataFrame) -> DataFrame:
     return lines.select("fund_code", "line_no", F.array_join(F.transform("cells", _csv_field), ",").alias("line"))
 
 
-def write_report(
-    spark: SparkSession, sheets: DataFrame, funds: DataFrame, code_book: DataFrame, out: str
-) -> DataFrame:
-    """Write an extraction run's outputs into the new folder ``out``.
-
-    ``<out>/data``: the monthly table of the registered series (Parquet);
-    ``<out>/data_text``: its two-header layout as CSV text per fund (series
-    codes, descriptions, then one line per factsheet by period), in one or
-    more files whose order is that of the lines; ``<out>/new_measures``: the
-    new-measures report.  Stops before writing any output when there is no
-    document or no usable document.  Returns ``output, n_rows`` per output.
+def write_report(spark: SparkSession, sheets: DataFrame, funds: DataFrame, code_book: DataFrame, place: str) -> DataFrame:
+    """Publish an extraction run's outputs together at ``place``, replacing the earlier ones.
+
+    ``data``: the monthly table of the registered series (Parquet);
+    ``data_text``: its two-header layout as CSV text per fund (series codes,
+    descriptions, then one line per factsheet by period), in one or more files
+    whose order is that of the lines; ``new_measures``: the new-measures
+    report.  Stops before writing any output when there is no document or no
+    usable document.  Returns ``output, n_rows`` per output.
     """
     ext = X.extract(sheets, funds, code_book, materialize=True)
     RP.enforce(
@@ -195,29 +194,41 @@ def write_report(
             },
         )
     )
-    report = X.new_measures_report(C.detect_new_measures(ext.mapped, code_book, X.DOC_KEYS))
-    write_new(wide_table(ext, code_book, "none"), f"{out}/data")
-    write_new(report, f"{out}/new_measures")
-    # Ranges of lines rather than whole funds, so a large fund takes several tasks.
-    lines = csv_lines(header_lines(ext, funds, code_book))
-    (
-        lines.repartitionByRange("fund_code", "line_no")
-        .sortWithinPartitions("fund_code", "line_no")
-        .select("fund_code", "line")
-        .write.mode("errorifexists")
-        .partitionBy("fund_code")
-        .text(f"{out}/data_text")
-    )
+
+    def write(out: str) -> None:
+        write_new(wide_table(ext, code_book, "none"), f"{out}/data")
+        write_new(X.new_measures_report(C.detect_new_measures(ext.mapped, code_book, X.DOC_KEYS)), f"{out}/new_measures")
+        # Ranges of lines rather than whole funds, so a large fund takes several tasks.
+        lines = csv_lines(header_lines(ext, funds, code_book))
+        (
+            lines.repartitionByRange("fund_code", "line_no")
+            .sortWithinPartitions("fund_code", "line_no")
+            .select("fund_code", "line")
+            .write.partitionBy("fund_code")
+            .text(f"{out}/data_text")
+        )
+
+    out = publish(spark, place, write)
     result = None
     for name, reader in (("data", "parquet"), ("new_measures", "parquet"), ("data_text", "text")):
-        path = f"{out}/{name}"
-        row = spark.read.format(reader).load(path).select(
-            F.lit(name).alias("output"), F.count(F.lit(1)).alias("n_rows")
-        )
+        row = spark.read.format(reader).load(f"{out}/{name}").select(F.lit(name).alias("output"), F.count(F.lit(1)).alias("n_rows"))
         result = row if result is None else result.unionByName(row)
     return result
 
 
+def publish_series(sheets: DataFrame, funds: DataFrame, code_book: DataFrame, place: str) -> DataFrame:
+    """Publish one value per fund, month and series at ``place``, replacing all earlier output.
+
+    Returns the rows that readers find there afterwards (see
+    ``one_value_per_month``).  Without any usable document, or if the run
+    fails, the earlier output stays.
+    """
+    usable = D.with_status(sheets).where(F.col("status") == D.OK)
+    if usable.isEmpty():
+        raise RP.EmptyStageError("no data at: usable_documents")
+    return publish_table(RP.one_value_per_month(X.long_observations(sheets, funds, code_book)), place)
+
+
 # -------------------------------------------------------------- acquisition
 
 
@@ -405,22 +416,16 @@ def resume_extraction(
 
 
 def upsert_loaded_series(
-    spark: SparkSession,
-    loaded: DataFrame,
-    sheets: DataFrame,
-    funds: DataFrame,
-    code_book: DataFrame,
-    out: str,
+    loaded: DataFrame, sheets: DataFrame, funds: DataFrame, code_book: DataFrame, place: str
 ) -> DataFrame:
-    """Merge the current extraction into earlier loaded observations.
+    """Merge the current extraction into earlier loaded observations and publish the result at ``place``.
 
     Documents accepted now, also those of unknown funds, replace all their earlier rows; every other
     earlier row stays (repeated rows once).  New rows get the current time
-    as ``loaded_at``.  Written to ``out`` and read back.
+    as ``loaded_at``.  Readers of ``place`` see the old table until the new one is complete.
     """
     current = X.long_observations(sheets, funds, code_book)
     extracted = D.document_status(sheets).where("status = 'ok'").select("doc_id").distinct()
     kept = loaded.distinct().join(extracted, "doc_id", "left_anti")
     fresh = current.withColumn("loaded_at", F.current_timestamp())
-    write_new(kept.unionByName(fresh.select(*kept.columns)), out)
-    return spark.read.parquet(out)
+    return publish_table(kept.unionByName(fresh.select(*kept.columns)), place)

@@ -31,6 +31,42 @@ def series_coverage_by_fund(observed: DataFrame) -> DataFrame:
     )
 
 
+def one_value_per_month(observations: DataFrame) -> DataFrame:
+    """One value per fund, month and series: ``fund_code, period, series_code, doc_id, value, n_values``.
+
+    Of several documents the one with the greatest id counts, for each series
+    on its own; ``n_values`` is the number of different values they give.
+    Equal values are gathered first, so a month with very many documents
+    leaves a few rows before the second step.
+    """
+    key = ["fund_code", "period", "series_code"]
+    number = F.col("value") + F.lit(0.0)  # a negative zero is no value of its own
+    values = observations.groupBy(*key, number.alias("number")).agg(F.max("doc_id").alias("doc_id"), F.max_by("value", "doc_id").alias("value"))
+    last = values.groupBy(*key).agg(F.max(F.struct("doc_id", "value")).alias("last"), F.count(F.lit(1)).alias("n_values"))
+    return last.select(*key, "last.doc_id", "last.value", "n_values")
+
+
+def consensus_positions(observations: DataFrame) -> DataFrame:
+    """How the funds stand to each country and currency, month by month.
+
+    ``period, kind, code, n_funds, n_overweight, n_underweight,
+    median_active`` over the relative-to-benchmark values; each fund counts
+    once a month (see :func:`one_value_per_month`), and only if it reports
+    the code.  ``observations`` must carry ``series``, the code without prefix.
+    """
+    active = observations.where(F.col("series").startswith("COUNTRY.BENCH.") | F.col("series").startswith("FX.BENCH."))
+    per_fund = active.groupBy("fund_code", "period", "series").agg(F.max_by("value", "doc_id").alias("value"))
+    kind = F.when(F.col("series").startswith("COUNTRY."), "country").otherwise("currency")
+    # The code stands between the second point and the closing ".M" and may hold points itself.
+    code = F.regexp_extract("series", r"(?s)\A\w+\.BENCH\.(.*)\.M\z", 1)
+    return per_fund.groupBy("period", kind.alias("kind"), code.alias("code")).agg(
+        F.count(F.lit(1)).alias("n_funds"),
+        F.count_if(F.col("value") > 0).alias("n_overweight"),
+        F.count_if(F.col("value") < 0).alias("n_underweight"),
+        F.median("value").alias("median_active"),
+    )
+
+
 def latest_value_per_series(observations: DataFrame) -> DataFrame:
     """Per fund and series, the observation of the greatest period (then document id)."""
     latest = observations.groupBy("fund_code", "series_code").agg(

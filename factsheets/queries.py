@@ -23,9 +23,10 @@ from factsheets.plans import jobs as J
 from factsheets.plans import registry as R
 from factsheets.plans import reports as RP
 from factsheets.plans import series as SR
-from factsheets.session import new_run_dir
+from factsheets.session import new_run_dir, published_place
 from factsheets.sources import decode as DEC
 from factsheets.sources import files as FS
+from factsheets.sources.published import publish_table
 from factsheets.sources import tables as S
 from factsheets.streaming import extract as STR
 
@@ -280,14 +281,12 @@ def map_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def new_measures_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New countries and currencies per factsheet for review, written and read back."""
+    """New countries and currencies per factsheet for review, published and read back."""
     book = S.code_book(spark, tables_dir)
     keep = ("doc_id", "series_prefix")
     mapped = X.mapped_names(_ok_rows(spark, tables_dir, True), book, keep)
     report = X.new_measures_report(C.detect_new_measures(mapped, book, keep))
-    out = new_run_dir(spark, "new_measures_report")
-    J.write_new(report, out)
-    return spark.read.parquet(out)
+    return publish_table(report, published_place(spark, "new_measures"))
 
 
 def new_measures_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -328,6 +327,22 @@ def stale_loaded_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RP.stale_loaded_values(S.loaded_series(spark, tables_dir), current, ok)
 
 
+def trace_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every observation with its table cell, and whether its printed number may have been misread."""
+    return X.trace_observations(S.decoded_sheets(spark, tables_dir), S.funds(spark, tables_dir), S.code_book(spark, tables_dir))
+
+
+def consensus_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many funds are over- or underweight each country and currency, month by month, and by how much."""
+    return RP.consensus_positions(_extraction(spark, tables_dir).observations)
+
+
+def suggest_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each country or currency name missing from the code book, the known names closest in spelling."""
+    names = TB.valid_rows(_ok_rows(spark, tables_dir, False)).where(F.col("kind").isin(*C.EXPOSURE_KINDS))
+    return C.suggest_name_matches(names, S.code_book(spark, tables_dir))
+
+
 # ----------------------------------------------------------------- registry
 
 
@@ -390,13 +405,12 @@ def two_header_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the data and new-measures outputs of a run; report what was written."""
-    out = new_run_dir(spark, "write_report")
     return J.write_report(
         spark,
         S.decoded_sheets(spark, tables_dir),
         S.funds(spark, tables_dir),
         S.code_book(spark, tables_dir),
-        out,
+        published_place(spark, "report"),
     )
 
 
@@ -550,14 +564,13 @@ def resume_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_loaded_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``loaded_series`` with the current extraction merged in, written and read back."""
+    """``loaded_series`` with the current extraction merged in, published and read back."""
     return J.upsert_loaded_series(
-        spark,
         S.loaded_series(spark, tables_dir),
         S.decoded_sheets(spark, tables_dir),
         S.funds(spark, tables_dir),
         S.code_book(spark, tables_dir),
-        new_run_dir(spark, "upsert_loaded_series"),
+        published_place(spark, "loaded_series"),
     )
 
 

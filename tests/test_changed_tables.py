@@ -45,5 +45,5 @@ def test_accepted_documents_of_unknown_funds_are_refreshed(spark, tmp_path):
     ok = sheets.where("doc_id = '{}'".format(J.D.document_status(sheets).where("status = 'ok'").first()["doc_id"])).withColumn("fund_code", F.lit("NOFUND"))
     old = ok.select("doc_id", "fund_code", F.lit("2020-01").alias("period"), F.lit("X").alias("series_code"), F.lit(1.0).alias("value"), F.current_timestamp().alias("loaded_at"))
     other = old.withColumn("doc_id", F.lit("archive/x"))
-    got = J.upsert_loaded_series(spark, old.unionByName(other), ok, funds, book, f"{tmp_path}/out").collect()
+    got = J.upsert_loaded_series(old.unionByName(other), ok, funds, book, f"{tmp_path}/out").collect()
     assert [r["doc_id"] for r in got] == ["archive/x"]
