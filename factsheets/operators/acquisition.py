@@ -30,50 +30,19 @@ NO_RESPONSE = "no_response"
 
 
 def card_elements(pages: DataFrame) -> DataFrame:
-    """Every card element of every page: ``page_id, fund_code, url, card_pos, body``.
+    """Every card element of every page: ``page_id, fund_code, card_pos, doc_name, doc_date, doc_url``.
 
-    ``card_pos`` counts all card elements of the page from 0, including
-    cards that later give no row.
+    ``card_pos`` counts all card elements of the page from 0.  The link is
+    resolved against the page URL; a card without a date element has ``N/A``,
+    one without a name or link element a null there.
     """
-    chunks = pages.select("page_id", "fund_code", "url", H.card_chunks(F.col("html")).alias("_chunks"))
-    cards = chunks.select(
-        "page_id",
-        "fund_code",
-        "url",
-        F.posexplode(F.slice(F.col("_chunks"), 2, F.greatest(F.size("_chunks") - 1, F.lit(0)))).alias(
-            "card_pos", "_chunk"
-        ),
-    )
-    return cards.select("page_id", "fund_code", "url", "card_pos", H.card_body(F.col("_chunk")).alias("body"))
+    cards = pages.select("page_id", "fund_code", F.posexplode(H.page_cards(F.col("url"), F.col("html"))).alias("card_pos", "card"))
+    return cards.select("page_id", "fund_code", "card_pos", "card.*")
 
 
 def extract_cards(pages: DataFrame) -> DataFrame:
-    """Cards with a name and a link: ``page_id, fund_code, card_pos, doc_name, doc_date, doc_url``.
-
-    The link is resolved against the page URL; a card without a date
-    element has ``N/A``.  A card without a name or link element gives no
-    row but keeps its position.
-    """
-    raw = card_elements(pages).select(
-        "page_id",
-        "fund_code",
-        "url",
-        "card_pos",
-        H.raw_name(F.col("body")).alias("_name"),
-        H.raw_date(F.col("body")).alias("_date"),
-        H.raw_href(F.col("body")).alias("_href"),
-    )
-    found = raw.where(F.col("_name").isNotNull() & F.col("_href").isNotNull())
-    # The clean-up runs inside a generator, so filters that later steps put
-    # on its output (a join on the name, say) cannot be pushed below it and
-    # make Spark evaluate the Python function twice.
-    texts = found.select(
-        "page_id",
-        "fund_code",
-        F.col("card_pos").cast("int").alias("card_pos"),
-        F.inline(F.array(H.card_texts(F.col("url"), F.col("_name"), F.col("_date"), F.col("_href")))),
-    )
-    return texts.select("page_id", "fund_code", "card_pos", "doc_name", "doc_date", "doc_url")
+    """The cards with a name and a link element (see :func:`card_elements`)."""
+    return card_elements(pages).where(F.col("doc_name").isNotNull() & F.col("doc_url").isNotNull())
 
 
 def filter_cards(cards: DataFrame, funds: DataFrame) -> DataFrame:
@@ -98,56 +67,59 @@ def route(content_type: str = "content_type", final_url: str = "final_url"):
 def latest_captures(captures: DataFrame) -> DataFrame:
     """The capture that counts per URL: the latest, ties to the greatest id.
 
-    ``url, capture_id, status, fetched_at, content_type, final_url, body,
-    n_captures``.  Payloads are left out: they are fetched by capture id
-    for the few captures that are downloaded (see :func:`with_content`),
-    so the aggregation never shuffles document bytes.
+    ``url, capture_id, status, fetched_at, route, page_link, page_source,
+    n_captures``.  ``page_link`` is the document link that the response's body
+    names and ``page_source`` where it stands (``attribute`` or ``json``).  The
+    links are read before the aggregation, so neither bodies nor payloads are
+    shuffled.
     """
-    fields = ["capture_id", "status", "fetched_at", "content_type", "final_url", "body"]
-    latest = captures.groupBy("url").agg(
+    attribute, json_link = T.link_from_attribute(F.col("body")), T.link_from_json(F.col("body"))
+    source = F.when(attribute.isNotNull(), F.lit("attribute")).when(json_link.isNotNull(), F.lit("json"))
+    fields = ["capture_id", "status", "fetched_at", "route", "page_link", "page_source"]
+    seen = captures.withColumns({"route": route(), "page_link": F.coalesce(attribute, json_link), "page_source": source})
+    latest = seen.groupBy("url").agg(
         F.max_by(F.struct(*fields), F.struct("fetched_at", "capture_id")).alias("_c"),
         F.count(F.lit(1)).alias("n_captures"),
     )
     return latest.select("url", *[F.col(f"_c.{f}").alias(f) for f in fields], "n_captures")
 
 
-def resolve_link(body, doc_url, template):
-    """The document link behind a viewer page and where it came from.
+def _look_up(cards: DataFrame, key: str, found: DataFrame, found_key: str) -> DataFrame:
+    """Left join of cards with ``found``, where cards without a key spread over all partitions.
 
-    Attribute first, then JSON value, then the fund's template; returns
-    ``(link, source)`` columns, both null when nothing resolves.
+    A null key meets nothing.  Left as it is, all such cards would be sent to
+    one task; a second key, taken from the card, deals them out.
     """
-    attribute = T.link_from_attribute(body)
-    json_link = T.link_from_json(body)
-    templated = T.link_from_template(doc_url, template)
-    link = F.coalesce(attribute, json_link, templated)
-    source = (
-        F.when(attribute.isNotNull(), F.lit("attribute"))
-        .when(json_link.isNotNull(), F.lit("json"))
-        .when(templated.isNotNull(), F.lit("template"))
-    )
-    return link, source
+    spread = F.when(F.col(key).isNull(), F.xxhash64("page_id", "card_pos")).otherwise(F.lit(0))
+    missing = F.lit("").cast(cards.schema[key].dataType) if cards.schema[key].dataType.simpleString() == "string" else F.lit(0)
+    dealt = cards.withColumns({"_key": F.coalesce(F.col(key), missing), "_spread": F.when(F.col(key).isNull() & (spread == 0), 1).otherwise(spread)})
+    answers = found.withColumns({"_key": F.col(found_key), "_spread": F.lit(0).cast("long")})
+    return dealt.join(answers, ["_key", "_spread"], "left").drop("_key", "_spread")
 
 
 def attach_responses(matching: DataFrame, latest: DataFrame) -> DataFrame:
     """Pair each matching card with its first and, for a viewer, second response.
 
     Adds ``first_*`` and ``second_*`` response columns, ``route``,
-    ``resolved_url`` and ``link_source``.  Both lookups are left equi-joins
-    on the URL.
+    ``resolved_url`` and ``link_source``.  The document link behind a viewer
+    page comes from an attribute, else a JSON value, else the fund's template.
+    Both lookups are left equi-joins on the URL; a link that very many pages
+    list is split by Spark's skew handling.
     """
     first = latest.select(*[F.col(c).alias(f"first_{c}") for c in latest.columns])
-    second = latest.select(*[F.col(c).alias(f"second_{c}") for c in latest.columns])
-    with_first = matching.join(first, F.col("doc_url") == F.col("first_url"), "left")
-    link, source = resolve_link(F.col("first_body"), F.col("doc_url"), F.col("link_template"))
-    is_viewer = F.col("first_capture_id").isNotNull() & (route("first_content_type", "first_final_url") == VIEWER)
-    routed = with_first.select(
-        "*",
-        F.when(F.col("first_capture_id").isNotNull(), route("first_content_type", "first_final_url")).alias("route"),
-        F.when(is_viewer, link).alias("resolved_url"),
-        F.when(is_viewer, source).alias("link_source"),
+    second = latest.select(*[F.col(c).alias(f"second_{c}") for c in ("url", "capture_id", "status")])
+    met = _look_up(matching, "doc_url", first, "first_url")
+    templated = T.link_from_template(F.col("doc_url"), F.col("link_template"))
+    source = F.coalesce(F.col("first_page_source"), F.when(templated.isNotNull(), F.lit("template")))
+    is_viewer = F.col("first_route") == VIEWER
+    routed = met.withColumns(
+        {
+            "route": F.col("first_route"),
+            "resolved_url": F.when(is_viewer, F.coalesce(F.col("first_page_link"), templated)),
+            "link_source": F.when(is_viewer, source),
+        }
     )
-    return routed.join(second, F.col("resolved_url") == F.col("second_url"), "left")
+    return _look_up(routed, "resolved_url", second, "second_url")
 
 
 def download_outcomes(attached: DataFrame) -> DataFrame:
@@ -174,14 +146,13 @@ def download_outcomes(attached: DataFrame) -> DataFrame:
     )
 
 
-def with_content(outcomes: DataFrame, captures: DataFrame) -> DataFrame:
-    """Add ``content``: the payload of each ``ok`` card's capture, null otherwise.
+def with_content(rows: DataFrame, captures: DataFrame) -> DataFrame:
+    """Add ``content``: the payload of the capture that ``payload_capture_id`` names, null without one.
 
-    An equi-join on the capture id; Spark's runtime filters let the capture
-    side be pruned to the downloaded ids before it is shuffled.
+    The only step that moves payloads; choose the rows that need one first.
     """
-    payloads = captures.select(F.col("capture_id").alias("payload_capture_id"), "content")
-    return outcomes.join(payloads, "payload_capture_id", "left")
+    payloads = captures.select(F.col("capture_id").alias("_capture"), "content")
+    return _look_up(rows, "payload_capture_id", payloads, "_capture").drop("_capture")
 
 
 def with_file_name(outcomes: DataFrame) -> DataFrame:
@@ -192,11 +163,30 @@ def with_file_name(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def last_write_wins(files: DataFrame) -> DataFrame:
+def last_write_wins(cards: DataFrame) -> DataFrame:
     """One row per ``file_name``: the card with the greatest ``(page_id, card_pos)``.
 
-    ``file_name, fund_code, page_id, card_pos, doc_url, content``.
+    ``file_name, fund_code, page_id, card_pos, doc_url, payload_capture_id``;
+    the payload itself is joined to the winners afterwards.
     """
-    fields = ["fund_code", "page_id", "card_pos", "doc_url", "content"]
-    best = files.groupBy("file_name").agg(F.max_by(F.struct(*fields), F.struct("page_id", "card_pos")).alias("_w"))
+    fields = ["fund_code", "page_id", "card_pos", "doc_url", "payload_capture_id"]
+    best = cards.groupBy("file_name").agg(F.max_by(F.struct(*fields), F.struct("page_id", "card_pos")).alias("_w"))
     return best.select("file_name", *[F.col(f"_w.{f}").alias(f) for f in fields])
+
+
+UNREADABLE = "unreadable"
+
+
+def retry_downloads(outcomes: DataFrame, readable: DataFrame) -> DataFrame:
+    """URLs to request again, as no readable factsheet came from them: ``fund_code, url, reason, n_cards``.
+
+    ``readable`` holds the ``capture_id`` of every payload that can be decoded.
+    ``reason`` is the card's outcome, or ``unreadable`` where the download
+    worked but its payload is no document.  The URL is the request that failed:
+    the resolved link if there is one, else the card's own.
+    """
+    good = readable.select(F.col("capture_id").alias("_good"))
+    judged = _look_up(outcomes, "payload_capture_id", good, "_good")
+    reason = F.when(F.col("outcome") != OUTCOME_OK, F.col("outcome")).when(F.col("_good").isNull(), F.lit(UNREADABLE))
+    failed = judged.select("fund_code", F.coalesce("resolved_url", "doc_url").alias("url"), reason.alias("reason")).where(F.col("reason").isNotNull())
+    return failed.groupBy("fund_code", "url", "reason").agg(F.count(F.lit(1)).alias("n_cards"))

@@ -240,6 +240,31 @@ def valid_rows(
     return tables.select(*keep, kind.alias("kind"), "table_place", "page_no", "table_no", F.inline(valid))
 
 
+def row_list() -> Column:
+    """All valid rows of a document as one array, for steps that must move whole documents.
+
+    ``inline`` of it gives the columns of :func:`valid_rows`.  The pages stay behind.
+    """
+    tables = F.flatten(
+        F.transform(
+            F.col("pages.tables"),
+            lambda page, p: F.transform(
+                page, lambda t, i: F.struct(p.alias("page_no"), i.alias("table_no"), t.alias("table"), table_kind(t).alias("table_kind"))
+            ),
+        )
+    )
+
+    def rows_of(t: Column, place: Column) -> Column:
+        is_stat = t["table_kind"] == PORTFOLIO_STATS
+        kind = F.when(is_stat, "stat").when(t["table_kind"] == COUNTRY_DURATION, "country").otherwise("currency")
+        read = F.transform(t["table"], lambda cells, i: _read_row(is_stat, cells, i, False))
+        where = [kind.alias("kind"), place.alias("table_place"), t["page_no"].alias("page_no"), t["table_no"].alias("table_no")]
+        rows = F.transform(F.filter(read, lambda r: _is_valid(is_stat, r)), lambda r: F.struct(*where, *(r[c].alias(c) for c in ("row_no", "name", "value", "bench"))))
+        return F.when(t["table_kind"].isNotNull(), rows).otherwise(F.slice(rows, 1, 0))
+
+    return F.flatten(F.transform(tables, rows_of))
+
+
 def _position() -> Column:
     """A row's place within its document as one sortable ``long``."""
     return F.shiftleft(F.col("table_place").cast("long"), _ROW_BITS) + F.col("row_no")

@@ -120,8 +120,11 @@ def extract_rows(
     """
     with_documents = with_documents or materialize
     found = names(rows, keep, with_documents=with_documents)
-    if materialize:
-        found = write_once(found, "names")
+    return from_names(write_once(found, "names") if materialize else found, code_book, keep, with_documents)
+
+
+def from_names(found: DataFrame, code_book: DataFrame, keep: tuple[str, ...] = DOC_KEYS, with_documents: bool = False) -> Extraction:
+    """The rest of :func:`extract_rows` from the last valid row of every name on."""
     coded = codes.map_codes(found, code_book)
     winners = codes.resolve_code_collisions(coded, keep)
     is_marker = F.col("kind") == tables.DOCUMENT
@@ -163,6 +166,24 @@ def extract(
     return extract_rows(accepted_rows(sheets, funds), code_book, keep, materialize, with_documents)
 
 
+def compact_documents(sheets: DataFrame) -> DataFrame:
+    """Every delivered copy without its pages: ``doc_id, fund_code, status, period, rows``.
+
+    ``rows`` holds the valid table rows of accepted documents (see
+    ``row_list``).  Jobs that must shuffle whole documents, to tell copies or
+    finished documents apart, move these instead of the pages.
+    """
+    rows = F.when(F.col("status") == OK, tables.row_list())
+    return with_status(sheets).select("doc_id", "fund_code", "status", "period", rows.alias("rows"))
+
+
+def observations_of(compact: DataFrame, funds: DataFrame, code_book: DataFrame) -> DataFrame:
+    """:func:`long_observations` of compact documents."""
+    accepted = compact.where(F.col("status") == OK).join(funds.select("fund_code", "series_prefix"), "fund_code")
+    found = tables.last_value_per_name(accepted.select(*DOC_KEYS, F.inline("rows")), DOC_KEYS)
+    return from_names(found, code_book).observations.select(*LONG_COLUMNS)
+
+
 def trace_observations(sheets: DataFrame, funds: DataFrame, code_book: DataFrame) -> DataFrame:
     """Every observation with the table cell it was read from.
 

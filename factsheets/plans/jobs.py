@@ -17,12 +17,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from factsheets.operators import acquisition as A
 from factsheets.operators import codes as C
 from factsheets.operators import documents as D
+from factsheets.operators.tables import DOCUMENT
 from factsheets.plans import extraction as X
 from factsheets.plans import registry as R
 from factsheets.plans import reports as RP
@@ -89,7 +90,7 @@ def wide_table(ext: X.Extraction, code_book: DataFrame, extend: bool | str = Tru
     mode = {True: "all", False: "none"}.get(extend, extend)
     columns = _template_columns(code_book)
     columns += [c for c in _extension_columns(ext.mapped, code_book, mode) if c not in columns]
-    table = SR.sorted_wide(ext.observed, columns, X.DOC_KEYS)
+    table = SR.sorted_wide(ext.observed, ext.documents, columns, X.DOC_KEYS)
     return table.select("row_no", "doc_id", "fund_code", "series_prefix", "period", *[f"`{c}`" for c in columns])
 
 
@@ -107,7 +108,7 @@ def monthly_series(
     The pages are read once: the per-name rows are written and read back,
     then serve both the list of new codes and the table.
     """
-    ext = X.extract(sheets, funds, code_book, materialize=extend not in (False, "none"), with_documents=True)
+    ext = X.extract(sheets, funds, code_book, materialize=True)
     return wide_table(ext, code_book, extend)
 
 
@@ -119,8 +120,8 @@ def monthly_series_by_batch(
     ``sheets`` carries a per-document ``batch`` column.  Per batch: rows
     numbered from 1 by period, the registered series and the series of the
     codes new in that batch, by first sighting within it.  All batches share
-    one extraction and one numbering, written once; the batches are then
-    filters of that table.
+    one extraction and one numbering, written once in a folder per batch, so
+    each batch reads its own files only.
     """
     keep = (*X.DOC_KEYS, batch)
     ext = X.extract(sheets, funds, code_book, keep=keep, materialize=True)
@@ -133,7 +134,7 @@ def monthly_series_by_batch(
         for section in (R.VALUE_SECTION[r["kind"]], R.BENCH_SECTION[r["kind"]]):
             cols.append(f"{section}.{r['code']}.M")
     all_columns = list(dict.fromkeys(template + [c for cols in extra.values() for c in cols]))
-    table = materialize(SR.wide(ranked, all_columns, ["row_no", *keep]), "batches")
+    table = materialize(SR.wide(ranked, all_columns, ["row_no", *keep]), "batches", partition_by=(batch,))
     out = {}
     for b in sorted(r[0] for r in table.select(batch).distinct().collect()):
         columns = template + [c for c in dict.fromkeys(extra.get(b, [])) if c not in template]
@@ -241,10 +242,29 @@ class CollectRun:
     summary: DataFrame
 
 
-def _outcomes(pages: DataFrame, captures: DataFrame, funds: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Matching cards, and their outcomes without payloads."""
-    matching = A.filter_cards(A.extract_cards(pages), funds)
-    return matching, A.download_outcomes(A.attach_responses(matching, A.latest_captures(captures)))
+def outcomes_of(cards: DataFrame, captures: DataFrame, funds: DataFrame) -> DataFrame:
+    """The outcome of every matching card, with the capture that holds its payload."""
+    named = cards.where(F.col("doc_name").isNotNull() & F.col("doc_url").isNotNull())
+    return A.download_outcomes(A.attach_responses(A.filter_cards(named, funds), A.latest_captures(captures)))
+
+
+def _followed_cards(pages: DataFrame, captures: DataFrame, funds: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Outcomes of the matching cards, the winner of every file name, and one row of counts.
+
+    Pages and captures are read once each; the counts come from what was written.
+    """
+    cards = materialize(A.card_elements(pages), "cards")
+    columns = ["page_id", "card_pos", "fund_code", "doc_name", "doc_date", "doc_url", "outcome", "resolved_url", "payload_capture_id"]
+    outcomes = materialize(outcomes_of(cards, captures, funds).select(columns), "outcomes")
+    ok = F.col("outcome") == A.OUTCOME_OK
+    winners = materialize(A.last_write_wins(A.with_file_name(outcomes.where(ok))), "winners")
+    counts = cards.sparkSession.range(1).select(
+        RP.count_of(cards).scalar().alias("cards_found"),
+        RP.count_of(outcomes).scalar().alias("cards_matched"),
+        outcomes.select(F.count_if(ok)).scalar().alias("cards_downloaded"),
+        RP.count_of(winners).scalar().alias("files_stored"),
+    )
+    return outcomes, winners, counts
 
 
 def collect_documents(
@@ -254,44 +274,45 @@ def collect_documents(
 
     Fails when no card, or no card matching the fund's title, is found.
     Writes the outcome of every matching card (``<out>/outcomes``), the
-    collected files (``<out>/files`` as payload files and
-    ``<out>/collected`` as a table) and the run counts (``<out>/summary``).
+    collected files (``<out>/collected`` as a table and ``<out>/files`` as
+    payload files) and the run counts (``<out>/summary``).  Winners are
+    chosen by their ids; only they get their payload, in one join.
     """
-    elements = A.card_elements(pages)
-    matching, outcomes = _outcomes(pages, captures, funds)
-    RP.enforce(RP.gate(spark, {"cards": RP.count_of(elements), "matching_cards": RP.count_of(matching)}))
-    write_new(
-        A.with_content(outcomes, captures).select(
-            "page_id", "card_pos", "fund_code", "doc_name", "doc_date", "doc_url", "outcome", "resolved_url", "content"
-        ),
-        f"{out}/outcomes",
-    )
-    outcomes = spark.read.parquet(f"{out}/outcomes")
-    ok = A.with_file_name(outcomes.where(F.col("outcome") == A.OUTCOME_OK))
-    write_new(A.last_write_wins(ok), f"{out}/collected")
+    outcomes, winners, counts = _followed_cards(pages, captures, funds)
+    counts = counts.first().asDict()
+    missing = [name for name, count in (("cards", "cards_found"), ("matching_cards", "cards_matched")) if not counts[count]]
+    if missing:
+        raise RP.EmptyStageError("no data at: " + ", ".join(missing))
+    write_new(outcomes, f"{out}/outcomes")
+    write_new(A.with_content(winners, captures).drop("payload_capture_id"), f"{out}/collected")
     files = spark.read.parquet(f"{out}/collected")
     write_new(FS.store_files(files, f"{out}/files"), f"{out}/stored")
-    summary = spark.range(1).select(
-        RP.count_of(elements).scalar().alias("cards_found"),
-        RP.count_of(outcomes).scalar().alias("cards_matched"),
-        RP.count_of(outcomes.where(F.col("outcome") == A.OUTCOME_OK)).scalar().alias("cards_downloaded"),
-        RP.count_of(files).scalar().alias("files_stored"),
-    )
-    write_new(summary, f"{out}/summary")
+    write_new(spark.createDataFrame([counts], "cards_found long, cards_matched long, cards_downloaded long, files_stored long"), f"{out}/summary")
     return CollectRun(files=files, outcomes=outcomes, summary=spark.read.parquet(f"{out}/summary"))
 
 
-def store_documents(outcomes: DataFrame, folder: str) -> None:
+def store_documents(outcomes: DataFrame, captures: DataFrame, folder: str) -> None:
     """Store the non-empty payloads of ok cards under ``<fund_code>/<file name>``.
 
     Where several cards share a name, the greatest ``(page_id, card_pos)``
     wins; each file has one writer, so reruns overwrite with the same bytes.
     """
-    ok = outcomes.where((F.col("outcome") == A.OUTCOME_OK) & (F.length("content") > 0))
-    files = A.last_write_wins(A.with_file_name(ok))
+    filled = captures.where(F.length("content") > 0).select(F.col("capture_id").alias("payload_capture_id"))
+    ok = outcomes.where(F.col("outcome") == A.OUTCOME_OK).join(filled, "payload_capture_id", "left_semi")
+    files = A.with_content(A.last_write_wins(A.with_file_name(ok)), captures)
     FS.store_files(files, folder).write.format("noop").mode("overwrite").save()
 
 
+def retry_downloads(pages: DataFrame, captures: DataFrame, funds: DataFrame, decoder: DEC.Decoder = DEC.json_pages) -> DataFrame:
+    """URLs that must be requested again (see ``factsheets.operators.acquisition.retry_downloads``).
+
+    Each payload is decoded where it is read; only the ids of readable ones move on.
+    """
+    decoded = DEC.decode_documents(captures.where(F.col("content").isNotNull()), decoder, id_col="capture_id")
+    readable = decoded.where(F.col("error").isNull()).select("capture_id")
+    return A.retry_downloads(outcomes_of(A.card_elements(pages), captures, funds), readable)
+
+
 def refresh_from_pages(
     spark: SparkSession,
     pages: DataFrame,
@@ -326,41 +347,44 @@ def refresh_from_pages(
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row of counts: cards found, matched and downloaded, files stored,
-    documents found and accepted, observations and new measures."""
-    pages, captures, funds = S.fund_pages(spark, tables_dir), S.http_captures(spark, tables_dir), S.funds(spark, tables_dir)
-    sheets, book = S.decoded_sheets(spark, tables_dir), S.code_book(spark, tables_dir)
-    matching, outcomes = _outcomes(pages, captures, funds)
-    ok_cards = outcomes.where(F.col("outcome") == A.OUTCOME_OK)
-    files = A.with_file_name(ok_cards).select("file_name").distinct()
-    status = D.document_status(sheets)
-    keep = X.DOC_KEYS
-    ext = X.extract(sheets, funds, book, keep)
-    report = C.detect_new_measures(ext.mapped, book, keep)
-    return spark.range(1).select(
-        RP.count_of(A.card_elements(pages)).scalar().alias("cards_found"),
-        RP.count_of(matching).scalar().alias("cards_matched"),
-        RP.count_of(ok_cards).scalar().alias("cards_downloaded"),
-        RP.count_of(files).scalar().alias("files_stored"),
-        RP.count_of(status).scalar().alias("documents_found"),
-        RP.count_of(status.where(F.col("status") == D.OK)).scalar().alias("documents_ok"),
+    documents found and accepted, observations and new measures.
+
+    Every table is read once; documents are counted while the extracted names
+    are written, the rest on what was written.
+    """
+    funds, book = S.funds(spark, tables_dir), S.code_book(spark, tables_dir)
+    _, _, cards = _followed_cards(S.fund_pages(spark, tables_dir), S.http_captures(spark, tables_dir), funds)
+    # Rejected documents take part without their pages, so that they are counted in the same pass.
+    rows = D.with_status(S.decoded_sheets(spark, tables_dir)).join(funds.select("fund_code", "series_prefix"), "fund_code", "left")
+    usable = (F.col("status") == D.OK) & F.col("series_prefix").isNotNull()
+    keep = (*X.DOC_KEYS, "status")
+    found = X.names(rows.withColumn("pages", F.when(usable, F.col("pages"))), keep, with_documents=True)
+    seen, document = Observation("documents"), F.col("kind") == DOCUMENT
+    found = materialize(
+        found.observe(seen, F.count_if(document).alias("found"), F.count_if(document & (F.col("status") == D.OK)).alias("ok")), "names"
+    )
+    ext = X.from_names(found.where(usable), book, keep, with_documents=True)
+    documents = seen.get
+    return cards.select(
+        "*",
+        F.lit(documents["found"]).cast("long").alias("documents_found"),
+        F.lit(documents["ok"]).cast("long").alias("documents_ok"),
         RP.count_of(ext.observations).scalar().alias("observations"),
-        RP.count_of(report).scalar().alias("new_measures"),
+        RP.count_of(C.detect_new_measures(ext.mapped, book, keep)).scalar().alias("new_measures"),
     )
 
 
 def require_non_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``check, n, passed`` for cards, matching cards, documents and usable documents."""
-    pages, funds = S.fund_pages(spark, tables_dir), S.funds(spark, tables_dir)
+    """``check, n, passed`` for cards, matching cards, documents and usable documents; each table is read once."""
+    cards = A.card_elements(S.fund_pages(spark, tables_dir)).join(S.funds(spark, tables_dir), "fund_code", "left")
+    matches = F.col("doc_url").isNotNull() & F.col("doc_name").contains(F.col("card_title"))
     status = D.document_status(S.decoded_sheets(spark, tables_dir))
-    return RP.gate(
-        spark,
-        {
-            "cards": RP.count_of(A.card_elements(pages)),
-            "matching_cards": RP.count_of(A.filter_cards(A.extract_cards(pages), funds)),
-            "documents": RP.count_of(status),
-            "usable_documents": RP.count_of(status.where(F.col("status") == D.OK)),
-        },
+    counted = (
+        cards.agg(F.count(F.lit(1)).alias("cards"), F.count_if(matches).alias("matching_cards")),
+        status.agg(F.count(F.lit(1)).alias("documents"), F.count_if(F.col("status") == D.OK).alias("usable_documents")),
     )
+    checks = [row.select(F.inline(F.array(*(F.struct(F.lit(c).alias("check"), F.col(c).alias("n")) for c in row.columns)))) for row in counted]
+    return checks[0].unionByName(checks[1]).withColumn("passed", F.col("n") > 0)
 
 
 STARTED = "started"
@@ -387,15 +411,17 @@ def resume(
     if path_exists(spark, ledger_dir):
         history = history.unionByName(spark.read.parquet(ledger_dir).select(*history.columns))
     finished = history.where(F.col("status") != STARTED).select("doc_id").distinct()
-    pending = sheets.join(finished, "doc_id", "left_anti")
+    pending = materialize(sheets.select("doc_id").distinct().join(finished, "doc_id", "left_anti"), "pending")
     run_id = (history.agg(F.max("run_id")).collect()[0][0] or 0) + 1
-    status = D.document_status(pending)
-    started = status.select(
+    started = pending.select(
         F.lit(run_id).cast("long").alias("run_id"), "doc_id", F.lit(STARTED).alias("status"),
         F.current_timestamp().alias("logged_at"),
     )
     started.write.mode("append").parquet(ledger_dir)
-    write_long(X.long_observations(pending, funds, code_book), out)
+    # Only the rows read from a document are matched with the pending ones, not its pages.
+    todo = materialize(X.compact_documents(sheets).join(pending, "doc_id"), "pending-documents")
+    write_long(X.observations_of(todo, funds, code_book), out)
+    status = todo.select("doc_id", "status").distinct()
     final = status.select(
         F.lit(run_id).cast("long").alias("run_id"), "doc_id", "status", F.current_timestamp().alias("logged_at")
     )

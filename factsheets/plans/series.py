@@ -70,10 +70,14 @@ def wide(documents: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> D
     return documents.select(*keys, *cells)
 
 
-def sorted_wide(observed: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """:func:`wide` with ``row_no`` by period and document id, sorted by it."""
-    ranked = row_number(per_document(observed, keys), ["period", "doc_id"])
-    return wide(ranked, columns, ["row_no", *keys]).orderBy("row_no")
+def sorted_wide(observed: DataFrame, documents: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """:func:`wide` with ``row_no`` by period and document id, sorted by it.
+
+    The rows are numbered on ``documents`` alone, a narrow table, so the wide
+    rows are sorted only once.
+    """
+    ranks = sort_by_period(documents).select("doc_id", "row_no")
+    return wide(per_document(observed, keys).join(ranks, "doc_id"), columns, ["row_no", *keys]).orderBy("row_no")
 
 
 def two_header_lines(

@@ -488,12 +488,18 @@ def resolve_link(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.with_content(A.download_outcomes(_attached(spark, tables_dir)), S.http_captures(spark, tables_dir))
+    return A.download_outcomes(_attached(spark, tables_dir))
 
 
 def download_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome and payload of each matching card."""
-    return _outcomes(spark, tables_dir).select("page_id", "card_pos", "outcome", "resolved_url", "content")
+    outcomes = A.with_content(_outcomes(spark, tables_dir), S.http_captures(spark, tables_dir))
+    return outcomes.select("page_id", "card_pos", "outcome", "resolved_url", "content")
+
+
+def retry_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The document URLs to request again, because no readable factsheet came from them."""
+    return J.retry_downloads(S.fund_pages(spark, tables_dir), S.http_captures(spark, tables_dir), S.funds(spark, tables_dir))
 
 
 def collect_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -511,14 +517,14 @@ def collect_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Downloaded payloads stored as named files, read back from the folder."""
     folder = new_run_dir(spark, "store_documents")
-    J.store_documents(_outcomes(spark, tables_dir), folder)
+    J.store_documents(_outcomes(spark, tables_dir), S.http_captures(spark, tables_dir), folder)
     return FS.read_files(spark, folder, recursive=True).select("file_name", "length", "content")
 
 
 def document_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored factsheet files with their size in kilobytes."""
     folder = new_run_dir(spark, "document_inventory")
-    J.store_documents(_outcomes(spark, tables_dir), folder)
+    J.store_documents(_outcomes(spark, tables_dir), S.http_captures(spark, tables_dir), folder)
     return FS.document_inventory(spark, folder)
 
 

@@ -5,7 +5,8 @@ whole in one row, so everything the extraction aggregates lies inside one
 row: each micro-batch can run the batch plan on its own rows.  What spans
 micro-batches is only the question "was this document seen before?",
 answered by a streaming ``dropDuplicates`` on ``doc_id`` whose state lives
-in the checkpoint.  No watermark drops anything: a document decoded years
+in the checkpoint.  Each row is read first, so what is shuffled to find
+repeated documents is the few extracted rows, not the pages.  No watermark drops anything: a document decoded years
 after its month, or out of order, counts like any other.
 
 Both jobs checkpoint to their run folder.  ``stream_observations`` writes
@@ -63,10 +64,10 @@ def stream_observations(
     Processes everything available, then stops.  A rerun with the same
     ``out`` resumes from its checkpoint.
     """
-    first_sightings = read_stream(spark, path).dropDuplicates(["doc_id"])
+    first_sightings = X.compact_documents(read_stream(spark, path)).dropDuplicates(["doc_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        obs = X.long_observations(batch, funds, code_book)
+        obs = X.observations_of(batch, funds, code_book)
         obs.write.mode("overwrite").parquet(f"{out}/data/batch_id={batch_id}")
 
     query = (
@@ -89,9 +90,9 @@ def _read_batches(spark: SparkSession, folder: str, columns: tuple[str, ...]) ->
 
 def stream_status_counts(spark: SparkSession, path: str, out: str) -> DataFrame:
     """Distinct factsheets per fund and status over a stream; returns the final counts."""
-    first_sightings = read_stream(spark, path).dropDuplicates(["doc_id"])
+    status = D.with_status(read_stream(spark, path)).select("doc_id", "fund_code", "status")
     counts = (
-        D.with_status(first_sightings)
+        status.dropDuplicates(["doc_id"])
         .groupBy("fund_code", "status")
         .agg(F.count(F.lit(1)).alias("n_documents"))
     )

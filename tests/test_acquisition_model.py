@@ -70,6 +70,52 @@ def test_download_outcomes(spark, case):
     assert got == want
 
 
+def test_retry_downloads(spark, case):
+    folder, _, captures, funds, _, matching = case
+    by_url, want, readable = B.latest(captures), {}, 0
+    for fund, _, _, url in matching.values():
+        outcome, link, content = B.outcome(url, funds[fund]["link_template"], by_url)
+        if outcome == "ok" and B.json_pages(content or b"") is not None:
+            readable += 1
+            continue
+        key = (fund, url if link is None else link, "unreadable" if outcome == "ok" else outcome)
+        want[key] = want.get(key, 0) + 1
+    got = {(r["fund_code"], r["url"], r["reason"]): r["n_cards"] for r in Q.retry_downloads(spark, folder).collect()}
+    assert got == want and sum(got.values()) + readable == len(matching)
+
+
+def test_resolve_link(spark, case):
+    folder, _, captures, funds, _, matching = case
+    by_url, want = B.latest(captures), {}
+    for key, (fund, _, _, url) in matching.items():
+        if url in by_url and B.route(by_url[url]) == "viewer":
+            want[key] = B.outcome(url, funds[fund]["link_template"], by_url)[1]
+    rows = Q.resolve_link(spark, folder).collect()
+    assert {(r["page_id"], r["card_pos"]): r["link"] for r in rows} == want
+    assert all((r["link"] is None) == (r["source"] is None) for r in rows)
+
+
+def test_run_summary(spark, case):
+    import brute
+
+    folder, pages, captures, funds, _, matching = case
+    by_url, book = B.latest(captures), brute.Book(rows_of(folder, "code_book"))
+    ok = [(f, n, d) for f, n, d, url in matching.values() if B.outcome(url, funds[f]["link_template"], by_url)[0] == "ok"]
+    docs = brute.distinct_docs(rows_of(folder, "decoded_sheets")).values()
+    good = [d for d in docs if brute.status_of(d)[0] == "ok"]
+    known = [d for d in good if d["fund_code"] in funds]
+    assert Q.run_summary(spark, folder).first().asDict() == {
+        "cards_found": sum(B.n_card_elements(p["html"]) for p in pages),
+        "cards_matched": len(matching),
+        "cards_downloaded": len(ok),
+        "files_stored": len({(f, B.safe_filename(n, d)) for f, n, d in ok}),
+        "documents_found": len(docs),
+        "documents_ok": len(good),
+        "observations": sum(len(brute.observations(d, book, "")) for d in known),
+        "new_measures": sum(len(brute.new_measures(d, book)) for d in known),
+    }
+
+
 def test_collect_and_store_documents(spark, case):
     folder, _, captures, funds, _, matching = case
     by_url = B.latest(captures)

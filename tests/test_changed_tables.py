@@ -35,8 +35,17 @@ def test_invalid_text_voids_only_its_document(spark):
 def test_cards_with_nested_lists_case_and_comments(spark):
     card = '<li class="download-card"><ul><li>a<ul><li>b</li></ul></li></ul><h3 class="download-card__file-name">Sheet</h3></li>'
     page = f'<ul>{card}<li class="Download-Card"><h3>no</h3></li><!-- {card} --></ul>'
-    row = spark.createDataFrame([(page,)], "html string").select(F.explode(F.slice(H.card_chunks(F.col("html")), 2, 99)).alias("chunk"))
-    assert [r[0] for r in row.select(H.raw_name(H.card_body(F.col("chunk")))).collect()] == ["Sheet"]
+    assert [c["doc_name"] for c in H.read_cards("http://a.test/", page)] == ["Sheet"]
+
+
+def test_cards_at_any_depth_and_inside_cards():
+    # Made up for the test: lists 60 deep inside a card, cards inside cards, and a card that never ends.
+    name = lambda n: f'<h3 class="download-card__file-name">{n}</h3><a class="download-card__link" href="{n}.pdf">x</a>'
+    deep = "<ul><li>" * 60 + "x" + "</li></ul>" * 60
+    page = f'<ul><li class="download-card">{deep}{name(1)}</li><li class="download-card">{name(2)}<ul><li class="download-card">{name(3)}</li></ul></li>'
+    page += f'<li class="download-card">no name</li><li class="download-card">{name(4)}'
+    got = [(c["doc_name"], c["doc_url"]) for c in H.read_cards("http://a.test/", page)]
+    assert got == [("1", "http://a.test/1.pdf"), ("2", "http://a.test/2.pdf"), ("3", "http://a.test/3.pdf"), (None, None), ("4", "http://a.test/4.pdf")]
 
 
 def test_accepted_documents_of_unknown_funds_are_refreshed(spark, tmp_path):
