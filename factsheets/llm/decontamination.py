@@ -74,7 +74,8 @@ def benchmark_overlap(
     items with such windows (as sorted strings).  An item shorter than a
     window is one window; an item without words matches nothing.  Contaminated
     documents have at least a twentieth of their words inside such windows.
-    Null and empty texts have no words and are clean.
+    Null and empty texts have no words and are clean, and so are all documents
+    if the benchmark has no words.
     """
     items = materialize(
         benchmark.select(F.col(item_id).cast("string").alias("item"), words(F.col(text)).alias("words")).where(F.size("words") > 0),
@@ -82,7 +83,7 @@ def benchmark_overlap(
     )
     items = items.withColumn("whole", F.least(F.size("words"), F.lit(window)))
     # At most ``window`` different numbers, whatever the benchmark holds.
-    sizes = sorted(r[0] for r in items.select("whole").distinct().collect())
+    sizes = sorted(r[0] for r in items.select("whole").distinct().collect()) or [window]
     texts = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
 
     hashed = items.select("whole", _word_hashes(F.col("words")).alias("words"))

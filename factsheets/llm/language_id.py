@@ -143,20 +143,21 @@ def train_on(docs: DataFrame, text: str = "text", lang: str = "lang", per_langua
     """A network for the languages in ``docs``; None if no document has both text and language.
 
     Learns from windows at pseudo-random places of about ``per_language``
-    documents of each language, chosen by a hash of their text, so the sample
-    is bounded whatever the size of the corpus.
+    different texts of each language, chosen by a hash, and of one at least, so
+    the sample is bounded whatever the size of the corpus and its copies.
     """
-    known = docs.where(F.col(lang).isNotNull() & (F.length(text) > 0)).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    known = docs.where(F.col(lang).isNotNull() & (F.length(text) > 0)).select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(text).alias("hash"))
+    different = known.select("lang", "hash").distinct().groupBy("lang").agg(F.count("*").alias("n"), F.min("hash").alias("least")).collect()
+    counts = {r["lang"]: r["n"] for r in different}
     if not counts:
         return None
     labels = sorted(counts)
     share = F.create_map(*[x for name in labels for x in (F.lit(name), F.lit(min(1.0, per_language / counts[name])))])
-    chance = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    # A language too rare for its share still gives at least its few documents.
-    sample = known.where(chance < share[F.col("lang")])
+    least = F.create_map(*[x for r in different for x in (F.lit(r["lang"]), F.lit(r["least"]))])
+    chance = F.pmod("hash", F.lit(1_000_000)) / 1_000_000
+    sample = known.where((chance < share[F.col("lang")]) | (F.col("hash") == least[F.col("lang")]))
     place = lambda i: F.substr("text", (F.pmod(F.xxhash64("text", F.lit(i)), F.greatest(F.length("text") - WINDOW + 1, F.lit(1))) + 1).cast("int"), F.lit(WINDOW))
-    rows = sample.select("lang", F.array(*[place(i) for i in range(WINDOWS_PER_DOC)]).alias("windows")).collect()
+    rows = sample.select("lang", F.array(*[place(i) for i in range(WINDOWS_PER_DOC)]).alias("windows")).distinct().collect()
     number = {name: i for i, name in enumerate(labels)}
     windows = sorted((w.encode(), number[r["lang"]]) for r in rows for w in r["windows"])
     seen = sorted({label for _, label in windows})

@@ -51,15 +51,14 @@ def boilerplate_lines(
 
 
 def drop_boilerplate(
-    pages: DataFrame, site: str = "source", text: str = "text", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
+    pages: DataFrame, site: str = "source", text: str = "text", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES, with_counts: bool = True
 ) -> DataFrame:
     """``pages`` with the repeated lines of their site removed from ``text``.
 
-    Adds ``n_lines`` and ``n_dropped`` (replacing columns of that name).  Null
-    text stays null with zero lines; pages without a site stay as they are.  A
-    page that consists of repeated lines only is kept whole: it is a copy of
-    other pages rather than a page with boilerplate, and document-level
-    de-duplication decides about it.  The order of the kept lines does not
+    Adds ``n_lines`` and ``n_dropped`` (replacing columns of that name) unless
+    ``with_counts`` is false.  Null text stays null with zero lines; pages
+    without a site stay as they are.  A page that consists of repeated lines
+    only is left with an empty text.  The order of the kept lines does not
     change; equal rows give equal results.
     """
     found = materialize(boilerplate_lines(pages, site, text, max_ratio, min_pages), "boilerplate")
@@ -70,12 +69,8 @@ def drop_boilerplate(
         F.filter("__lines", lambda x: ~F.array_contains(F.col("__boilerplate"), _key(x)))
     )
     result = lines.withColumn("__kept", kept)
-    empty = ~F.exists("__kept", lambda x: F.trim(x) != "")
-    result = result.withColumn("__kept", F.when(empty, F.col("__lines")).otherwise(F.col("__kept")))
-    return result.withColumns(
-        {
-            text: F.array_join("__kept", "\n"),
-            "n_lines": F.coalesce(F.size("__lines"), F.lit(0)).cast("long"),
-            "n_dropped": F.coalesce(F.size("__lines") - F.size("__kept"), F.lit(0)).cast("long"),
-        }
-    ).drop("__site", "__boilerplate", "__lines", "__kept")
+    columns = {text: F.array_join("__kept", "\n")}
+    if with_counts:
+        columns["n_lines"] = F.coalesce(F.size("__lines"), F.lit(0)).cast("long")
+        columns["n_dropped"] = F.coalesce(F.size("__lines") - F.size("__kept"), F.lit(0)).cast("long")
+    return result.withColumns(columns).drop("__site", "__boilerplate", "__lines", "__kept")

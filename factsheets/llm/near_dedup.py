@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factsheets.llm.text import hashed_words, mix
+from factsheets.llm.text import hashed_words, mix, perhaps_among, without_ids
 from factsheets.session import materialize
 
 SHINGLE = 5
@@ -172,7 +172,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs ``a, b`` that are similar enough, by their full sets."""
         needed = materialize(pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct(), "needed")
-        sets = materialize(texts.join(needed, "doc", "left_semi").mapInArrow(_sets, "doc long, members binary"), "sets")
+        # A few sets too many do no harm: the joins below leave them out.
+        sets = materialize(perhaps_among(texts, "doc", needed).mapInArrow(_sets, "doc long, members binary"), "sets")
         left = sets.select(F.col("doc").alias("a"), F.col("members").alias("members_a"))
         right = sets.select(F.col("doc").alias("b"), F.col("members").alias("members_b"))
         return materialize(pairs.join(left, "a").join(right, "b").select("a", "b", "members_a", "members_b").mapInArrow(_similar(percent), "a long, b long"), "similar")
@@ -195,7 +196,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     groups = named.groupBy("band", "hash").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
     loose = named.join(groups.select("band", "hash"), ["band", "hash"]).select("of", "n", "component").distinct()
     apart = materialize(loose.join(classes.select("of", "odd"), "of"), "apart")
-    shingles = materialize(texts.join(apart.select(F.col("of").alias("doc")), "doc", "left_semi").mapInArrow(_members, "of long, shingle long"), "shingles")
+    members_of = perhaps_among(texts, "doc", apart.select(F.col("of").alias("doc"))).mapInArrow(_members, "of long, shingle long")
+    shingles = materialize(members_of, "shingles")
     # Shingles of one document only come first in that order; they need no place, only counting.
     several = shingles.join(shingles.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1"), "shingle")
     own = Window.partitionBy("of")
@@ -233,4 +235,4 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id; all columns stay."""
     others = materialize(near_duplicates(docs, doc_id, text, percent).where("not kept").select(doc_id), "near-duplicates")
-    return docs.join(others, doc_id, "left_anti")
+    return without_ids(docs, doc_id, others)

@@ -10,10 +10,12 @@ meets the bound or a round gains nothing.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 from string import punctuation
 
 import numpy as np
@@ -27,7 +29,6 @@ from factsheets.session import materialize
 CAPACITY = 4096
 END = 1  # id after each document
 PIECES_PER_PARTITION = 200_000
-ROUNDS = 6
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -47,7 +48,8 @@ class WordTokenizer:
         # A Spark task has one core; the library's own threads would take those of other tasks.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or r"(?!)")
         self.remember = remember
         self._forget()
 
@@ -66,7 +68,7 @@ class WordTokenizer:
         if new:
             # Most words with a full stop or the like are known without it.
             cores = {w: w.rstrip(punctuation) for w in new}
-            cores = {w: core if core[-1:].isalnum() else w for w, core in cores.items()}
+            cores = {w: core if core[-1:].isalnum() and not self.special.search(w) else w for w, core in cores.items()}
             tails = {w[len(core) :] for w, core in cores.items()}
             ordered = [w for w in tails.union(cores.values()) if w not in known]
             for word, found in zip(ordered, self.tokenizer.encode_batch_fast(ordered, add_special_tokens=False)):
@@ -171,7 +173,7 @@ def _pack(capacity: int, stage: int):
     return run
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, per_partition: int = PIECES_PER_PARTITION, rounds: int = ROUNDS) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, per_partition: int = PIECES_PER_PARTITION) -> DataFrame:
     """``pieces`` (``doc_id, piece, length`` and more) with ``sequence_id, offset``.
 
     Offsets of a sequence run gapless from 0.  Partitions hold about
@@ -180,7 +182,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, per_partition: int
     schema = f"{', '.join(f'`{n}` {t}' for n, t in pieces.dtypes)}, sequence_id long, offset long, settled boolean"
     done: list[DataFrame] = []
     open_sequences = None
-    for stage in range(rounds):
+    for stage in count():
         n = pieces.count()
         if not n and done:
             break
@@ -189,7 +191,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, per_partition: int
         packed = materialize(dealt.groupBy("part").applyInPandas(_pack(capacity, stage), schema), "packed")
         left = packed.where("not settled")
         now = left.select("sequence_id").distinct().count()
-        if parts == 1 or stage == rounds - 1 or now == open_sequences:
+        if parts == 1 or (open_sequences is not None and now >= open_sequences):
             done.append(packed)
             break
         open_sequences = now

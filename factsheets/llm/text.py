@@ -37,6 +37,37 @@ def in_chunks(df: DataFrame, key: str) -> DataFrame:
     return df.withColumn("chunk", chunk).repartition(n, "chunk")
 
 
+FILTER_WORDS = 1 << 18  # of 64 bits each: 2 MB, however many ids there are
+
+
+def _marked(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """``df`` with ``__marked``: false where ``key`` is surely not among ``ids``, true for all others.
+
+    A bit filter of fixed size is broadcast instead of the ids, so no row of
+    ``df`` is shuffled.  The fuller the filter, the more rows are true by chance.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(64 * FILTER_WORDS))
+    bit = F.pmod(place, F.lit(64)).cast("int")
+    word = F.floor(place / 64).cast("int")
+    ones = ids.select(word.alias("__word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("one"))
+    words = ones.groupBy("__word").agg(F.bit_or("one").alias("__bits"))
+    met = df.withColumns({"__word": word, "__bit": bit}).join(F.broadcast(words), "__word", "left")
+    marked = F.coalesce(F.getbit("__bits", "__bit") == 1, F.lit(False))
+    return met.withColumn("__marked", marked).drop("__word", "__bit", "__bits")
+
+
+def perhaps_among(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """All rows whose ``key`` is among ``ids`` (a column of the same name), and a few others by chance."""
+    return _marked(df, key, ids).where("__marked").drop("__marked")
+
+
+def without_ids(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is not among ``ids``; only rows that a bit filter leaves in doubt are joined."""
+    marked = _marked(df, key, ids)
+    doubtful = marked.where("__marked").drop("__marked").join(ids, key, "left_anti")
+    return marked.where("NOT __marked").drop("__marked").unionByName(doubtful)
+
+
 def powers(base: int, n: int) -> np.ndarray:
     """``base`` to the powers 0..n-1, modulo 2**64."""
     out = np.full(n, base, np.uint64)

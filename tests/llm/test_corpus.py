@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from factsheets.llm import decontamination, language_id, language_model, line_dedup, near_dedup, neighbours, packing, pseudonyms, suffix_dedup, warc
+from factsheets.llm import decontamination, language_id, language_model, line_dedup, near_dedup, neighbours, packing, pseudonyms, suffix_dedup, text, warc
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, hash long, size int"
 SYLLABLES = {"xx": ["ka", "lo", "mi", "tu", "ra"], "yy": ["ben", "dorf", "stig", "welt", "grun"]}
@@ -238,7 +238,7 @@ def test_boilerplate_lines(spark):
     rows = [(i, f"menu\nown line {i}\n\nmore {i}", "a") for i in range(20)] + [(20, "menu", "a"), (21, "menu\nx", "b"), (22, None, "a"), (23, "menu", None), (24, "", "a")]
     got = {r["doc_id"]: r for r in line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert got[3]["text"] == "own line 3\n\nmore 3" and (got[3]["n_lines"], got[3]["n_dropped"]) == (4, 1)
-    assert [got[i]["text"] for i in (20, 21, 22, 23, 24)] == ["menu", "menu\nx", None, "menu", ""]
+    assert [got[i]["text"] for i in (20, 21, 22, 23, 24)] == ["", "menu\nx", None, "menu", ""]
 
 
 def test_boilerplate_lines_of_a_small_site(spark):
@@ -247,6 +247,25 @@ def test_boilerplate_lines_of_a_small_site(spark):
     assert {r["doc_id"]: r["text"] for r in got} == {i: f"own line {i}" for i in range(10)}
 
 
+def test_rare_copied_languages_are_learned(spark):
+    rows = [(f"{word} " * 40, word) for word in ("ka", "ben", "zu", "wo") for _ in range(900)]
+    network = language_id.train_on(spark.createDataFrame(rows, "text string, lang string"), per_language=1)
+    assert network.labels == ["ben", "ka", "wo", "zu"]
+
+
+def test_benchmark_without_words(spark, docs):
+    for items in ([], [(1, None), (2, " . ")]):
+        found = decontamination.benchmark_overlap(docs, spark.createDataFrame(items, "item_id long, text string"))
+        assert found.where("contaminated OR n_hit > 0").count() == 0 and found.count() == docs.count()
+
+
+def test_bit_filter(spark):
+    rows, ids = spark.range(5000).withColumnRenamed("id", "doc"), spark.range(0, 5000, 7).withColumnRenamed("id", "doc")
+    kept = {r["doc"] for r in text.perhaps_among(rows, "doc", ids).collect()}
+    assert set(range(0, 5000, 7)) <= kept and len(kept) < 800
+    assert sorted(r["doc"] for r in text.without_ids(rows, "doc", ids).collect()) == [i for i in range(5000) if i % 7]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     results = [suffix_dedup.remove_repeated_passages(none), near_dedup.near_duplicates(none), packing.pack_documents(none), line_dedup.drop_boilerplate(none)]
