@@ -21,7 +21,7 @@ def identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the lines that their source repeats."""
-    cleaned = line_dedup.drop_boilerplate(docs)
+    cleaned = line_dedup.drop_boilerplate(docs, with_counts=False)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast("long"))
     return cleaned.select(docs.columns)
