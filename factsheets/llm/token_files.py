@@ -21,6 +21,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 from string import punctuation
 
 import numpy as np
@@ -39,6 +40,7 @@ LOW = np.uint64(1 << 31)  # a coder's state stays at or above it
 CODERS = 2048
 BLOCK_TOKENS = 1 << 20
 FILE_TOKENS = 1 << 24
+TEXT_SLICE = 1 << 20  # characters encoded together
 
 
 class ByteTokenizer:
@@ -88,28 +90,25 @@ class ByteTokenizer:
             return [first, *(" " + w for w in words)]
         return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
-    def ids(self, text: str) -> bytes:
-        """Ids as little-endian unsigned numbers, of 16 bits if the vocabulary is small enough, else of 32."""
-        if not text:
-            return b""
-        known, pieces = self.known, self._pieces(text)
-        if len(known) > self.remember:
-            known.clear()
-        new = set(pieces).difference(known)
-        if new:
-            parts: dict[str, tuple[str, str]] = {}
-            for piece in new:
-                if self.alone.search(piece) or piece[-1:].isspace():
-                    known[piece] = self._encode(piece)
-                else:
-                    core = piece.rstrip(punctuation)
-                    core = core if core[-1:].isalnum() else piece
-                    parts[piece] = core.removeprefix("\n"), piece[len(core) :]
-            self._learn(list({p for pair in parts.values() for p in pair if p}.difference(known)))
-            known[""] = b""
-            for piece, (core, tail) in parts.items():
-                known[piece] = (self.line if piece[:1] == "\n" else b"") + known[core] + known[tail]
-        return b"".join([known[p] for p in pieces])
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned numbers, of 16 bits if the vocabulary is small enough, else of 32."""
+        cut = [self._pieces(t) if t else [] for t in texts]
+        if len(self.known) > self.remember:  # frequent words were mostly met early, so the first half stays
+            self.known = dict(islice(self.known.items(), self.remember // 2))
+        known = self.known
+        parts: dict[str, tuple[str, str]] = {}
+        for piece in set().union(*cut).difference(known):
+            if self.alone.search(piece) or piece[-1:].isspace():
+                known[piece] = self._encode(piece)
+            else:
+                core = piece.rstrip(punctuation)
+                core = core if core[-1:].isalnum() else piece
+                parts[piece] = core.removeprefix("\n"), piece[len(core) :]
+        self._learn(list({p for pair in parts.values() for p in pair if p}.difference(known)))
+        known[""] = b""
+        for piece, (core, tail) in parts.items():
+            known[piece] = (self.line if piece[:1] == "\n" else b"") + known[core] + known[tail]
+        return [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
 
 
 @lru_cache(maxsize=1)
@@ -125,10 +124,15 @@ def token_ids(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str
         encoder = _tokenizer(tokenizer)
         last = array(encoder.code, [end]).tobytes()
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                found = [encoder.ids(t.as_py() or "") + last for t in part[1]]
-                yield pa.RecordBatch.from_arrays([part[0], pa.array(found, pa.binary())], ["doc_id", "ids"])
+            texts: list[str] = []
+            first = size = 0
+            for at, content in enumerate(batch[1], 1):
+                texts.append(content.as_py() or "")
+                size += len(texts[-1])
+                if size > TEXT_SLICE or at == batch.num_rows:
+                    found = [ids + last for ids in encoder.encode(texts)]
+                    yield pa.RecordBatch.from_arrays([batch[0].slice(first, len(texts)), pa.array(found, pa.binary())], ["doc_id", "ids"])
+                    texts, first, size = [], at, 0
 
     return docs.select(F.col(doc_id).cast("long"), F.col(text).cast("string")).mapInArrow(run, "doc_id long, ids binary")
 

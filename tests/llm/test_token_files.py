@@ -29,7 +29,7 @@ def test_ids_are_those_of_the_tokenizer(tokenizer):
     texts += [" ".join(rng.choices(["it's", "end.", "(a)", "b\nc", "<|endoftext|>", "x<|endoftext|>.", "...", "'s", "é!", "12,", "½.", "\n", "", "\u200d."], k=20)) for _ in range(200)]
     small = T.ByteTokenizer(tokenizer, remember=5)
     for encoder in (T.ByteTokenizer(tokenizer), small):
-        assert [np.frombuffer(encoder.ids(t), encoder.code).tolist() for t in texts] == [np.frombuffer(x[:-4], "<u4").tolist() for x in expected(texts, tokenizer)]
+        assert [np.frombuffer(ids, encoder.code).tolist() for part in (texts[:50], texts[50:]) for ids in encoder.encode(part)] == [np.frombuffer(x[:-4], "<u4").tolist() for x in expected(texts, tokenizer)]
 
 
 @pytest.mark.parametrize("n", [0, 1, 5, 2048, 50_001])
