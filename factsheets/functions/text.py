@@ -86,6 +86,28 @@ def may_be_misread(source: Column) -> Column:
     return ~printed.rlike(r"\A[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?\z")
 
 
+def printed_number(source: Column) -> Column:
+    """The number that a text prints, with its sign and decimal comma; null if that cannot be told.
+
+    ``%`` and footnote marks do not count.  A minus sign of either kind and
+    parentheses make a number negative.  Commas before groups of three digits
+    separate thousands; any other single comma is a decimal sign.
+    """
+    printed = strip(F.regexp_replace(source, "[%¹]", ""))
+    in_parentheses, signed = printed.rlike(r"\A\([^()]*\)\z"), printed.rlike(r"\A[+−-]")
+    bare = (
+        F.when(in_parentheses, F.substr(printed, F.lit(2), F.length(printed) - 2))
+        .when(signed, F.substr(printed, F.lit(2)))
+        .otherwise(printed)
+    )
+    size = (
+        F.when(bare.rlike(r"\A([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?\z"), F.translate(bare, ",", ""))
+        .when(bare.rlike(r"\A[0-9]+,[0-9]+\z"), F.translate(bare, ",", "."))
+        .try_cast("double")
+    )
+    return F.when(printed.rlike(r"\A[(−-]"), -size).otherwise(size)
+
+
 def clean_label(col: Column) -> Column:
     """Statistics label without its unit and footnote marks.
 
@@ -104,6 +126,11 @@ def first_date(col: Column) -> Column:
     return F.regexp_substr(col, F.lit(_DATE_SHAPE))
 
 
+def stated_date(col: Column) -> Column:
+    """The date-shaped text that follows the leftmost "as at" (any case) with a date behind it, else null."""
+    return F.nullif(F.regexp_extract(col, rf"[Aa][Ss] [Aa][Tt](?U)\s*({_DATE_SHAPE})", 1), F.lit(""))
+
+
 def to_period(col: Column) -> Column:
     """``YYYY-MM`` of a date text, or null when it is no real calendar date.
 

@@ -210,6 +210,36 @@ def _is_valid(is_stat: Column, r: Column) -> Column:
 SOURCES = ("value_source", "bench_source")
 
 
+def name_kind() -> Column:
+    """Kind of the names that a table of ``table_kind`` holds; any other kind stays as it is."""
+    kind = F.col("table_kind")
+    for table, names in NAME_KIND.items():
+        kind = F.when(F.col("table_kind") == table, names).otherwise(kind)
+    return kind
+
+
+def other_readings(tables: DataFrame) -> DataFrame:
+    """The names that each classified table gives when read as a kind it was not given.
+
+    One row per valid row: the table's place and ``table_kind``, ``read_as``,
+    the ``kind`` of the names, ``n_rows`` valid in all, ``valid_no`` and ``name``.
+    """
+
+    def names(is_stat: Column) -> Column:
+        read = F.transform("table", lambda cells, i: _read_row(is_stat, cells, i, False))
+        return F.transform(F.filter(read, lambda r: _is_valid(is_stat, r)), lambda r: r["name"])
+
+    def readings(exposures: Column) -> Column:
+        found = {PORTFOLIO_STATS: names(F.lit(True)), COUNTRY_DURATION: exposures, FX_WEIGHTS: exposures}
+        return F.array(*(F.struct(F.lit(t).alias("read_as"), F.lit(NAME_KIND[t]).alias("kind"), n.alias("names")) for t, n in found.items()))
+
+    # Countries and currencies are read alike; the one-element list makes that happen once.
+    both = F.flatten(F.transform(F.array(names(F.lit(False))), readings))
+    place = ["doc_id", "page_no", "table_no", "table_kind"]
+    other = tables.select(*place, F.inline(both)).where(~F.col("read_as").eqNullSafe(F.col("table_kind")))
+    return other.select(*place, "read_as", "kind", F.size("names").cast("long").alias("n_rows"), F.posexplode("names").alias("valid_no", "name"))
+
+
 def valid_rows(
     sheets: DataFrame, keep: tuple[str, ...] = ("doc_id",), with_documents: bool = False, with_source: bool = False
 ) -> DataFrame:
@@ -227,17 +257,11 @@ def valid_rows(
     is_stat = F.col("table_kind") == PORTFOLIO_STATS
     read = F.transform("table", lambda cells, i: _read_row(is_stat, cells, i, with_source))
     valid = F.filter(read, lambda r: _is_valid(is_stat, r))
-    kind = (
-        F.when(is_stat, F.lit("stat"))
-        .when(F.col("table_kind") == COUNTRY_DURATION, F.lit("country"))
-        .when(F.col("table_kind") == FX_WEIGHTS, F.lit("currency"))
-        .otherwise(F.col("table_kind"))
-    )
     if with_documents:
         empty = [("name", "string"), ("value", "double"), ("bench", "double"), *((c, "string") for c in SOURCES if with_source)]
         marker = F.array(F.struct(F.lit(-1).alias("row_no"), *(F.lit(None).cast(t).alias(c) for c, t in empty)))
         valid = F.when(F.col("table_kind") == DOCUMENT, marker).otherwise(valid)
-    return tables.select(*keep, kind.alias("kind"), "table_place", "page_no", "table_no", F.inline(valid))
+    return tables.select(*keep, name_kind().alias("kind"), "table_place", "page_no", "table_no", F.inline(valid))
 
 
 def row_list() -> Column:

@@ -313,6 +313,46 @@ def retry_downloads(pages: DataFrame, captures: DataFrame, funds: DataFrame, dec
     return A.retry_downloads(outcomes_of(A.card_elements(pages), captures, funds), readable)
 
 
+def follow_cards(
+    pages: DataFrame, captures: DataFrame, funds: DataFrame, code_book: DataFrame, decoder: DEC.Decoder = DEC.json_pages
+) -> DataFrame:
+    """Where every matching card stopped on its way to the series.
+
+    ``page_id, card_pos, stage, file_name, period, n_observations``.  ``stage``
+    is the download's outcome unless that worked; ``repeated`` or
+    ``overwritten`` if another card's file took the name, with the same bytes
+    or others; else the status of the stored document.  Payloads are compared
+    by digest, and only stored ones are moved and decoded.
+    """
+    outcomes, winners, _ = _followed_cards(pages, captures, funds)
+    files = A.with_content(winners, captures).select(F.col("file_name").alias("doc_id"), "fund_code", "content")
+    sheets = materialize(DEC.decode_documents(files, decoder, keep=("fund_code",)), "decoded")
+    counts = X.long_observations(sheets, funds, code_book).groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+    stored = D.document_status(sheets).join(counts, "doc_id", "left").select(F.col("doc_id").alias("file_name"), "status", "period", "n")
+
+    digests = captures.select("capture_id", F.sha2("content", 256).alias("content"))
+    won = A.with_content(winners, digests).select(
+        "file_name", F.col("page_id").alias("_page"), F.col("card_pos").alias("_card"), F.col("content").alias("_digest")
+    )
+    ok = F.col("outcome") == A.OUTCOME_OK
+    named = A.with_content(A.with_file_name(outcomes.where(ok)), digests).join(won.join(stored, "file_name"), "file_name")
+    is_winner = (F.col("page_id") == F.col("_page")) & (F.col("card_pos") == F.col("_card"))
+    same = F.when(F.col("content").eqNullSafe(F.col("_digest")), "repeated").otherwise("overwritten")
+    followed = named.select(
+        "page_id",
+        "card_pos",
+        F.when(is_winner, F.col("status")).otherwise(same).alias("stage"),
+        "file_name",
+        F.when(is_winner & (F.col("status") == D.OK), F.col("period")).alias("period"),
+        F.when(is_winner, F.coalesce("n", F.lit(0))).otherwise(0).cast("long").alias("n_observations"),
+    )
+    nothing = F.lit(None).cast("string")
+    stopped = outcomes.where(~ok).select(
+        "page_id", "card_pos", F.col("outcome").alias("stage"), nothing.alias("file_name"), nothing.alias("period"), F.lit(0).cast("long").alias("n_observations")
+    )
+    return followed.unionByName(stopped)
+
+
 def refresh_from_pages(
     spark: SparkSession,
     pages: DataFrame,

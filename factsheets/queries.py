@@ -22,6 +22,7 @@ from factsheets.plans import extraction as X
 from factsheets.plans import jobs as J
 from factsheets.plans import registry as R
 from factsheets.plans import reports as RP
+from factsheets.plans import reviews as RV
 from factsheets.plans import series as SR
 from factsheets.session import new_run_dir, published_place
 from factsheets.sources import decode as DEC
@@ -332,6 +333,42 @@ def trace_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.trace_observations(S.decoded_sheets(spark, tables_dir), S.funds(spark, tables_dir), S.code_book(spark, tables_dir))
 
 
+def _extracted_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return S.decoded_sheets(spark, tables_dir), S.funds(spark, tables_dir), S.code_book(spark, tables_dir)
+
+
+def correct_misread_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations whose sign or decimal comma was lost, with the number printed."""
+    return RV.correct_misread_numbers(trace_observations(spark, tables_dir))
+
+
+def refile_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations to move to the month printed after "as at"."""
+    return RV.refile_observations(*_extracted_tables(spark, tables_dir))
+
+
+def series_vintages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The revision history of all series, written and read back."""
+    out = new_run_dir(spark, "series_vintages")
+    RV.series_vintages(*_extracted_tables(spark, tables_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def position_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Countries and currencies that entered or left each fund, and positions that rose or fell."""
+    return RV.position_changes(_extraction(spark, tables_dir).observations)
+
+
+def audit_table_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which rows of the recognised tables reached the series, and why the others did not."""
+    return RV.audit_table_rows(*_extracted_tables(spark, tables_dir))
+
+
+def missed_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tables that list known names although they were classified otherwise or not at all."""
+    return RV.missed_tables(S.decoded_sheets(spark, tables_dir), S.code_book(spark, tables_dir))
+
+
 def consensus_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many funds are over- or underweight each country and currency, month by month, and by how much."""
     return RP.consensus_positions(_extraction(spark, tables_dir).observations)
@@ -502,6 +539,13 @@ def retry_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.retry_downloads(S.fund_pages(spark, tables_dir), S.http_captures(spark, tables_dir), S.funds(spark, tables_dir))
 
 
+def follow_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every listed factsheet stopped on its way from the web page to the series."""
+    return J.follow_cards(
+        S.fund_pages(spark, tables_dir), S.http_captures(spark, tables_dir), S.funds(spark, tables_dir), S.code_book(spark, tables_dir)
+    )
+
+
 def collect_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Acquisition run: the factsheet files collected from pages and captures."""
     run = J.collect_documents(

@@ -166,3 +166,28 @@ def test_refresh_from_pages(spark, case):
             want[(file_name, code)] = (period, value)
     got = {(r["doc_id"], r["series_code"]): (r["period"], r["value"]) for r in Q.refresh_from_pages(spark, folder).collect()}
     assert got == want
+
+
+def test_follow_cards(spark, case):
+    import brute
+
+    folder, _, captures, funds, _, matching = case
+    by_url, book = B.latest(captures), brute.Book(rows_of(folder, "code_book"))
+    want, files = {}, {}
+    for key, (fund, name, date, url) in sorted(matching.items()):
+        outcome, _, content = B.outcome(url, funds[fund]["link_template"], by_url)
+        want[key] = (outcome, None, None, 0)
+        if outcome == "ok":
+            files.setdefault(f"{fund}/{B.safe_filename(name, date)}", []).append((key, fund, content))
+    for file_name, cards in files.items():
+        last, fund, stored = cards[-1]
+        for key, _, content in cards[:-1]:
+            want[key] = ("repeated" if content == stored else "overwritten", file_name, None, 0)
+        pages = B.json_pages(stored or b"")
+        doc = {"fund_code": fund, "pages": pages, "error": None if pages is not None else "unreadable"}
+        status, _, period = brute.status_of(doc)
+        n = len(brute.observations(doc, book, "")) if status == "ok" else 0
+        want[last] = (status, file_name, period, n)
+    rows = Q.follow_cards(spark, folder).collect()
+    got = {(r["page_id"], r["card_pos"]): (r["stage"], r["file_name"], r["period"], r["n_observations"]) for r in rows}
+    assert got == want and len(rows) == len(want)
