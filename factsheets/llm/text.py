@@ -25,15 +25,15 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 CHUNKS_PER_PARTITION = 3
 
 
-def in_chunks(df: DataFrame, key: str) -> DataFrame:
+def in_chunks(df: DataFrame, key: str, at_least: int = 0) -> DataFrame:
     """``df`` shuffled once by ``chunk``, a number that follows from ``key``.
 
     A chunk is what one Python call holds in memory; ``spark.sql.shuffle.partitions``
-    sets their number.  Grouping by ``chunk`` afterwards needs no further
+    sets their number, unless the caller knows that the data need more.  Grouping by ``chunk`` afterwards needs no further
     shuffle, and several uses in one query share this one.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunk = F.pmod(F.xxhash64(key), F.lit(CHUNKS_PER_PARTITION * n)).cast("int")
+    chunk = F.pmod(F.xxhash64(key), F.lit(max(CHUNKS_PER_PARTITION * n, at_least))).cast("int")
     return df.withColumn("chunk", chunk).repartition(n, "chunk")
 
 

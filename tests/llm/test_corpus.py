@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from table_files import data_dir
 
 import corpus_pipeline
 from factsheets.llm import decontamination, language_id, language_model, line_dedup, near_dedup, neighbours, packing, pseudonyms, suffix_dedup, text, warc
@@ -210,9 +211,24 @@ def test_infrequent_words_predict_their_own_kind(spark):
     assert np.mean(same) > np.mean(mixed) + 0.1
 
 
-def test_model_rows_are_normalised():
-    pairs = np.random.default_rng(1).integers(0, 9, (12, 12))
-    assert np.allclose((10 ** language_model.train_log_bilinear(pairs, steps=20)).sum(1), 1)
+def test_probabilities_add_up_to_one(docs):
+    training = docs.selectExpr("doc_id AS doc", "encode(text, 'UTF-8') AS text")
+    counts = language_model.count_words(training)
+    model = language_model.learn_model(training, counts)
+    rows = counts.toArrow()
+    words = np.append(rows["word"].to_numpy().view(np.uint64), np.uint64(12345))  # the last one was never seen
+    n = np.append(rows["n"].to_numpy(), 0)
+    _, after = model.vocabulary.classes(words)
+    for gains in model.gains:
+        assert (model.share(n) * 10 ** gains[after]).sum() == pytest.approx(1)
+
+
+def test_context_helps_on_held_out_texts(spark):
+    for size in ("sf0.001", "sf0.01"):
+        table = spark.read.parquet(f"{data_dir(size)}/documents.parquet")
+        held = language_model.score_documents(table, "doc_id % 10 != 0").where("doc_id % 10 = 0")
+        base, score = held.selectExpr("sum(base_score)", "sum(score)").first()
+        assert score > base
 
 
 def test_archives_and_salvage(spark, tmp_path):
