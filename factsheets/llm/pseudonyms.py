@@ -20,13 +20,17 @@ EMAIL = r"(?<![\w.%+-])[A-Za-z0-9][\w.%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+
 ACCESS_KEY = r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])"
 CREDENTIAL = r"(?i:(?:password|passwd|token|secret|api_key)\s?[=:]\s?\"?)[A-Za-z0-9+/_-]{8,}+"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
-DATE = r"(?<![\d/-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})(?![\d/-])"
+DATE = r"(?<![\d/-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|(?<!\.)\d{2}\.\d{2}\.\d{4}(?!\.\d))(?![\d/-])"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-PHONE = r"(?<![\w-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])"
+GROUPED = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+INTERNATIONAL = r"\+\d(?:[ .-]?\d){7,14}"  # any grouping
+UNGROUPED = r"[2-9]\d{2}[2-9]\d{6}"  # area code and number, as North America gives them out
+PHONE = rf"(?<![\w-])(?:{GROUPED}|{INTERNATIONAL}|{UNGROUPED})(?![\w-])"
 CARD = r"(?<![\w-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w-])"
 ANY = "|".join((EMAIL, ACCESS_KEY, CREDENTIAL, ADDRESS, DATE, SOCIAL, PHONE, CARD))
 
 FIRST_DAY, DAYS = "1900-01-01", (17, 4297)  # the days of 1900 to 2099, as a product of two numbers
+WALK = 64  # steps to a day after the 12th; two usually do, and more than 60 have a chance below 10**-24
 
 
 def _number(key: str, kind: str, *parts: Column) -> Column:
@@ -115,14 +119,23 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """A real day of 1900 to 2099 becomes another in the same notation (a day-first one if possible)."""
-    result = value
-    for form in ("MM/dd/yyyy", "dd/MM/yyyy", "yyyy-MM-dd"):
-        day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), F.lit(FIRST_DAY).cast("date"))
-        moved = permuted_number(day.cast("long"), DAYS, key, "date").cast("int")
-        shape = r"^\d{4}-" if form[0] == "y" else r"^\d{2}/"
+    """A real day of 1900 to 2099 becomes another in the same notation.
+
+    Dates with slashes are read day first if that gives a day.  The others,
+    month first, have a day after the 12th and get another such day: they are
+    permuted again until one comes, so no two dates share a pseudonym.
+    """
+    first, result = F.lit(FIRST_DAY).cast("date"), value
+    move = lambda day: permuted_number(day.cast("long"), DAYS, key, "date").cast("int")
+    late = lambda day: F.dayofmonth(F.date_add(first, day)) > 12
+    shapes = {"MM/dd/yyyy": r"^\d{2}/", "dd/MM/yyyy": r"^\d{2}/", "dd.MM.yyyy": r"^\d{2}\.", "yyyy-MM-dd": r"^\d{4}-"}
+    for form, shape in shapes.items():
+        day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), first)
+        moved = move(day)
+        if form == "MM/dd/yyyy":
+            moved = F.aggregate(F.sequence(F.lit(1), F.lit(WALK)), moved, lambda d, _: F.when(late(d), d).otherwise(move(d)))
         known = value.rlike(shape) & day.between(0, DAYS[0] * DAYS[1] - 1)
-        result = F.when(known, F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), moved), form)).otherwise(result)
+        result = F.when(known, F.date_format(F.date_add(first, moved), form)).otherwise(result)
     return result
 
 

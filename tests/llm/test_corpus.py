@@ -1,5 +1,6 @@
 """Corpus operators against brute-force versions, round trips and held-out documents, odd rows included."""
 
+import datetime as dt
 import hashlib
 import os
 import random
@@ -174,6 +175,24 @@ def test_contamination(spark, docs, texts):
     assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"], r["contaminated"]) for r in got} == want
 
 
+def test_no_two_dates_share_a_pseudonym(spark):
+    days = [dt.date(2000, 1, 1) + dt.timedelta(i) for i in range(0, 7305, 2)]
+    dates = sorted({d.strftime(form) for d in days for form in ("%m/%d/%Y", "%d/%m/%Y", "%d.%m.%Y", "%Y-%m-%d")})
+    rows = pseudonyms.pseudonymize(spark.createDataFrame([(d,) for d in dates], "text string").repartition(4), "k").collect()
+    assert len({r["text"] for r in rows}) == len(dates)
+    assert Counter(re.sub(r"\d", "0", r["text"]) for r in rows) == Counter(re.sub(r"\d", "0", d) for d in dates)
+
+
+def test_numbers_and_dates_in_other_notations(spark):
+    # These numbers are made up for the test.
+    found = ["+49 30 90182000", "+12125550100", "2125550100", "31.12.2024", "+44 20 7946 0958", "(212) 555-0100"]
+    other = ["1700000000", "1.12.2024.7", "10.12.2024.7", "12345", "99.99.2024", "+1 234"]
+    rows = spark.createDataFrame([(f"a {v}. b", v in found) for v in found + other], "text string, personal boolean")
+    for before, after in zip(rows.collect(), pseudonyms.pseudonymize(rows, "k").collect()):
+        assert (after["n_replaced"] == 1 and after["text"] != before["text"]) == before["personal"], before
+        assert re.sub(r"\d", "0", after["text"]) == re.sub(r"\d", "0", before["text"])
+
+
 def test_languages_of_held_out_documents(docs):
     network = language_id.train_on(docs.where("doc_id % 3 != 0"))
     got = {r["doc_id"]: r for r in language_id.identify_languages(docs, network).collect()}
