@@ -87,6 +87,23 @@ def test_words_are_encoded_as_in_whole_texts():
         assert np.frombuffer(encoder.ids(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_texts_are_encoded_together():
+    encoder = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    whole, calls = encoder.tokenizer, []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            calls.append(len(texts))
+            return whole.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counted()
+    # Words made up for the test; some change their length or kind in lower case.
+    texts = ["", "zorblat quinx", "\u0130zmirq \u01c5ab", "\xaa\xba x\xb2 \u1100\u1161", "quinx, zorb3lat"] * 20
+    want = [whole.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == want
+    assert len(calls) <= 2
+
+
 def test_packing(docs, texts):
     from tokenizers import Tokenizer
 
