@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from table_files import data_dir
@@ -104,6 +105,24 @@ def test_texts_are_encoded_together():
     assert len(calls) <= 2
 
 
+@pytest.mark.parametrize("step", ["neighbours", "pairs", "counts"])
+def test_language_model_reads_texts_in_parts(monkeypatch, step):
+    sizes, hashed = [], language_model.hashed_words
+    monkeypatch.setattr(language_model, "hashed_words", lambda texts: sizes.append(len(texts)) or hashed(texts))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2500)), pa.array([b"one two one"] * 2500)], ["doc", "text"])
+    words = np.unique(hashed([b"one two"])[0])
+    classes = np.array([2, 3], np.int16)
+    vocabulary = language_model.Vocabulary(words, np.array([2, 1]), classes, classes)
+    run = {
+        "neighbours": language_model._sum_neighbours(vocabulary, words, (np.ones((4, 2)), np.ones((4, 2)))),
+        "pairs": language_model._count_pairs(vocabulary, 4),
+        "counts": language_model._count,
+    }[step]
+    found = pa.Table.from_batches(run(iter([batch, batch.slice(0, 0)])))
+    assert sum(found["n"].to_pylist()) == 2500 * (3 if step == "neighbours" else 4)
+    assert max(sizes) <= 1000
+
+
 def test_packing(docs, texts):
     from tokenizers import Tokenizer
 
