@@ -83,3 +83,16 @@ def test_no_documents(spark, tokenizer, tmp_path):
     none = spark.createDataFrame([], "doc_id long, text string")
     files = T.store_documents(none, f"{tmp_path}/none", tokenizer)
     assert files.count() == T.read_token_files(spark, f"{tmp_path}/none", files).count() == 0
+
+
+def test_plain_words_are_not_searched_for_special_tokens(tokenizer):
+    encoder, searched = T.ByteTokenizer(tokenizer), []
+
+    class Noted:
+        def search(self, piece):
+            searched.append(piece)
+
+    encoder.alone = Noted()
+    found = encoder.encode(["zorb quinx\nzorb, 3"])[0]
+    assert np.frombuffer(found, encoder.code).tolist() == encoder.tokenizer.encode("zorb quinx\nzorb, 3", add_special_tokens=False).ids
+    assert " quinx" not in searched and " 3" in searched
