@@ -119,7 +119,7 @@ def table_kind_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_number(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every table cell read as a number the lossy way."""
     rows = TB.explode_rows(TB.explode_tables(_all_rows(spark, tables_dir)))
-    cells = rows.select(*POSITION, F.posexplode("cells").alias("cell_no", "cell")).distinct()
+    cells = TB.by_document(rows.select(*POSITION, F.posexplode("cells").alias("cell_no", "cell"))).distinct()
     return cells.withColumn("cell_no", F.col("cell_no").cast("int")).withColumn("value", T.clean_number(F.col("cell")))
 
 

@@ -46,3 +46,12 @@ def test_latest_capture_leaves_payloads_out(spark, capsys):
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan)
     capture_schemas = [s for s in schemas if "capture_id" in s]
     assert capture_schemas and all("content:binary" not in s for s in capture_schemas)
+
+
+def test_cells_are_aggregated_by_document_only(spark, capsys):
+    plan = plan_of(Q.clean_number(spark, data_dir("sf0.001")), capsys)
+    # Nothing is aggregated before the rows are dealt out by document, so no task holds all cells of a file split.
+    # The tree lists operators from the last to the first.
+    tree = plan.split("\n\n")[0]
+    assert "Exchange" in tree and "Aggregate" not in tree[tree.index("Exchange") :]
+    assert "hashpartitioning(doc_id" in plan
