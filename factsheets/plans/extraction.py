@@ -7,10 +7,9 @@ Plan shape, for a corpus of any size:
    (a broadcast join with the small fund catalogue), and reads the valid
    rows of the classified tables.  Nothing is shuffled and each row's pages
    are read once.
-2. An aggregation on each row's document, name and position removes the
-   rows of repeated copies; its map-side phase collapses copies before the
-   shuffle, so a document delivered many times costs no more shuffle than
-   one delivered once.  The result is then partitioned by document once.
+2. The small rows are partitioned by document once, so a task holds those of
+   one part of the documents only.  An aggregation on each row's document,
+   name and position then removes the rows of repeated copies.
 3. Per-name, per-code and per-document aggregations follow on the small
    extracted rows.  Names map to codes through broadcast joins with the
    code book.

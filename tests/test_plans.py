@@ -48,10 +48,11 @@ def test_latest_capture_leaves_payloads_out(spark, capsys):
     assert capture_schemas and all("content:binary" not in s for s in capture_schemas)
 
 
-def test_cells_are_aggregated_by_document_only(spark, capsys):
-    plan = plan_of(Q.clean_number(spark, data_dir("sf0.001")), capsys)
-    # Nothing is aggregated before the rows are dealt out by document, so no task holds all cells of a file split.
-    # The tree lists operators from the last to the first.
-    tree = plan.split("\n\n")[0]
-    assert "Exchange" in tree and "Aggregate" not in tree[tree.index("Exchange") :]
-    assert "hashpartitioning(doc_id" in plan
+@pytest.mark.parametrize("name", ["clean_number", "latest_value_per_series"])
+def test_rows_are_aggregated_by_document_only(spark, capsys, name):
+    plan = plan_of(getattr(Q, name)(spark, data_dir("sf0.001")), capsys)
+    # Nothing is aggregated before the rows are dealt out by document, so no task holds all rows of a file split.
+    # The details list operators in the order in which rows pass them.
+    details = plan[plan.index("\n(1) ") :]
+    assert "Aggregate" not in details[: details.index("REPARTITION_BY_NUM")]
+    assert re.search(r"hashpartitioning\(doc_id#\d+, \d+\), REPARTITION_BY_NUM", details)
