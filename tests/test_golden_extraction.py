@@ -15,6 +15,7 @@ from factsheets.operators import documents as D
 from factsheets.plans import extraction as X
 from factsheets.plans import jobs as J
 from factsheets.plans import registry as R
+from factsheets.sources.published import published_path
 from factsheets.sources.tables import PAGES_TYPE
 
 PREFIX = "TST.FUND01"
@@ -162,7 +163,7 @@ def test_write_report(spark, inputs, tmp_path):
     out = str(tmp_path / "report")
     rows = {r["output"]: r["n_rows"] for r in J.write_report(spark, sheets, funds, book, out).collect()}
     assert rows == {"data": 3, "new_measures": 3, "data_text": 5}
-    text = [r["value"] for r in spark.read.text(f"{out}/data_text/fund_code=FUND01").collect()]
+    text = [r["value"] for r in spark.read.text(f"{published_path(spark, out)}/data_text/fund_code=FUND01").collect()]
     assert text[0].startswith("Time Period,TST.FUND01.PORTSTST.YIELD.M,")
     assert text[1].startswith(",Portfolio stats: Yield to maturity,")
     assert text[2].startswith("2025-01,")
