@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from factsheets.operators import acquisition as A
 from factsheets.operators import codes as C
 from factsheets.operators import documents as D
-from factsheets.operators.tables import DOCUMENT
+from factsheets.operators.tables import DOCUMENT, by_document
 from factsheets.plans import extraction as X
 from factsheets.plans import registry as R
 from factsheets.plans import reports as RP
@@ -492,6 +492,6 @@ def upsert_loaded_series(
     """
     current = X.long_observations(sheets, funds, code_book)
     extracted = D.document_status(sheets).where("status = 'ok'").select("doc_id").distinct()
-    kept = loaded.distinct().join(extracted, "doc_id", "left_anti")
+    kept = by_document(loaded).distinct().join(extracted, "doc_id", "left_anti")
     fresh = current.withColumn("loaded_at", F.current_timestamp())
     return publish_table(kept.unionByName(fresh.select(*kept.columns)), place)

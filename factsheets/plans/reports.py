@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factsheets.operators.documents import OK
+from factsheets.operators.tables import by_document
 
 
 def series_coverage_by_fund(observed: DataFrame) -> DataFrame:
@@ -148,8 +149,8 @@ def stale_loaded_values(loaded: DataFrame, current: DataFrame, documents_ok: Dat
     outer join on ``(doc_id, series_code)`` gives ``changed``, ``added``
     and ``removed`` rows, equal pairs none.
     """
-    old = loaded.select("doc_id", "series_code", F.col("value").alias("loaded_value")).distinct()
-    scope = documents_ok.select("doc_id").distinct().join(old.select("doc_id").distinct(), "doc_id")
+    old = by_document(loaded.select("doc_id", "series_code", F.col("value").alias("loaded_value"))).distinct()
+    scope = documents_ok.select("doc_id").distinct().join(loaded.select("doc_id").distinct(), "doc_id")
     old = old.join(scope, "doc_id", "left_semi")
     new = current.select("doc_id", "series_code", F.col("value").alias("current_value")).join(
         scope, "doc_id", "left_semi"

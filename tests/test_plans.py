@@ -56,3 +56,16 @@ def test_rows_are_aggregated_by_document_only(spark, capsys, name):
     details = plan[plan.index("\n(1) ") :]
     assert "Aggregate" not in details[: details.index("REPARTITION_BY_NUM")]
     assert re.search(r"hashpartitioning\(doc_id#\d+, \d+\), REPARTITION_BY_NUM", details)
+
+
+@pytest.mark.parametrize("name", ["upsert_loaded_series", "stale_loaded_values"])
+def test_loaded_rows_are_dealt_out_before_copies_are_removed(spark, capsys, monkeypatch, name):
+    monkeypatch.setattr("factsheets.plans.jobs.publish_table", lambda table, place: table)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large tables
+    try:
+        plan = plan_of(getattr(Q, name)(spark, data_dir("sf0.001")), capsys)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    details = plan[plan.index("\n(1) ") :]  # the loaded rows come first
+    assert "loaded_series" in details[: details.index("Exchange")]
+    assert "Aggregate" not in details[: details.index("REPARTITION_BY_NUM")]
