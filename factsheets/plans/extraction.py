@@ -145,7 +145,7 @@ def from_names(found: DataFrame, code_book: DataFrame, keep: tuple[str, ...] = D
         )
     )
     observations = observed.where(F.col("series").isNotNull()) if with_documents else observed
-    documents = observed.where(F.col("series").isNull()).select(*keep) if with_documents else None
+    documents = found.where(is_marker).select(*keep) if with_documents else None
     found = found.where(F.col("kind") != tables.DOCUMENT) if with_documents else found
     mapped = coded.where(F.col("kind").isin(*codes.EXPOSURE_KINDS))
     return Extraction(

@@ -85,12 +85,17 @@ def _extension_columns(mapped: DataFrame, code_book: DataFrame, extend: str = "a
     return list(dict.fromkeys(cols))
 
 
-def wide_table(ext: X.Extraction, code_book: DataFrame, extend: bool | str = True) -> DataFrame:
-    """The sorted wide table of an extraction made ``with_documents`` (see :func:`monthly_series`)."""
+def wide_table(ext: X.Extraction, code_book: DataFrame, extend: bool | str = True, values: DataFrame | None = None) -> DataFrame:
+    """The sorted wide table of an extraction made ``with_documents`` (see :func:`monthly_series`).
+
+    ``values`` may give its observations as already gathered by ``per_document``.
+    """
     mode = {True: "all", False: "none"}.get(extend, extend)
     columns = _template_columns(code_book)
     columns += [c for c in _extension_columns(ext.mapped, code_book, mode) if c not in columns]
-    table = SR.sorted_wide(ext.observed, ext.documents, columns, X.DOC_KEYS)
+    if values is None:
+        values = SR.per_document(ext.observed, X.DOC_KEYS)
+    table = SR.sorted_wide(values, ext.documents, columns, X.DOC_KEYS)
     return table.select("row_no", "doc_id", "fund_code", "series_prefix", "period", *[f"`{c}`" for c in columns])
 
 
@@ -146,14 +151,16 @@ def monthly_series_by_batch(
     return out
 
 
-def header_lines(ext: X.Extraction, funds: DataFrame, code_book: DataFrame) -> DataFrame:
+def header_lines(ext: X.Extraction, funds: DataFrame, code_book: DataFrame, values: DataFrame | None = None) -> DataFrame:
     """Each fund's fixed-column table as text lines (see ``two_header_lines``).
 
-    ``ext`` must be made ``with_documents``.  Lines are numbered within the
-    fund directly, by period and document id.
+    ``ext`` must be made ``with_documents``; ``values`` is as in :func:`wide_table`.
+    Lines are numbered within the fund directly, by period and document id.
     """
     columns = _template_columns(code_book)
-    ranked = row_number(SR.per_document(ext.observed, X.DOC_KEYS), ["period", "doc_id"], group=["fund_code"])
+    if values is None:
+        values = SR.per_document(ext.observed, X.DOC_KEYS)
+    ranked = row_number(values, ["period", "doc_id"], group=["fund_code"])
     table = SR.wide(ranked, columns, ["row_no", *X.DOC_KEYS])
     return SR.two_header_lines(table, R.series_registry(funds, code_book), columns, numbered=True)
 
@@ -197,10 +204,12 @@ def write_report(spark: SparkSession, sheets: DataFrame, funds: DataFrame, code_
     )
 
     def write(out: str) -> None:
-        write_new(wide_table(ext, code_book, "none"), f"{out}/data")
+        values = materialize(SR.per_document(ext.observed, X.DOC_KEYS), "values")  # both tables show them
+        write_new(wide_table(ext, code_book, "none", values), f"{out}/data")
         write_new(X.new_measures_report(C.detect_new_measures(ext.mapped, code_book, X.DOC_KEYS)), f"{out}/new_measures")
         # Ranges of lines rather than whole funds, so a large fund takes several tasks.
-        lines = csv_lines(header_lines(ext, funds, code_book))
+        # Finding the ranges reads the lines once more, so they are made before.
+        lines = materialize(csv_lines(header_lines(ext, funds, code_book, values)), "lines")
         (
             lines.repartitionByRange("fund_code", "line_no")
             .sortWithinPartitions("fund_code", "line_no")

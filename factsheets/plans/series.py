@@ -64,20 +64,25 @@ def wide(documents: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> D
     """One row per document with a column per series in ``columns``.
 
     ``documents`` is the output of :func:`per_document`; ``columns`` are the
-    series names (codes without prefix) in output order.
+    series names (codes without prefix) in output order.  All values are
+    looked up by one expression: with one for each column, the generated
+    method gets too long for the JVM to compile, and runs many times slower.
     """
-    cells = [F.col("_values").getItem(c).alias(c) for c in columns]
-    return documents.select(*keys, *cells)
+    names = F.array(*(F.lit(c) for c in columns)).cast("array<string>")
+    cells = F.transform(names, lambda c: F.col("_values")[c])
+    found = documents.select(*keys, cells.alias("_cells"))
+    return found.select(*keys, *[F.get("_cells", F.lit(i)).alias(c) for i, c in enumerate(columns)])
 
 
-def sorted_wide(observed: DataFrame, documents: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+def sorted_wide(values: DataFrame, documents: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """:func:`wide` with ``row_no`` by period and document id, sorted by it.
 
-    The rows are numbered on ``documents`` alone, a narrow table, so the wide
-    rows are sorted only once.
+    ``values`` is the output of :func:`per_document`.  The rows are numbered on
+    ``documents`` alone, a narrow table, and laid out after they are sorted:
+    sorting reads its input twice.
     """
     ranks = sort_by_period(documents).select("doc_id", "row_no")
-    return wide(per_document(observed, keys).join(ranks, "doc_id"), columns, ["row_no", *keys]).orderBy("row_no")
+    return wide(values.join(ranks, "doc_id").orderBy("row_no"), columns, ["row_no", *keys])
 
 
 def two_header_lines(

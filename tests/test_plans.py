@@ -69,3 +69,10 @@ def test_loaded_rows_are_dealt_out_before_copies_are_removed(spark, capsys, monk
     details = plan[plan.index("\n(1) ") :]  # the loaded rows come first
     assert "loaded_series" in details[: details.index("Exchange")]
     assert "Aggregate" not in details[: details.index("REPARTITION_BY_NUM")]
+
+
+def test_wide_rows_are_laid_out_after_sorting(spark, capsys):
+    plan = plan_of(Q.monthly_series_fixed_columns(spark, data_dir("sf0.001")), capsys)
+    details = plan[plan.index("\n(1) ") :]
+    # Sorting reads its input twice, so the columns are made from the sorted rows.
+    assert details.index("PORTSTST.YIELD.M#") > details.index("rangepartitioning(row_no")
