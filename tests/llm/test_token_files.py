@@ -32,6 +32,21 @@ def test_ids_are_those_of_the_tokenizer(tokenizer):
         assert [np.frombuffer(ids, encoder.code).tolist() for part in (texts[:50], texts[50:]) for ids in encoder.encode(part)] == [np.frombuffer(x[:-4], "<u4").tolist() for x in expected(texts, tokenizer)]
 
 
+def test_new_words_are_encoded_in_short_texts(tokenizer):
+    encoder = T.ByteTokenizer(tokenizer)
+    library, asked = encoder.tokenizer, []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Watched()
+    text = " ".join(a + b + c for a in "abcdefghij" for b in "klmnopqrst" for c in "uvwxyzabcd")
+    assert np.frombuffer(encoder.encode([text])[0], encoder.code).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert max(map(len, asked)) < 1000 < len(text)
+
+
 @pytest.mark.parametrize("n", [0, 1, 5, 2048, 50_001])
 def test_blocks_round_trip(n):
     ids = np.minimum(np.random.default_rng(n).zipf(1.3, n), 60_000).astype(np.uint32)
