@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -111,3 +112,27 @@ def test_plain_words_are_not_searched_for_special_tokens(tokenizer):
     found = encoder.encode(["zorb quinx\nzorb, 3"])[0]
     assert np.frombuffer(found, encoder.code).tolist() == encoder.tokenizer.encode("zorb quinx\nzorb, 3", add_special_tokens=False).ids
     assert " quinx" not in searched and " 3" in searched
+
+
+def test_a_column_is_encoded_at_once_and_a_repeated_word_looked_up_once(tokenizer):
+    encoder, looked_up = T.ByteTokenizer(tokenizer), []
+
+    class Noted(dict):
+        def __getitem__(self, piece):
+            looked_up.append(piece)
+            return super().__getitem__(piece)
+
+    encoder.known = Noted()
+    texts = [*ODD, "été à “la” mer\n\nÉtat,\nune mer " * 500, None, "  x　 y \n z", "end <|endoftext|>\n. x"]
+    column = pa.array(["before", *texts], pa.string()).slice(1)
+    end = np.array([2], encoder.code).tobytes()
+    found = encoder.encode_column(column, end).to_pylist()
+    assert [np.frombuffer(ids, encoder.code).tolist() for ids in found] == [np.frombuffer(x, "<u4").tolist() for x in expected(texts, tokenizer)]
+    assert len(looked_up) == len(set(looked_up)) < 100
+
+
+def test_long_pieces_are_not_remembered(tokenizer):
+    encoder = T.ByteTokenizer(tokenizer)
+    text = "漢字" * 400 + " plain " + "x" * 300
+    assert encoder.encode([text, text]) == [np.array(encoder.tokenizer.encode(text).ids, encoder.code).tobytes()] * 2
+    assert " plain" in encoder.known and max(map(len, encoder.known)) <= 100
